@@ -1,0 +1,51 @@
+"""Vectorised evaluation of tree leaves, shared by saved and newly trained models."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# Rows are evaluated in chunks of about this many (row, leaf) cells, to bound a task's memory.
+_CHUNK_CELLS = 500_000
+
+
+class Condition(NamedTuple):
+    """Column ``feature`` is above ``threshold``, or at most that; NaN passes if ``if_null``."""
+
+    feature: int
+    threshold: float
+    is_above: bool
+    if_null: bool = False
+
+
+class Leaves:
+    """Leaves that each add a vector of outputs to the rows that meet all their conditions."""
+
+    def __init__(self, paths: Sequence[Sequence[Condition]], outputs: np.ndarray):
+        # Trees share most conditions, so each is evaluated once. Number 0 always passes, and pads.
+        numbers = {Condition(0, np.inf, False, True): 0}
+        self._paths = np.zeros((len(paths), max([1, *map(len, paths)])), dtype=np.intp)
+        for leaf, path in enumerate(paths):
+            self._paths[leaf, : len(path)] = [numbers.setdefault(c, len(numbers)) for c in path]
+        self._conditions = [np.array(field) for field in zip(*numbers)]
+        self._outputs = outputs
+
+    def total(self, rows: np.ndarray) -> np.ndarray:
+        """For each row of a feature matrix, the summed outputs of the leaves that it reaches."""
+        totals = np.empty((len(rows), self._outputs.shape[1]))
+        step = max(1, _CHUNK_CELLS // max(1, len(self._paths)))
+        for first in range(0, len(rows), step):
+            chunk = slice(first, first + step)
+            totals[chunk] = self._reached(rows[chunk]).T.astype(float) @ self._outputs
+        return totals
+
+    def _reached(self, rows: np.ndarray) -> np.ndarray:
+        feature, threshold, is_above, if_null = self._conditions
+        columns = np.ascontiguousarray(rows.T)
+        passed = (columns[feature] > threshold[:, None]) == is_above[:, None]
+        if (is_null := np.isnan(columns)).any():
+            passed = np.where(is_null[feature], if_null[:, None], passed)
+        reached = passed[self._paths[:, 0]]
+        for level in self._paths.T[1:]:
+            reached &= passed[level]
+        return reached
