@@ -143,7 +143,7 @@ def feature_reliance(model: SavedModel, features: DataFrame) -> DataFrame:
 
 def _leaf(row: Row) -> Leaf:
     """A leaf with an incomplete test or an unknown feature is never reached, so it adds 0."""
-    if any(t is None or None in t or t.feature not in FEATURES for t in row.path_tests):
+    if any(t is None or None in tuple(t) or t.feature not in FEATURES for t in row.path_tests):
         return Leaf(row.boost_round, row.class_hour, 0, ())
     path = [
         Condition(FEATURES.index(test.feature), test.threshold, test.is_above, test.if_null)

@@ -70,11 +70,13 @@ def segments(
     """
     profiles = materialize(profiles, "profiles")
     points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    # MLlib fails if it is asked for more centres than there are distinct points.
+    k = profiles.select("profile").distinct().limit(n_segments).count()
+    if k < 2:
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
         width = shuffle_partitions(profiles.sparkSession)
-        kmeans = KMeans(k=n_segments, predictionCol="segment_no", maxIter=50, tol=1e-3)
+        kmeans = KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3)
         with cached(points.repartition(width, "series_id").sortWithinPartitions("series_id")) as rows:
             fits = [kmeans.setSeed(seed + start).fit(rows) for start in range(n_starts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
