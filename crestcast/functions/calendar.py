@@ -1,6 +1,7 @@
 """Calendar parts, flags and names of a date."""
 
-from datetime import MAXYEAR, MINYEAR, date
+from calendar import monthrange
+from datetime import MAXYEAR, MINYEAR, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,10 +67,9 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def days_between(first: Column, last: Column) -> Column:
-    """Array of the dates from ``first`` to ``last``; null if ``last`` is earlier."""
-    offsets = F.sequence(F.lit(0), F.datediff(last, first))
-    return F.when(first <= last, F.transform(offsets, lambda offset: F.date_add(first, offset)))
+def wall_clock(instant: datetime) -> Column:
+    """A literal without a zone. A plain one would be moved by the zones of session and machine."""
+    return F.lit(instant.isoformat()).cast("timestamp_ntz")
 
 
 def day_name(dow: Column | str) -> Column:
@@ -101,6 +101,11 @@ def first_of_month(year: int, month: int | str | None) -> date:
     return date(year, numbers[str(month)], 1)
 
 
+def month_end(day: date) -> date:
+    """Last day of the date's month."""
+    return day.replace(day=monthrange(day.year, day.month)[1])
+
+
 def months_from(day: date, n_months: int) -> list[date]:
     """The first days of the first ``n_months`` whole months that begin on or after ``day``."""
     first = day.year * 12 + day.month - 1 + (day.day > 1)

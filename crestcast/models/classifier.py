@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 from crestcast.errors import ModelError, NoRowsError
 from crestcast.models.candidates import (
     INPUT_SOURCES,
+    INPUTS,
     OTHER_HOURS,
     candidate_inputs,
     candidate_rows,
-    recalled_hours,
+    is_proposed,
+    merge_equal_rows,
 )
 from crestcast.models.leaves import Condition, Leaves
 from crestcast.models.scoring import feature_matrix
 from crestcast.operators.features import FEATURES
 from crestcast.operators.training_rows import IMPUTED_WEIGHT, RECENCY_RATE, sample_weight
-from crestcast.sources.folders import is_complete, shared_root, write_table
+from crestcast.sources.folders import cached, is_complete, shared_root, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +49,7 @@ class Settings:
     recency_rate: float = RECENCY_RATE
 
     def estimator(self) -> GBTClassifier:
-        """The MLlib estimator for the rows of :func:`candidate_rows`."""
+        """The MLlib estimator with these settings."""
         return GBTClassifier(
             featuresCol="inputs",
             weightCol="weight",
@@ -95,14 +97,16 @@ class HourClassifier:
         best = self.probabilities(features).argmax(axis=1)
         has_own_row = self._has_own_row(features)[np.arange(len(best)), best]
         candidates = np.where(has_own_row, self.hours[best], OTHER_HOURS)
-        return self.hours[best], candidate_inputs(features, candidates)
+        return self.hours[best], self._inputs(features, candidates)
 
     def _has_own_row(self, features: np.ndarray) -> np.ndarray:
-        return self.is_common | (recalled_hours(features)[:, :, None] == self.hours).any(axis=1)
+        return self.is_common | is_proposed(features, self.hours)
+
+    def _inputs(self, features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        return candidate_inputs(features, candidates, self.hours[self.is_common])
 
     def _chance(self, features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        log_odds = self.log_odds.total(candidate_inputs(features, candidates))[:, 0]
-        return 1 / (1 + np.exp(-log_odds))
+        return 1 / (1 + np.exp(-self.log_odds.total(self._inputs(features, candidates))[:, 0]))
 
 
 def fit_classifier(
@@ -124,7 +128,8 @@ def fit_classifier(
 
     weight = F.coalesce(sample_weight(settings.imputed_weight, settings.recency_rate), F.lit(1.0))
     rows = candidate_rows(days.withColumn("weight", weight), list(frequencies), common)
-    trees = settings.estimator().fit(rows)
+    with cached(merge_equal_rows(rows)) as cells:
+        trees = settings.estimator().fit(cells)
     logger.info("validation loss chose %d trees for %s", trees.getNumTrees, folder)
 
     hours = [(hour, share, hour in common, causal) for hour, share in frequencies.items()]
@@ -223,7 +228,7 @@ def _walk(
             yield path, scale * node.prediction, credit
             continue
         column, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        sources = INPUT_SOURCES[column]
+        sources = INPUT_SOURCES[INPUTS[column]]
         shares = np.array([sources.count(name) for name in FEATURES]) / max(1, len(sources))
         for is_above, child_id in ((False, node.leftChild), (True, node.rightChild)):
             child = nodes[tree, child_id]

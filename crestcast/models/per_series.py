@@ -33,9 +33,11 @@ def fit_per_series(days: DataFrame, penalty: float = 20.0) -> DataFrame:
         inputs = _indicators(day_levels, levels)
         targets = series["peak_hour"].to_numpy()[:, None] == hours
         intercepts = np.average(targets, axis=0, weights=weights)
-        weighted = inputs.T * weights
+        root = np.sqrt(weights, dtype="f4")[:, None]
+        inputs *= root
         coefficients = np.linalg.solve(
-            weighted @ inputs + penalty * np.eye(len(levels)), weighted @ (targets - intercepts)
+            inputs.T @ inputs + penalty * np.eye(len(levels)),
+            inputs.T @ ((targets - intercepts).astype("f4") * root),
         )
         numbers = (hours, levels, intercepts.astype("f4"), coefficients.astype("f4").ravel())
         return pd.DataFrame([(series["series_id"].iloc[0], len(series), *numbers)])
@@ -87,6 +89,6 @@ def _indicators(day_levels: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Days x ``levels`` of zeros and ones. A level that training never saw is ignored."""
     position = np.searchsorted(levels, day_levels).clip(max=len(levels) - 1)
     day, feature = np.nonzero(levels[position] == day_levels)
-    indicators = np.zeros((len(day_levels), len(levels)))
+    indicators = np.zeros((len(day_levels), len(levels)), dtype="f4")
     indicators[day, position[day, feature]] = 1
     return indicators

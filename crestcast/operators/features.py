@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crestcast.defaults import SERIES
 from crestcast.functions.calendar import boundary_flags, calendar_parts, is_weekend, month_index
 from crestcast.functions.statistics import commonest, round_half_even
+from crestcast.functions.tallies import tally, tally_median
 from crestcast.operators.lookups import flag_holidays
 
 # Names and types of the features, in the column order that tables and models use.
@@ -81,9 +82,7 @@ def build_features(
         .sortWithinPartitions(*keys, *order)
         .withColumns(prior_year_modes(commonest("peak_hour"), keys))
         .transform(within_reach, TREND_DAYS + 1)
-        .transform(with_lag_features, in_time, causal)
-        .transform(within_reach, MEDIAN_DAYS)
-        .withColumn("hour_median_30d", rolling_median(in_time))
+        .transform(with_history_features, in_time, causal)
         .transform(within_reach, 0)
         .transform(finish_features, holidays)
         .select(*keys, "obs_date", "peak_hour", *FEATURES)
@@ -142,9 +141,10 @@ def mode_drift() -> Column:
     return F.coalesce(F.col("mode_last_year") - F.col("mode_two_years_ago"), F.lit(0))
 
 
-def with_lag_features(rows: DataFrame, in_time: WindowSpec, causal: bool = False) -> DataFrame:
-    """Add the lags, the statistics of the previous week and the trend; null without history."""
-    earlier = {offset: f"lag_{offset}" for offset in (*range(1, WEEK_DAYS + 1), *LAGS.values())}
+def with_history_features(rows: DataFrame, in_time: WindowSpec, causal: bool = False) -> DataFrame:
+    """Add the lags, the rolling statistics and the trend; each is null without enough history."""
+    offsets = {*range(1, WEEK_DAYS + 1), *LAGS.values(), MEDIAN_DAYS}
+    earlier = {offset: f"lag_{offset}" for offset in sorted(offsets)}
     windowed = {name: F.lag("peak_hour", offset).over(in_time) for offset, name in earlier.items()}
     week = [F.col(earlier[offset]) for offset in range(1, WEEK_DAYS + 1)]
     return (
@@ -157,13 +157,15 @@ def with_lag_features(rows: DataFrame, in_time: WindowSpec, causal: bool = False
                 "hour_std_7d": rolling_std(week),
             }
         )
+        .transform(with_rolling_median, in_time, F.col(earlier[MEDIAN_DAYS]))
         .drop(*earlier.values())
     )
 
 
 def rolling_distinct(lags: Sequence[Column]) -> Column:
-    """The number of distinct hours among ``lags``, of which the last is the oldest."""
-    return F.when(lags[-1].isNotNull(), F.size(F.array_distinct(F.array(*lags))))
+    """The number of distinct hours among ``lags``, as the bits that they set."""
+    bits = [F.call_function("shiftleft", F.lit(1), lag) for lag in lags]
+    return F.bit_count(reduce(lambda seen, bit: seen.bitwiseOR(bit), bits))
 
 
 def rolling_mean(lags: Sequence[Column]) -> Column:
@@ -179,10 +181,16 @@ def rolling_std(lags: Sequence[Column]) -> Column:
     return F.sqrt((n * squares - total * total) / (n * (n - 1)))
 
 
-def rolling_median(in_time: WindowSpec, n: int = MEDIAN_DAYS) -> Column:
-    """The interpolated median of the previous ``n`` rows, null if there are fewer."""
-    median = F.percentile("peak_hour", 0.5).over(in_time.rowsBetween(-n, -1))
-    return F.when(F.row_number().over(in_time) > n, median)
+def with_rolling_median(rows: DataFrame, in_time: WindowSpec, oldest: Column) -> DataFrame:
+    """Add ``hour_median_30d``, where ``oldest`` is the first hour of each row's window.
+
+    After each row its own hour enters the window and ``oldest`` leaves it.
+    """
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    moves = zip(("morning", "afternoon"), tally(F.col("peak_hour")), tally(oldest))
+    halves = {name: F.sum(entering - leaving).over(so_far) for name, entering, leaving in moves}
+    median = F.when(oldest.isNotNull(), tally_median([F.col(name) for name in halves], MEDIAN_DAYS))
+    return rows.withColumns(halves).withColumn("hour_median_30d", median).drop(*halves)
 
 
 def seasonal_diff(in_time: WindowSpec, causal: bool = False) -> Column:

@@ -3,7 +3,7 @@
 Every step is a window inside one series, so the whole chain needs a single shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +23,8 @@ def mark_gaps(
     """Add a row with a null hour for each missing day from ``start`` to a series' last date.
 
     Each observation brings along the missing days just before it, which spares a join with a
-    calendar. Rows dated before ``start`` are dropped, repeated dates stay, and ``is_imputed`` is
-    1 wherever the hour is null.
+    calendar; its date is their ``next_observed``. Rows dated before ``start`` are dropped,
+    repeated dates stay, and ``is_imputed`` is 1 wherever the hour is null.
     """
     previous = F.lag("obs_date").over(Window.partitionBy(*keys).orderBy("obs_date"))
     gap = F.datediff("obs_date", F.coalesce(F.date_add(previous, 1), F.lit(start)))
@@ -39,32 +39,36 @@ def mark_gaps(
         F.date_sub("obs_date", "days_back").alias("obs_date"),
         hour.alias("peak_hour"),
         hour.isNull().cast("int").alias("is_imputed"),
+        F.col("obs_date").alias("next_observed"),
     )
 
 
-def impute_seasonal(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Fill null hours with the series' median for that weekday and month, years pooled."""
-    return _impute_median(days, [*keys, *_season()])
+def impute_seasonal(hour: str, keys: Sequence[str] = SERIES) -> Column:
+    """The hour, or else the series' median for that weekday and month, years pooled."""
+    return _or_median(hour, [*keys, *_season()])
 
 
-def impute_fallback(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Fill null hours with the median of the whole series, earlier fills included."""
-    return _impute_median(days, keys)
+def impute_fallback(hour: str, keys: Sequence[str] = SERIES) -> Column:
+    """The hour, or else the median of the whole series."""
+    return _or_median(hour, keys)
 
 
-def _impute_median(days: DataFrame, group: Sequence[Column | str]) -> DataFrame:
-    median = F.median("peak_hour").over(Window.partitionBy(*group))
-    return days.withColumn("peak_hour", F.coalesce("peak_hour", round_half_even(median)))
+def _or_median(hour: str, group: Sequence[Column | str]) -> Column:
+    return F.coalesce(hour, round_half_even(F.median(hour).over(Window.partitionBy(*group))))
 
 
 def regularize(
     observations: DataFrame, start: date | Column = HISTORY_START, keys: Sequence[str] = SERIES
 ) -> DataFrame:
-    """The keys, ``obs_date``, ``peak_hour`` and ``is_imputed`` of every day of every series."""
+    """The keys, ``obs_date``, ``peak_hour`` and ``is_imputed`` of every day of every series.
+
+    The fallback comes second, so the seasonal fills count towards its median.
+    """
     return (
         mark_gaps(observations, start, keys)
-        .transform(impute_seasonal, keys)
-        .transform(impute_fallback, keys)
+        .withColumn("peak_hour", impute_seasonal("peak_hour", keys))
+        .withColumn("peak_hour", impute_fallback("peak_hour", keys))
+        .drop("next_observed")
     )
 
 
@@ -74,19 +78,22 @@ def regularize_files(lines: DataFrame) -> DataFrame:
 
 
 def regularize_before(
-    observations: DataFrame, origins: Column, start: date = HISTORY_START
+    observations: DataFrame, origins: Mapping[str, date], start: date = HISTORY_START
 ) -> DataFrame:
-    """One filled history per series and ``origin_date``, from the observations before that date.
+    """The filled series, with one more column of hours for each name and date in ``origins``.
 
-    ``origins`` is an array of dates. Observations are cut before they are filled, so no median
-    sees the future, and they are copied per origin only after the shuffle.
+    Such a column is the series as filled from the observations before that date alone, so no
+    median in it has seen the future. It is null after the last of those observations. Being
+    columns and not copies of the rows, all histories share one shuffle and the same sorts.
     """
-    known = (
-        observations.repartition(*SERIES)
-        .withColumn("origin_date", F.explode(origins))
-        .where(F.col("obs_date") < F.col("origin_date"))
+    is_known = {name: F.col("next_observed") < origin for name, origin in origins.items()}
+    days = mark_gaps(observations, start).withColumns(
+        {name: F.when(known, F.col("peak_hour")) for name, known in is_known.items()}
     )
-    return regularize(known, start, (*SERIES, "origin_date"))
+    for impute in (impute_seasonal, impute_fallback):
+        histories = {name: F.when(known, impute(name)) for name, known in is_known.items()}
+        days = days.withColumns({"peak_hour": impute("peak_hour"), **histories})
+    return days.drop("next_observed")
 
 
 def leave_one_out_estimates(observations: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:

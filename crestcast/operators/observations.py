@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
+from crestcast.functions.calendar import wall_clock
 from crestcast.functions.statistics import is_hour
 
 # Of several rows for the same thing, the one that is highest in these columns counts.
@@ -51,8 +52,8 @@ def report_status() -> Column:
 
 
 def received_before(instant: datetime) -> Column:
-    """True for a report that arrived before a wall-clock time, whatever the session's zone."""
-    return F.col("received_at") < F.lit(instant.isoformat()).cast("timestamp_ntz")
+    """True for a report that arrived before the given time."""
+    return F.col("received_at") < wall_clock(instant)
 
 
 def delay_days() -> Column:

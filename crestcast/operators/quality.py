@@ -20,7 +20,6 @@ from crestcast.operators.observations import (
     is_valid_report,
     latest_per,
 )
-from crestcast.operators.training_rows import subset_name
 
 
 def latest_files(files: DataFrame) -> DataFrame:
@@ -119,7 +118,8 @@ def fill_rules(observations: DataFrame, start: date = HISTORY_START) -> DataFram
     """Per series and month: the days observed, filled by season, and left to the series median."""
     is_imputed = F.col("is_imputed") == 1
     return (
-        impute_seasonal(mark_gaps(observations, start))
+        mark_gaps(observations, start)
+        .withColumn("peak_hour", impute_seasonal("peak_hour"))
         .groupBy("series_id", month_start("obs_date").alias("month_start"))
         .agg(
             F.count("*").alias("n_days"),
@@ -160,10 +160,15 @@ def feature_statistics(features: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """
     group = ("subset", "feature")
     counts = (
-        features.withColumn("subset", subset_name(cutoff))
-        .unpivot(["subset", "peak_hour"], list(FEATURES), "feature", "value")
-        .groupBy(*group, "value", "peak_hour")
+        features.select(
+            (F.col("obs_date") < cutoff).alias("is_training"),
+            "peak_hour",
+            F.posexplode(F.array(*FEATURES)).alias("column", "value"),
+        )
+        .groupBy("is_training", "column", "value", "peak_hour")
         .count()
+        .withColumn("subset", F.when(F.col("is_training"), "train").otherwise("test"))
+        .withColumn("feature", F.get(F.lit(list(FEATURES)), "column"))
     )
     value, n = F.col("value"), F.col("count")
     label = F.when(value.isNotNull(), F.col("peak_hour"))

@@ -63,11 +63,10 @@ def answer_requests(
 
     Each series and month is forecast once, however many users asked for it.
     """
-    wanted = accepted.groupBy("series_id").agg(F.collect_set("first_day").alias("months"))
-    observations = current_observations(reports).join(wanted, "series_id")
-    months = [date(year, month, 1) for month in range(1, 13)]
-    forecasts = forecast_months(model, observations, holidays, months, start, F.col("months"))
     asked = accepted.select("request_id", "series_id", F.col("first_day").alias("origin_date"))
+    months = [date(year, month, 1) for month in range(1, 13)]
+    observations = current_observations(reports)
+    forecasts = forecast_months(model, observations, holidays, months, start, wanted=asked)
     return asked.join(forecasts, ["series_id", "origin_date"]).select(
         "request_id", "forecast_date", "series_id", "predicted_hour"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crestcast.defaults import HOURS_PER_DAY
 from crestcast.functions.statistics import hour_counts
 from crestcast.session import shuffle_partitions
-from crestcast.sources.folders import cached, materialize
+from crestcast.sources.folders import materialize
 
 # The pivots travel with the tasks: 16,384 profiles are 3 MB.
 MAX_PIVOTS = 16_384
@@ -77,8 +77,8 @@ def segments(
     else:
         width = shuffle_partitions(profiles.sparkSession)
         kmeans = KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3)
-        with cached(points.repartition(width, "series_id").sortWithinPartitions("series_id")) as rows:
-            fits = [kmeans.setSeed(seed + start).fit(rows) for start in range(n_starts)]
+        ordered = points.repartition(width, "series_id").sortWithinPartitions("series_id")
+        fits = [kmeans.setSeed(seed + start).fit(ordered) for start in range(n_starts)]
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     means = [F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)]

@@ -14,8 +14,7 @@ from crestcast.operators.features import (
     TREND_DAYS,
     finish_features,
     prior_year_modes,
-    rolling_median,
-    with_lag_features,
+    with_history_features,
     with_series_median,
 )
 
@@ -35,8 +34,7 @@ def build_stacked_features(
     return (
         _runs_of_equal_rows(days)
         .transform(_rows_by_block, block_rows)
-        .transform(with_lag_features, in_block)
-        .withColumn("hour_median_30d", rolling_median(in_block))
+        .transform(with_history_features, in_block)
         .where(_block_of(F.col("row_no"), block_rows) == F.col("block"))
         .transform(finish_features, holidays)
         .select("series_id", F.col("row_no").cast("int"), "obs_date", "peak_hour", *FEATURES)

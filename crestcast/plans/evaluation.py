@@ -17,7 +17,9 @@ from crestcast.sources.tables import read_table
 _MODEL = ("model_name",)
 
 
-def evaluate_forecasts(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
+def evaluate_forecasts(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START
+) -> DataFrame:
     """Report each model's accuracy and weighted precision, recall and F1.
 
     The scope ``all`` takes filled days for true, and ``observed`` leaves them out.

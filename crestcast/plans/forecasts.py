@@ -12,13 +12,11 @@ from crestcast.defaults import BACKTEST_MONTHS, CUTOFF, FORECAST_YEAR, HISTORY_S
 from crestcast.functions.calendar import first_of_month
 from crestcast.models.saved import feature_reliance, loss_curve
 from crestcast.models.scoring import score
-from crestcast.operators.comparison import align_actuals
 from crestcast.operators.dynamics import markov_forecast
-from crestcast.operators.features import build_features
-from crestcast.operators.forecasting import RULES, forecast_months, rule_forecasts
+from crestcast.operators.forecasting import backtest_model, backtest_rules, forecast_months
 from crestcast.operators.metrics import hit_counts, is_hit
 from crestcast.operators.requests import answer_requests, resolve_requests
-from crestcast.operators.training_rows import training_rows
+from crestcast.operators.training_rows import validation_features
 from crestcast.plans.inputs import (
     read_features,
     read_filled,
@@ -129,12 +127,10 @@ def backtest_saved_model(
     folder = job_folder(spark, "backtest_saved_model", out_dir)
     model = read_saved_model(spark, data_dir, model_path)
     origins = [first_of_month(year, month) for month in months]
-    forecasts = forecast_months(
+    pairs = backtest_model(
         model, read_observations(spark, data_dir), read_holidays(spark, data_dir), origins, start
     )
-    actuals = read_filled(spark, data_dir, start).where(F.col("obs_date") >= min(origins))
-    pairs = align_actuals(forecasts, actuals).withColumn("is_hit", is_hit())
-    pairs = write_table(pairs, f"{folder}/backtest")
+    pairs = write_table(pairs.withColumn("is_hit", is_hit()), f"{folder}/backtest")
     write_evaluation(pairs, folder)
     return pairs
 
@@ -148,13 +144,9 @@ def baseline_backtest(
 ) -> DataFrame:
     """Backtest three simple forecast rules that any model should beat."""
     origins = [first_of_month(year, month) for month in months]
-    forecasts = rule_forecasts(read_observations(spark, data_dir), origins, start)
-    actuals = read_filled(spark, data_dir, start).where(F.col("obs_date") >= min(origins))
     is_observed = F.col("is_imputed") == 0
     return (
-        align_actuals(forecasts, actuals)
-        .unpivot(["origin_date", "actual_hour", "is_imputed"], RULES, "rule_name", "predicted_hour")
-        .where(F.isnotnull("predicted_hour"))
+        backtest_rules(read_observations(spark, data_dir), origins, start)
         .groupBy("rule_name", "origin_date")
         .agg(
             *hit_counts(),
@@ -181,8 +173,7 @@ def saved_model_loss_curve(
     """Trace the saved model's validation loss over its boosting rounds, and mark the best one."""
     model = read_saved_model(spark, data_dir, model_path)
     days = materialize(read_filled(spark, data_dir, start), "filled_series")
-    features = build_features(days, read_holidays(spark, data_dir))
-    return loss_curve(model, training_rows(features, cutoff).where("is_validation"))
+    return loss_curve(model, validation_features(days, read_holidays(spark, data_dir), cutoff))
 
 
 def saved_model_feature_reliance(

@@ -40,7 +40,9 @@ def yearly_profile_grid(
     return distributions.profile_grid(read_filled(spark, data_dir, start))
 
 
-def monthly_mode_drift(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
+def monthly_mode_drift(
+    spark: SparkSession, data_dir: str, start: date = HISTORY_START
+) -> DataFrame:
     """List each month's commonest hour beside those of one and two years earlier."""
     return distributions.mode_history(read_filled(spark, data_dir, start))
 

@@ -40,7 +40,8 @@ def observation_lines(files: DataFrame) -> DataFrame:
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     lines = _numbered_lines(files, "file_id", text.otherwise(content))
     stripped = F.btrim("raw_line", F.lit(_ASCII_SPACE))
-    lines = lines.where(stripped != "").withColumn("fields", F.split(stripped, f"[{_ASCII_SPACE}]+"))
+    fields = F.split(stripped, f"[{_ASCII_SPACE}]+")
+    lines = lines.where(stripped != "").withColumn("fields", fields)
     return _typed(lines, OBSERVATION_FIELDS, F.size("fields") <= 2, "extra_fields")
 
 

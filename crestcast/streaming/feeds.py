@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
+from crestcast.functions.calendar import wall_clock
 from crestcast.operators.observations import (
     LATE_AFTER_DAYS,
     LINE_ORDER,
@@ -13,6 +14,7 @@ from crestcast.operators.observations import (
     is_valid_report,
     report_status,
 )
+from crestcast.sources.folders import cached
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.tables import SCHEMAS
 from crestcast.sources.text_files import OK, observation_lines
@@ -20,7 +22,12 @@ from crestcast.streaming.live_table import BatchLog, LiveTable
 
 
 class CleanReports(LiveTable):
-    """Each report once, in ``clean`` or in ``quarantine``, however late it is delivered again."""
+    """Each report once, in ``clean`` or in ``quarantine``, however late it is delivered again.
+
+    The two tables are their own memory of what was seen. Copies of a report have the same
+    ``received_at``, so a batch is only checked against the stored rows of its own time span. A
+    state store would instead hold every id forever, and send all copies of one to a single task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -28,12 +35,16 @@ class CleanReports(LiveTable):
         self.clean = BatchLog(spark, f"{folder}/clean", schema)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["report_id"]).withColumn("status", report_status())
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.clean.append(batch.where(F.col("status") == OK), batch_id)
-        self.quarantine.append(batch.where(F.col("status") != OK), batch_id)
+        span = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        if span[0] is None:
+            return
+        stored = self.clean.read(before=batch_id).union(self.quarantine.read(before=batch_id))
+        seen = stored.where(F.col("received_at").between(*map(wall_clock, span)))
+        new = batch.dropDuplicates(["report_id"]).join(seen, "report_id", "left_anti")
+        with cached(new.withColumn("status", report_status())) as reports:
+            self.clean.append(reports.where(F.col("status") == OK), batch_id)
+            self.quarantine.append(reports.where(F.col("status") != OK), batch_id)
 
     def read(self) -> DataFrame:
         return self.clean.read().union(self.quarantine.read())
@@ -57,8 +68,8 @@ class FileDays(LiveTable):
         return lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER, raw_if_bad, "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bad_lines = batch.where(F.col("status") != OK)
-        self.quarantine.append(bad_lines.select("file_id", "line_no", "raw_line", "status"), batch_id)
+        bad = batch.where(F.col("status") != OK)
+        self.quarantine.append(bad.select("file_id", "line_no", "raw_line", "status"), batch_id)
         self.days.upsert(batch.where(F.col("status") == OK), latest_by=LINE_ORDER)
 
     def read(self) -> DataFrame:
@@ -70,7 +81,9 @@ class FeedHealth(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "sender_id bigint, window_start date, n_rows bigint, n_invalid bigint, n_late bigint"
+        schema = (
+            "sender_id bigint, window_start date, n_rows bigint, n_invalid bigint, n_late bigint"
+        )
         key = ("sender_id", "window_start")
         self.windows = KeyedTable(spark, f"{folder}/windows", schema, key, "window_start")
 

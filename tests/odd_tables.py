@@ -13,6 +13,7 @@ NAN = float("nan")
 def odd_tables():
     """Rows for every input table; the same on each call."""
     rng = random.Random(7)
+    holidays = [None, "2022-01-04", "2024-05-01", "2025-01-03", "2025-09-15"] + ["2025-01-01"] * 2
     return {
         "peak_reports": _reports(rng),
         "peak_files": _files(rng),
@@ -24,11 +25,7 @@ def odd_tables():
             (5, "(none)", ""),
             (99, "ÖST", "listed without data"),
         ],
-        "holiday_dates": [
-            (day,)
-            for day in (None, date(2025, 1, 1), date(2025, 1, 1), date(2025, 1, 3), date(2024, 5, 1))
-        ]
-        + [(date(2025, 9, 15),), (date(2022, 1, 4),)],
+        "holiday_dates": [(day and date.fromisoformat(day),) for day in holidays],
         "model_leaves": _leaves(rng),
         "forecast_requests": _requests(),
         "saved_forecasts": _forecasts(rng),
@@ -92,8 +89,9 @@ def _files(rng):
     damaged = (
         "\N{BOM}3.2.2025\t7\r\n\r\ndate hour\n 04.02.2025 \v 08 \n04.02.2025 9\n04.02.2025\n"
         "31.02.2025 9\n2025-02-05 9\n05.02.25 9\n06.02.2025 24\n07.02.2025 -1\n10.02.2025 007\n"
-        "11.02.2025 9 9\n12.02.2025\N{NBSP}9\n13.02.2025 \N{ARABIC-INDIC DIGIT NINE}\n\N{BOM}14.02.2025 9\n"
-        "17.02.2025 9\N{LINE SEPARATOR}\n01.01.0000 9\n29.02.2024 5\n18.02.2025 1.0\n" + "x" * 5000
+        "11.02.2025 9 9\n12.02.2025\N{NBSP}9\n13.02.2025 \N{ARABIC-INDIC DIGIT NINE}\n"
+        "\N{BOM}14.02.2025 9\n17.02.2025 9\N{LINE SEPARATOR}\n"
+        "01.01.0000 9\n29.02.2024 5\n18.02.2025 1.0\n" + "x" * 5000
     )
     old, new = NOON, NOON + timedelta(1)
     return [
@@ -135,7 +133,8 @@ def _leaves(rng):
 def _requests():
     asked = [(1, "January"), (1, "January"), (1, "December"), (2, "September"), (3, "February")]
     asked += [(5, "March"), (5, "April"), (7, "May"), (None, "May"), (99, "May"), (-4, "January")]
-    asked += [(1, name) for name in (None, "", " ", "MAY", "May ", "\N{CYRILLIC CAPITAL LETTER EM}ay", "5", "May" * 500)]
+    asked += [(1, name) for name in (None, "", " ", "MAY", "May ", "5", "May" * 500)]
+    asked += [(1, "\N{CYRILLIC CAPITAL LETTER EM}ay")]
     rows = [(number, series, name, NOON) for number, (series, name) in enumerate(asked)]
     return rows + rows[:3]
 

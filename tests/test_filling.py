@@ -44,15 +44,15 @@ def test_a_start_after_the_last_observation_gives_no_rows(spark):
 @given(st.lists(sparse_series, min_size=5, max_size=12))
 def test_each_series_is_filled_from_its_own_past_alone(spark, series):
     rows = [(key, *day) for key, hours in enumerate(series) for day in hours.items()]
-    origins = [date(2022, 2, 1), date(2022, 4, 1)]
-    expected = [
-        (key, origin, day, hour, int(day not in hours))
-        for key, hours in enumerate(series)
-        for origin in origins
-        for day, hour in brute_force.fill(hours, before=origin).items()
-    ]
-    filled = regularize_before(spark.createDataFrame(rows, SCHEMA), F.lit(origins))
-    assert_same_rows(filled, expected)
+    origins = {"by_february": date(2022, 2, 1), "by_march": date(2022, 3, 1)}
+    expected = []
+    for key, hours in enumerate(series):
+        histories = [brute_force.fill(hours, before=origin) for origin in origins.values()]
+        expected += [
+            (key, day, hour, int(day not in hours), *[history.get(day) for history in histories])
+            for day, hour in brute_force.fill(hours).items()
+        ]
+    assert_same_rows(regularize_before(spark.createDataFrame(rows, SCHEMA), origins), expected)
 
 
 def test_periods_are_selected_by_year_month_and_weekday(spark):

@@ -40,7 +40,9 @@ def test_month_forecast(spark, odd_dir):
     assert_same_rows(forecasts.forecast_month(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize(("causal", "start"), [(False, date(2022, 1, 1)), (True, date(2021, 12, 29))])
+@pytest.mark.parametrize(
+    ("causal", "start"), [(False, date(2022, 1, 1)), (True, date(2021, 12, 29))]
+)
 def test_every_feature_of_every_step_is_exact(spark, odd_dir, causal, start):
     def digest(values):
         text = " ".join(f"{np.nan if value is None else value:.6f}" for value in values)
@@ -66,7 +68,8 @@ def test_every_feature_of_every_step_is_exact(spark, odd_dir, causal, start):
         for day in brute_force.forecast(hours, month, HOLIDAYS, predictor, causal, start).items()
     ]
     observations, holidays = read_observations(spark, odd_dir), read_holidays(spark, odd_dir)
-    assert_same_rows(forecast_months(DigestModel(), observations, holidays, months, start), expected)
+    result = forecast_months(DigestModel(), observations, holidays, months, start)
+    assert_same_rows(result, expected)
 
 
 def test_reports_from_the_month_on_do_not_change_its_forecast(spark, odd_dir, tmp_path):
@@ -106,16 +109,17 @@ def test_a_leaf_without_tests_always_applies_and_a_broken_one_never(spark):
 def test_backtest_and_its_report(spark, odd_dir, tmp_path):
     actual = {row[:2]: row[2:] for row in stated(odd_dir, "fill_daily_series")}
     expected = [
-        (series, day, day.replace(day=1), hour, *actual[series, day], hour == actual[series, day][0])
-        for series in OBSERVED
+        (key, day, day.replace(day=1), hour, *actual[key, day], hour == actual[key, day][0])
+        for key in OBSERVED
         for month in range(1, 8)
-        for day, hour in expected_month(series, month)
-        if (series, day) in actual
+        for day, hour in expected_month(key, month)
+        if (key, day) in actual
     ]
     assert_same_rows(forecasts.backtest_saved_model(spark, odd_dir, str(tmp_path)), expected)
 
     hits = [row[-1] for row in expected]
-    assert spark.read.parquet(f"{tmp_path}/metrics").first().accuracy == pytest.approx(np.mean(hits))
+    metrics = spark.read.parquet(f"{tmp_path}/metrics").first()
+    assert metrics.accuracy == pytest.approx(np.mean(hits))
     matrix = spark.read.parquet(f"{tmp_path}/confusion_matrix").collect()
     assert sum(row.n_pairs for row in matrix if row.actual_hour == row.predicted_hour) == sum(hits)
 

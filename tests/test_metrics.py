@@ -29,9 +29,10 @@ def test_the_matrix_leaves_out_predictions_that_never_happen(spark):
 
 def test_metrics_agree_with_mllib(spark):
     rng = random.Random(3)
-    pairs = spark.createDataFrame([(rng.randrange(5), rng.randrange(1, 7)) for _ in range(300)], SCHEMA)
+    rows = [(rng.randrange(5), rng.randrange(1, 7)) for _ in range(300)]
+    pairs = spark.createDataFrame(rows, SCHEMA)
     ours = summary_metrics(pair_counts(pairs)).first()
-    doubles = pairs.selectExpr("double(actual_hour) AS label", "double(predicted_hour) AS prediction")
+    doubles = pairs.selectExpr("double(actual_hour) label", "double(predicted_hour) prediction")
     for name, value in (("weightedPrecision", ours.weighted_precision), ("f1", ours.weighted_f1)):
         evaluator = MulticlassClassificationEvaluator(metricName=name)
         assert value == pytest.approx(evaluator.evaluate(doubles))
