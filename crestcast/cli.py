@@ -21,6 +21,7 @@ from crestcast.plans import (
     experiment,
     forecasts,
     ingestion,
+    onboarding,
     preparation,
     profiles,
     quality,
@@ -30,6 +31,7 @@ from crestcast.session import build_session
 from crestcast.streaming import jobs as streams
 
 _JOB_MODULES = (
+    onboarding,
     ingestion,
     preparation,
     quality,
@@ -60,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command.add_argument("data_dir", help="the folder that holds the job's input")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result")
         for option in _options(job):

@@ -6,11 +6,12 @@ model is one row of numbers, so a million of them are an ordinary table.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.models.scoring import feature_matrix
+from crestcast.defaults import SERIES_DAY
+from crestcast.functions.statistics import round_half_even
 from crestcast.operators.features import FEATURES
 from crestcast.sources.folders import write_table
 
@@ -22,28 +23,44 @@ MODEL_SCHEMA = (
 _NULL_VALUE = -99
 
 
+def encode_levels(features: DataFrame) -> DataFrame:
+    """Replace the features by ``levels``: numbers that each stand for a feature and its value."""
+    levels = [
+        F.coalesce(round_half_even(name), F.lit(_NULL_VALUE)) * len(FEATURES) + column
+        for column, name in enumerate(FEATURES)
+    ]
+    return features.select(*SERIES_DAY, "peak_hour", "is_imputed", F.array(levels).alias("levels"))
+
+
 def fit_per_series(days: DataFrame, penalty: float = 20.0) -> DataFrame:
-    """One model per series, from feature rows with a ``weight``."""
-
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("obs_date")
-        weights = series["weight"].to_numpy()
-        day_levels = _levels(series)
-        hours, levels = np.unique(series["peak_hour"]), np.unique(day_levels)
-        inputs = _indicators(day_levels, levels)
-        targets = series["peak_hour"].to_numpy()[:, None] == hours
-        intercepts = np.average(targets, axis=0, weights=weights)
-        root = np.sqrt(weights, dtype="f4")[:, None]
-        inputs *= root
+    """One model per series, from days with ``levels`` and a ``weight``."""
+
+    def fit(series: pa.Table) -> pa.Table:
+        series = series.sort_by("obs_date")
+        weights, actual = series["weight"].to_numpy().astype("f4"), series["peak_hour"].to_numpy()
+        day_levels = _numbers(series["levels"])
+        hours, levels = np.unique(actual), np.unique(day_levels)
+        targets = actual[:, None] == hours
+        intercepts = weights @ targets / weights.sum()
+        root = np.sqrt(weights)[:, None]
+        inputs = _indicators(day_levels, levels) * root
         coefficients = np.linalg.solve(
             inputs.T @ inputs + penalty * np.eye(len(levels)),
-            inputs.T @ ((targets - intercepts).astype("f4") * root),
+            inputs.T @ ((targets - intercepts) * root),
+        )
+        return pa.table(
+            {
+                "series_id": series["series_id"][:1],
+                "n_train": [len(series)],
+                "hours": [hours],
+                "levels": [levels],
+                "intercepts": [intercepts],
+                "coefficients": [coefficients.astype("f4").ravel()],
+            }
         )
-        numbers = (hours, levels, intercepts.astype("f4"), coefficients.astype("f4").ravel())
-        return pd.DataFrame([(series["series_id"].iloc[0], len(series), *numbers)])
 
-    columns = days.select("series_id", "obs_date", "peak_hour", "weight", *FEATURES)
-    return columns.groupBy("series_id").applyInPandas(fit, MODEL_SCHEMA)
+    columns = days.select(*SERIES_DAY, "peak_hour", "weight", "levels")
+    return columns.groupBy("series_id").applyInArrow(fit, MODEL_SCHEMA)
 
 
 def save_per_series(models: DataFrame, folder: str) -> DataFrame:
@@ -58,37 +75,39 @@ def load_per_series(spark: SparkSession, folder: str, series_id: int | None = No
 
 
 def score_per_series(models: DataFrame, days: DataFrame) -> DataFrame:
-    """Predict each day with the model of its series. Series without a model give no rows."""
-
-    def predict(series: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        if series.empty or found.empty:
-            return pd.DataFrame()
-        model = found.iloc[0]
-        coefficients = model["coefficients"].reshape(len(model["levels"]), -1)
-        scores = _indicators(_levels(series), model["levels"]) @ coefficients + model["intercepts"]
-        return series[["series_id", "obs_date", "actual_hour"]].assign(
-            n_train=model["n_train"], predicted_hour=model["hours"][scores.argmax(axis=1)]
+    """Predict days with ``levels`` by the model of their series; null for a series without one."""
+
+    def predict(series: pa.Table, model: pa.Table) -> pa.Table:
+        n_train = predicted = [None] * len(series)
+        if len(series) and len(model):
+            hours, levels = _numbers(model["hours"]), _numbers(model["levels"])
+            coefficients = _numbers(model["coefficients"]).reshape(len(levels), len(hours))
+            scores = _indicators(_numbers(series["levels"]), levels) @ coefficients
+            predicted = hours[(scores + _numbers(model["intercepts"])).argmax(axis=1)]
+            n_train = model["n_train"].to_numpy().repeat(len(series))
+        return (
+            series.drop_columns("levels")
+            .append_column("n_train", pa.array(n_train, pa.int64()))
+            .append_column("predicted_hour", pa.array(predicted, pa.int32()))
         )
 
     schema = "series_id bigint, obs_date date, actual_hour int, n_train bigint, predicted_hour int"
     return (
-        days.select("series_id", "obs_date", F.col("peak_hour").alias("actual_hour"), *FEATURES)
+        days.select(*SERIES_DAY, F.col("peak_hour").alias("actual_hour"), "levels")
         .groupBy("series_id")
         .cogroup(models.groupBy("series_id"))
-        .applyInPandas(predict, schema)
+        .applyInArrow(predict, schema)
     )
 
 
-def _levels(days: pd.DataFrame) -> np.ndarray:
-    """Days x features of numbers that each stand for one feature having one rounded value."""
-    values = np.nan_to_num(np.rint(feature_matrix(days)), nan=_NULL_VALUE).astype(np.int32)
-    return values * len(FEATURES) + np.arange(len(FEATURES), dtype=np.int32)
+def _numbers(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()
 
 
 def _indicators(day_levels: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Days x ``levels`` of zeros and ones. A level that training never saw is ignored."""
     position = np.searchsorted(levels, day_levels).clip(max=len(levels) - 1)
-    day, feature = np.nonzero(levels[position] == day_levels)
-    indicators = np.zeros((len(day_levels), len(levels)), dtype="f4")
-    indicators[day, position[day, feature]] = 1
+    known = np.flatnonzero(levels[position] == day_levels)
+    indicators = np.zeros((len(day_levels) // len(FEATURES), len(levels)), dtype="f4")
+    indicators[known // len(FEATURES), position[known]] = 1
     return indicators

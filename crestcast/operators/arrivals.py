@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES, SERIES_DAY
 from crestcast.operators.observations import REPORT_ORDER, is_valid_report
-from crestcast.session import shuffle_partitions
 from crestcast.sources.folders import materialize
 
 MAX_ROWS_PER_KEY = 1_000_000
@@ -80,7 +79,8 @@ def _ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Range bounds come from a sample and differ between evaluations, so the result is stored.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    n_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(n_slices, *order)
     return materialize(ranges.withColumn("slice", F.spark_partition_id()), "slices")
 
 

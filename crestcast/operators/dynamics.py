@@ -92,8 +92,7 @@ def markov_forecast(days: DataFrame, horizon: int = 31) -> DataFrame:
     probabilities = walk("transitions.cell", "transitions.n", "last_hour")
     days_ahead = (F.floor(F.col("position") / HOURS_PER_DAY) + 1).cast("int")
     return (
-        chains.select("series_id", "last_date", probabilities.alias("probabilities"))
-        .select("*", F.posexplode("probabilities").alias("position", "probability"))
+        chains.select("*", F.posexplode(probabilities).alias("position", "probability"))
         .where(F.col("probability") > 0)
         .select(
             "series_id",

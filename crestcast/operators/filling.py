@@ -123,7 +123,7 @@ def changed_days(old: DataFrame, new: DataFrame, keys: Sequence[str] = SERIES) -
     is_new = F.isnull("old_is_imputed")
     differs = F.struct("peak_hour", "is_imputed") != F.struct("old_hour", "old_is_imputed")
     return (
-        new.join(before, [*keys, "obs_date"], "left")
+        new.join(before.hint("merge"), [*keys, "obs_date"], "left")
         .where(is_new | differs)
         .select(
             *keys,

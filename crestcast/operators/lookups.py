@@ -1,4 +1,6 @@
-"""Joins with the holiday calendar and the series catalog."""
+"""Many-to-one joins: with the holiday calendar, the series catalog and other keyed tables."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,19 @@ NO_ZONE = "(none)"
 ALL = "(all)"
 
 
+def skew_safe_join(
+    rows: DataFrame, one_per_key: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys Spark's adaptive execution can split over several tasks.
+
+    It only does so if both sides are shuffled for the join itself, and a side that was just
+    aggregated by the same key is not. Joining on the key's hash as well makes sure that it is.
+    Neither side is broadcast: both grow with the data, and far exceed their size on disk.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*key)) for side in (rows, one_per_key))
+    return left.join(right.hint("merge"), ["key_hash", *key], how).drop("key_hash")
+
+
 def flag_holidays(
     rows: DataFrame, holidays: DataFrame, day: Column | None = None, name: str = "is_holiday"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from crestcast.functions.calendar import is_weekend, month_index, month_start
 from crestcast.functions.statistics import is_hour
 from crestcast.operators.features import FEATURES
 from crestcast.operators.filling import impute_seasonal, mark_gaps
-from crestcast.operators.lookups import flag_holidays
+from crestcast.operators.lookups import flag_holidays, skew_safe_join
 from crestcast.operators.observations import (
     FILE_ORDER,
     LATE_AFTER_DAYS,
@@ -135,10 +135,9 @@ def sender_ratings(reports: DataFrame) -> DataFrame:
     """Per sender: its rows, and its distinct reports that are invalid, mistimed or overruled."""
     current = current_observations(reports).withColumnRenamed("peak_hour", "current_hour")
     hour, is_valid = F.col("peak_hour"), is_valid_report()
+    distinct = reports.groupBy(*reports.columns).agg(F.count("*").alias("n_copies"))
     return (
-        reports.groupBy(*reports.columns)
-        .agg(F.count("*").alias("n_copies"))
-        .join(current, list(SERIES_DAY), "left")
+        skew_safe_join(distinct, current, SERIES_DAY, "left")
         .groupBy("sender_id")
         .agg(
             F.sum("n_copies").alias("n_rows"),

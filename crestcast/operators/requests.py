@@ -9,6 +9,7 @@ from crestcast.defaults import FORECAST_YEAR, HISTORY_START
 from crestcast.functions.calendar import forecast_label, month_number
 from crestcast.models.scoring import HourModel
 from crestcast.operators.forecasting import forecast_months
+from crestcast.operators.lookups import skew_safe_join
 from crestcast.operators.observations import current_observations, is_valid_report
 
 
@@ -40,7 +41,7 @@ def resolve_requests(
         .when(F.col("first_observed") < first_day, "ok")
         .otherwise("no_history")
     )
-    return distinct.join(first_observed, "series_id", "left").select(
+    return skew_safe_join(distinct, first_observed, ["series_id"], "left").select(
         "request_id",
         "series_id",
         "month_no",
@@ -67,6 +68,6 @@ def answer_requests(
     months = [date(year, month, 1) for month in range(1, 13)]
     observations = current_observations(reports)
     forecasts = forecast_months(model, observations, holidays, months, start, wanted=asked)
-    return asked.join(forecasts, ["series_id", "origin_date"]).select(
+    return skew_safe_join(asked, forecasts, ["series_id", "origin_date"]).select(
         "request_id", "forecast_date", "series_id", "predicted_hour"
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import HOURS_PER_DAY
 from crestcast.functions.statistics import hour_counts
-from crestcast.session import shuffle_partitions
 from crestcast.sources.folders import materialize
 
 # The pivots travel with the tasks: 16,384 profiles are 3 MB.
@@ -75,7 +74,7 @@ def segments(
     if k < 2:
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
-        width = shuffle_partitions(profiles.sparkSession)
+        width = profiles.sparkSession.sparkContext.defaultParallelism
         kmeans = KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3)
         ordered = points.repartition(width, "series_id").sortWithinPartitions("series_id")
         fits = [kmeans.setSeed(seed + start).fit(ordered) for start in range(n_starts)]

@@ -26,7 +26,7 @@ def anomaly_report(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START, n_examples: int = 5
 ) -> DataFrame:
     """Count each series' anomalous days and show the first few."""
-    return clustering.first_anomalies(cluster_peak_days(spark, data_dir, start), n_examples)
+    return clustering.first_anomalies(read_filled(spark, data_dir, start), n_examples)
 
 
 def zone_anomaly_days(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:

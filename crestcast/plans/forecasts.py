@@ -27,7 +27,7 @@ from crestcast.plans.inputs import (
 )
 from crestcast.plans.reports import write_evaluation
 from crestcast.sources import forecast_csv
-from crestcast.sources.folders import Versions, cached, job_folder, materialize, write_table
+from crestcast.sources.folders import Versions, job_folder, materialize, write_table
 from crestcast.sources.tables import read_table
 
 _ANSWER_SCHEMA = "request_id bigint, date date, series_id bigint, predicted_hour int"
@@ -99,15 +99,14 @@ def answer_forecast_requests(
 
     requests = validate_forecast_requests(spark, data_dir, year, start)
     answered = answers().select("request_id").distinct()
-    with cached(requests.join(answered, "request_id", "left_anti")) as pending:
-        is_ok = F.col("status") == "ok"
-        rejected = pending.where(~is_ok).withColumnRenamed("status", "reason")
-        write_table(rejected, f"{folder}/rejected_requests")
-        if not pending.where(is_ok).isEmpty():
-            reports = read_table(spark, data_dir, "peak_reports")
-            holidays = read_holidays(spark, data_dir)
-            new = answer_requests(model, pending.where(is_ok), reports, holidays, year, start)
-            forecast_csv.csv_writer(new).save(runs.next())
+    pending = materialize(requests.join(answered, "request_id", "left_anti"), "requests")
+    is_ok = F.col("status") == "ok"
+    accepted, rejected = pending.where(is_ok), pending.where(~is_ok)
+    write_table(rejected.withColumnRenamed("status", "reason"), f"{folder}/rejected_requests")
+    if not accepted.isEmpty():
+        reports = read_table(spark, data_dir, "peak_reports")
+        new = answer_requests(model, accepted, reports, read_holidays(spark, data_dir), year, start)
+        forecast_csv.csv_writer(new).save(runs.next())
     return answers()
 
 

@@ -52,6 +52,21 @@ def load_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return filled
 
 
+def files_to_reports(spark: SparkSession, data_dir: str, sender_id: int = 0) -> DataFrame:
+    """Express delivered files as a report feed, so that series without one can be forecast.
+
+    Returns one report per series and day, from its latest good line, received when its file was.
+    """
+    return _file_observations(spark, data_dir).select(
+        F.xxhash64("file_id", "line_no").alias("report_id"),
+        "series_id",
+        F.lit(sender_id).cast("bigint").alias("sender_id"),
+        "obs_date",
+        "peak_hour",
+        F.col("delivered_at").alias("received_at"),
+    )
+
+
 def import_forecast_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -101,9 +116,7 @@ def backfill_from_files(
     reports = read_table(spark, data_dir, "peak_reports").where(is_valid_report())
     merged_before = observations.read().where(F.isnotnull("report_id"))
     feed = latest_per(reports.unionByName(merged_before), SERIES_DAY, REPORT_ORDER)
-    lines = observation_lines(read_table(spark, data_dir, "peak_files"))
-    ok_lines = lines.where(F.col("status") == OK).select(*SERIES_DAY, "peak_hour", *LINE_ORDER)
-    files = latest_per(ok_lines, SERIES_DAY, LINE_ORDER).drop(*LINE_ORDER)
+    files = _file_observations(spark, data_dir).drop(*LINE_ORDER)
     outcome = (
         F.when(F.isnull("file_hour"), "feed_only")
         .when(F.isnull("feed_hour"), "file_only")
@@ -139,6 +152,13 @@ def daily_peaks_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
 
 
+def _file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest good line of each series and day."""
+    lines = observation_lines(read_table(spark, data_dir, "peak_files"))
+    ok_lines = lines.where(F.col("status") == OK).select(*SERIES_DAY, "peak_hour", *LINE_ORDER)
+    return latest_per(ok_lines, SERIES_DAY, LINE_ORDER)
+
+
 def _arrival_batches(reports: DataFrame, n_batches: int) -> list[DataFrame]:
     """The feed cut into equal spans of arrival time."""
     first, last = reports.agg(F.min("received_at"), F.max("received_at")).first()

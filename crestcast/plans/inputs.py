@@ -9,7 +9,7 @@ from crestcast.models.saved import SavedModel, load_saved_model
 from crestcast.operators.features import build_features
 from crestcast.operators.filling import regularize
 from crestcast.operators.observations import current_forecasts, current_observations
-from crestcast.sources.tables import conform, read_table, table_path
+from crestcast.sources.tables import read_checked, read_table, table_path
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +47,5 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None) -> SavedModel:
     """The table of leaves at ``path``, by default the one among the input tables."""
-    leaves = spark.read.parquet(path or table_path(data_dir, "model_leaves"))
-    return load_saved_model(conform(leaves, "model_leaves"))
+    path = path or table_path(data_dir, "model_leaves")
+    return load_saved_model(read_checked(spark, path, "model_leaves"))

@@ -23,11 +23,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The configured shuffle width, for steps whose work is far larger than their input bytes."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting inside the block, unless the session has already chosen its own value."""

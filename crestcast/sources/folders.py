@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crestcast.errors import InputError
 
@@ -29,6 +30,16 @@ def job_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> st
     return str(out_dir) if out_dir else f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def resumable_folder(spark: SparkSession, name: str, out_dir: str | None, **inputs: object) -> str:
+    """As :func:`job_folder`, but refuse a folder whose finished steps came from other inputs."""
+    folder = job_folder(spark, name, out_dir)
+    given = {key: str(value) for key, value in inputs.items()}
+    row = spark.range(1, numPartitions=1).select(*[F.lit(v).alias(k) for k, v in given.items()])
+    if (stored := write_once(spark, f"{folder}/inputs", lambda: row).first().asDict()) != given:
+        raise InputError(f"{folder} was started with {stored}, and cannot resume with {given}")
+    return folder
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern`` inside ``folder``, relative to that folder."""
     literal = "".join(f"\\{char}" if char in "[]{}*?" else char for char in folder)

@@ -42,17 +42,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table after checking it against its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """Read an input table from its usual place."""
+    return read_checked(spark, table_path(data_dir, name), name)
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Keep the declared columns of table ``name``, and fail if one is missing or mistyped.
+def read_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the declared columns of table ``name``, and fail if one is missing or mistyped.
 
-    Imposing the schema on the reader instead would turn a renamed column into silent nulls.
+    Imposing the schema without this check would turn a renamed column into silent nulls.
+    Timestamps that were stored with a zone are accepted, and read as times in UTC.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
-    found = dict(rows.dtypes)
+    found = dict(spark.read.parquet(path).dtypes)
+    found |= {column: "timestamp_ntz" for column, kind in found.items() if kind == "timestamp"}
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {found.get(field.name, 'missing')}"
@@ -61,4 +63,4 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     ]
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.select(*declared.names)
+    return spark.read.schema(declared).parquet(path)

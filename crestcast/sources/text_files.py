@@ -6,7 +6,7 @@ file: it gets a status, and :func:`route_lines` sets it aside.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.parsing import (
@@ -15,7 +15,6 @@ from crestcast.functions.parsing import (
     parse_hour,
     parse_iso_date,
 )
-from crestcast.session import shuffle_partitions
 from crestcast.sources.folders import cached, write_table
 
 OK = "ok"
@@ -30,6 +29,28 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _ASCII_SPACE = " \t\r\f\v"
 
 
+def read_observation_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``data_*.csv`` below ``folder`` as a row of the ``peak_files`` table.
+
+    A file in a subfolder whose name is a number belongs to that series, and any other to series
+    0. Its period starts on 1 January of the first year in its name.
+    """
+    files = spark.read.load(
+        folder, format="binaryFile", pathGlobFilter="data_*.csv", recursiveFileLookup=True
+    )
+    name = F.substring_index("path", "/", -1)
+    series = F.regexp_extract("path", r"/([0-9]+)/[^/]*$", 1).try_cast("bigint")
+    year = F.regexp_extract(name, "[1-9][0-9]{3}", 0).try_cast("int")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.coalesce(series, F.lit(0)).alias("series_id"),
+        name.alias("file_name"),
+        F.make_date(year, F.lit(1), F.lit(1)).alias("start_date"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+    )
+
+
 def observation_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank line of headerless ``dd.MM.yyyy hour`` text.
 
@@ -74,7 +95,7 @@ def route_lines(
 
 def _numbered_lines(files: DataFrame, file_key: str, text: Column) -> DataFrame:
     """Spread whole files over the tasks, then split them, so per-file steps shuffle no lines."""
-    spread = files.repartition(shuffle_partitions(files.sparkSession), file_key)
+    spread = files.repartition(file_key)
     lines = spread.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "raw_line"))
     return lines.withColumn("line_no", F.col("line_no") + 1).drop("content")
 

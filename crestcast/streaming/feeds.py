@@ -41,7 +41,7 @@ class CleanReports(LiveTable):
             return
         stored = self.clean.read(before=batch_id).union(self.quarantine.read(before=batch_id))
         seen = stored.where(F.col("received_at").between(*map(wall_clock, span)))
-        new = batch.dropDuplicates(["report_id"]).join(seen, "report_id", "left_anti")
+        new = batch.dropDuplicates(["report_id"]).join(seen.hint("merge"), "report_id", "left_anti")
         with cached(new.withColumn("status", report_status())) as reports:
             self.clean.append(reports.where(F.col("status") == OK), batch_id)
             self.quarantine.append(reports.where(F.col("status") != OK), batch_id)

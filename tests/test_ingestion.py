@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from crestcast.errors import NoRowsError
-from crestcast.plans import ingestion, preparation
+from crestcast.plans import ingestion, onboarding, preparation
 from crestcast.sources.folders import Versions
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.stores import ObservationTable
@@ -39,6 +39,33 @@ def test_files_that_give_no_rows_are_listed(spark, odd_dir, tmp_path):
     assert sorted(row.file_id for row in listed) == [7, 9, 11]
 
 
+def test_files_become_one_report_per_series_and_day(spark, odd_dir):
+    feed = ingestion.files_to_reports(spark, odd_dir)
+    expected = [row[:3] for row in stated(odd_dir, "file_observations")]
+    assert_same_rows(feed.select("series_id", "obs_date", "peak_hour"), expected)
+    assert feed.select("report_id").distinct().count() == len(expected)
+
+
+def test_text_files_on_disk_become_input_tables(spark, tmp_path):
+    texts = {
+        "data_2024-2025.csv": "30.12.2024      11\n09.01.2025      14\n\f",
+        "42/data_2025.csv": "02.01.2025 9\r\n",
+        "predictions_2025_01.csv": "date,predicted_hour\n",
+    }
+    (tmp_path / "files/42").mkdir(parents=True)
+    for name, text in texts.items():
+        (tmp_path / "files" / name).write_text(text)
+    tables = f"{tmp_path}/tables"
+    onboarding.import_folder(spark, f"{tmp_path}/files", tables)
+
+    days_per_series = ingestion.load_peak_files(spark, tables).groupBy("series_id").count()
+    assert_same_rows(days_per_series, [(0, 366 + 9), (42, 2)])
+    tomorrow = preparation.next_day_features(spark, tables)
+    assert_same_rows(
+        tomorrow.select("series_id", "hour_yesterday", "is_holiday"), [(0, 14, 0), (42, 9, 1)]
+    )
+
+
 def test_merging_ignores_the_cut_order_and_repetition_of_batches(spark, odd_dir, tmp_path):
     feed = sorted(odd_tables()["peak_reports"], key=lambda report: report[5])
     for name, part in (("new", feed[700:]), ("old", feed[:900]), ("again", feed[::2])):

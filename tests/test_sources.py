@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crestcast.errors import InputError, SchemaError
-from crestcast.sources.folders import job_folder, shared_root, write_once
+from crestcast.sources.folders import job_folder, resumable_folder, shared_root, write_once
 from crestcast.sources.keyed_table import KeyedTable
-from crestcast.sources.tables import conform
+from crestcast.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "day date, hour int, revision int"
@@ -21,12 +21,26 @@ def table(request, spark, tmp_path):
     return KeyedTable(spark, f"{tmp_path}/a table", SCHEMA, ["day"], request.param)
 
 
-def test_a_missing_or_mistyped_column_is_named(spark):
-    reports = frame(spark, "peak_reports", [(1, 1, 1, JANUARY, 9, datetime(2025, 1, 6))])
-    assert conform(reports.withColumn("note", F.lit("")), "peak_reports").columns == reports.columns
-    broken = reports.drop("sender_id").withColumn("peak_hour", F.lit("9"))
+def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
+    broken = frame(spark, "peak_reports", []).drop("sender_id").withColumn("peak_hour", F.lit("9"))
+    broken.write.parquet(f"{tmp_path}/peak_reports.parquet")
     with pytest.raises(SchemaError, match="sender_id .* missing; peak_hour .* string"):
-        conform(broken, "peak_reports")
+        read_table(spark, str(tmp_path), "peak_reports")
+
+
+def test_extra_columns_and_zoned_timestamps_are_accepted(spark, tmp_path):
+    reports = frame(spark, "peak_reports", [(1, 1, 1, JANUARY, 9, datetime(2025, 1, 6, 7))])
+    zoned = F.lit("2025-01-06 10:00:00+03:00").cast("timestamp")
+    stored = reports.withColumns({"note": F.lit(""), "received_at": zoned})
+    stored.write.parquet(f"{tmp_path}/peak_reports.parquet")
+    assert_same_rows(read_table(spark, str(tmp_path), "peak_reports"), reports)
+
+
+def test_a_job_does_not_resume_with_other_inputs(spark, tmp_path):
+    for _ in range(2):
+        assert resumable_folder(spark, "job", str(tmp_path), cutoff=JANUARY) == str(tmp_path)
+    with pytest.raises(InputError, match="cannot resume"):
+        resumable_folder(spark, "job", str(tmp_path), cutoff=FEBRUARY)
 
 
 def test_jobs_get_separate_folders_under_the_shared_root(spark):
