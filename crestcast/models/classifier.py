@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -76,21 +77,25 @@ class HourClassifier:
     frequencies: np.ndarray
     is_common: np.ndarray
     causal: bool
-    n_trees: int
+    trees: Sequence[Leaves]
+    """Each gives its share of the log odds that a candidate is the peak."""
     log_odds: Leaves
-    """Gives the log odds that a candidate is the peak."""
+    """Gives the sum of all trees in one step."""
     contributions: Leaves
     """Gives the part of those log odds that each of the 23 features accounts for."""
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees the validation loss chose."""
+        return len(self.trees)
+
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Days x hours of probabilities."""
-        has_own_row = self._has_own_row(features)
-        others = np.where(has_own_row, 0.0, self.frequencies)
-        others /= np.maximum(others.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        chances = others * self._chance(features, np.full(len(features), OTHER_HOURS))[:, None]
-        day, hour = np.nonzero(has_own_row)
-        chances[day, hour] = self._chance(features[day], self.hours[hour])
-        return chances / chances.sum(axis=1, keepdims=True)
+        return next(self._accumulate(features, [self.log_odds]))
+
+    def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The probabilities after each tree."""
+        return enumerate(self._accumulate(features, self.trees), start=1)
 
     def winners(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each day's likeliest hour, and the tree inputs of the row that scored it."""
@@ -105,8 +110,21 @@ class HourClassifier:
     def _inputs(self, features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return candidate_inputs(features, candidates, self.hours[self.is_common])
 
-    def _chance(self, features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.log_odds.total(self._inputs(features, candidates))[:, 0]))
+    def _accumulate(self, features: np.ndarray, parts: Sequence[Leaves]) -> Iterator[np.ndarray]:
+        """Add up the log odds part by part, and give the probabilities after each."""
+        has_own_row, n_days = self._has_own_row(features), len(features)
+        shares = np.where(has_own_row, 0.0, self.frequencies)
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+        # The shared row of every day comes first, then the hours that have their own.
+        day, hour = np.nonzero(has_own_row)
+        candidates = np.concatenate([np.full(n_days, OTHER_HOURS), self.hours[hour]])
+        inputs, log_odds = self._inputs(np.concatenate([features, features[day]]), candidates), 0
+        for part in parts:
+            log_odds = log_odds + part.total(inputs)[:, 0]
+            shared, own = np.split(1 / (1 + np.exp(-log_odds)), [n_days])
+            chances = shares * shared[:, None]
+            chances[day, hour] = own
+            yield chances / chances.sum(axis=1, keepdims=True)
 
 
 def fit_classifier(
@@ -158,16 +176,21 @@ def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     weights = spark.read.parquet(f"{folder}/trees/treesMetadata").collect()
     nodes = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*").collect()
     by_id = {(node.treeID, node.id): node for node in nodes}
-    leaves = [leaf for tree, _, weight in sorted(weights) for leaf in _walk(by_id, tree, weight)]
-    paths, log_odds, contributions = zip(*leaves)
+    trees = [list(_walk(by_id, tree, weight)) for tree, _, weight in sorted(weights)]
+    leaves = [leaf for tree in trees for leaf in tree]
+
+    def adding(output: str, chosen: Sequence[_Leaf]) -> Leaves:
+        outputs = np.vstack([getattr(leaf, output) for leaf in chosen])
+        return Leaves([leaf.path for leaf in chosen], outputs)
+
     return HourClassifier(
         hours=np.array([row.hour for row in hours], dtype=np.int32),
         frequencies=np.array([row.frequency for row in hours]),
         is_common=np.array([row.is_common for row in hours]),
         causal=hours[0].causal,
-        n_trees=len(weights),
-        log_odds=Leaves(paths, np.array(log_odds)[:, None]),
-        contributions=Leaves(paths, np.array(contributions)),
+        trees=[adding("log_odds", tree) for tree in trees],
+        log_odds=adding("log_odds", leaves),
+        contributions=adding("contributions", leaves),
     )
 
 
@@ -215,17 +238,21 @@ def _save(trees: GBTClassificationModel, hours: DataFrame, folder: str) -> None:
     write_table(hours.repartition(1), f"{folder}/hours")
 
 
-def _walk(
-    nodes: Mapping[tuple[int, int], Row], tree: int, weight: float
-) -> Iterator[tuple[Sequence[Condition], float, np.ndarray]]:
-    """The path, the log odds and the contribution per feature of every leaf of one tree."""
+class _Leaf(NamedTuple):
+    path: Sequence[Condition]
+    log_odds: float
+    contributions: np.ndarray
+
+
+def _walk(nodes: Mapping[tuple[int, int], Row], tree: int, weight: float) -> Iterator[_Leaf]:
+    """The leaves of one saved tree."""
     # MLlib's margin is half the log odds.
     scale = 2 * weight
     pending = [(nodes[tree, 0], (), np.zeros(len(FEATURES)))]
     while pending:
         node, path, credit = pending.pop()
         if node.leftChild < 0:
-            yield path, scale * node.prediction, credit
+            yield _Leaf(path, scale * node.prediction, credit)
             continue
         column, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
         sources = INPUT_SOURCES[INPUTS[column]]

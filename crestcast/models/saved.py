@@ -1,15 +1,16 @@
 """A boosted ensemble that was trained elsewhere and is stored as a table of leaves."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crestcast.errors import ModelError
-from crestcast.functions.probabilities import MIN_PROBABILITY
 from crestcast.models.leaves import Condition, Leaves
 from crestcast.models.scoring import feature_matrix
 from crestcast.operators.features import FEATURES
@@ -42,9 +43,10 @@ class SavedModel:
         is_own_hour = np.array([leaf.hour for leaf in leaves])[:, None] == self.hours
         self._trees = Leaves([leaf.path for leaf in leaves], scores[:, None] * is_own_hour)
 
-    def part(self, keep: Callable[[Leaf], bool]) -> Self:
-        """The model with only some of its leaves, and the same hours."""
-        return type(self)(self.hours, [leaf for leaf in self.leaves if keep(leaf)])
+    def testing(self, column: int) -> Self:
+        """The model with the same hours, and only the leaves that test one feature."""
+        leaves = [leaf for leaf in self.leaves if any(c.feature == column for c in leaf.path)]
+        return type(self)(self.hours, leaves)
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         """Days x hours of summed leaf scores."""
@@ -54,6 +56,13 @@ class SavedModel:
         """Days x hours of probabilities."""
         return _softmax(self.scores(features))
 
+    def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The probabilities after each boosting round. Every leaf is evaluated once."""
+        scores, by_round = 0, attrgetter("boost_round")
+        for number, leaves in groupby(sorted(self.leaves, key=by_round), by_round):
+            scores = scores + type(self)(self.hours, list(leaves)).scores(features)
+            yield number, _softmax(scores)
+
 
 def load_saved_model(leaves: DataFrame) -> SavedModel:
     """Load a table of leaves, after checking that it is neither empty nor too large for a task."""
@@ -64,53 +73,12 @@ def load_saved_model(leaves: DataFrame) -> SavedModel:
     return SavedModel(sorted({row.class_hour for row in rows}), [_leaf(row) for row in rows])
 
 
-def loss_curve(model: SavedModel, features: DataFrame) -> DataFrame:
-    """Accuracy and log loss after each boosting round, and which round has the lowest loss.
-
-    Scores are carried from one boosting round to the next, so each leaf is evaluated once.
-    """
-    stages = {
-        number: model.part(lambda leaf, number=number: leaf.boost_round == number)
-        for number in sorted({leaf.boost_round for leaf in model.leaves})
-    }
-    hours = model.hours
-
-    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for days in batches:
-            matrix, actual = feature_matrix(days), days["peak_hour"].to_numpy()
-            scores, rows = 0, []
-            for number, stage in stages.items():
-                scores = scores + stage.scores(matrix)
-                p_actual = (_softmax(scores) * (actual[:, None] == hours)).sum(axis=1)
-                loss = -np.log(p_actual.clip(min=MIN_PROBABILITY)).sum()
-                n_hits = (hours[scores.argmax(axis=1)] == actual).sum()
-                rows.append((number, len(days), n_hits, loss))
-            yield pd.DataFrame(rows, columns=["boost_round", "n_days", "n_hits", "loss"])
-
-    # The window sees one row per boosting round, however many days there are.
-    place = F.row_number().over(Window.orderBy("log_loss", "boost_round"))
-    return (
-        features.select("peak_hour", *FEATURES)
-        .mapInPandas(tally, "boost_round int, n_days bigint, n_hits bigint, loss double")
-        .groupBy("boost_round")
-        .agg(
-            F.sum("n_days").alias("n_days"),
-            (F.sum("n_hits") / F.sum("n_days")).alias("accuracy"),
-            (F.sum("loss") / F.sum("n_days")).alias("log_loss"),
-        )
-        .withColumn("is_best", place == 1)
-    )
-
-
 def feature_reliance(model: SavedModel, features: DataFrame) -> DataFrame:
     """Accuracy and changed predictions when each feature in turn, or ``(none)``, is set to null.
 
     Only the leaves that test a feature are evaluated again for it.
     """
-    affected = [
-        model.part(lambda leaf, column=column: any(c.feature == column for c in leaf.path))
-        for column in range(len(FEATURES))
-    ]
+    affected = [model.testing(column) for column in range(len(FEATURES))]
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for days in batches:

@@ -1,12 +1,14 @@
 """Apply a model to a feature table, in Arrow batches and without a shuffle."""
 
+from collections.abc import Iterator
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crestcast.functions.probabilities import MIN_PROBABILITY
 from crestcast.operators.features import FEATURES
 
 
@@ -22,6 +24,9 @@ class HourModel(Protocol):
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Days x ``hours``, from days x features in which NaN stands for null."""
 
+    def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The number of each boosting round, and the probabilities from the trees up to it."""
+
 
 def feature_matrix(days: pd.DataFrame) -> np.ndarray:
     """The features of a batch of days as floats, with NaN for null."""
@@ -54,3 +59,31 @@ def score(model: HourModel, features: DataFrame) -> DataFrame:
     if is_labelled:
         return scored.withColumnRenamed("peak_hour", "actual_hour")
     return scored.drop("p_actual")
+
+
+def loss_curve(model: HourModel, features: DataFrame) -> DataFrame:
+    """Accuracy and multiclass log loss after each boosting round, and where the loss is lowest."""
+
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for days in batches:
+            actual, rows = days["peak_hour"].to_numpy(), []
+            for number, probabilities in model.staged_probabilities(feature_matrix(days)):
+                p_actual = (probabilities * (actual[:, None] == model.hours)).sum(axis=1)
+                loss = -np.log(p_actual.clip(min=MIN_PROBABILITY)).sum()
+                n_hits = (model.hours[probabilities.argmax(axis=1)] == actual).sum()
+                rows.append((number, len(days), n_hits, loss))
+            yield pd.DataFrame(rows, columns=["boost_round", "n_days", "n_hits", "loss"])
+
+    # The window sees one row per boosting round, however many days there are.
+    place = F.row_number().over(Window.orderBy("log_loss", "boost_round"))
+    return (
+        features.select("peak_hour", *FEATURES)
+        .mapInPandas(tally, "boost_round int, n_days bigint, n_hits bigint, loss double")
+        .groupBy("boost_round")
+        .agg(
+            F.sum("n_days").alias("n_days"),
+            (F.sum("n_hits") / F.sum("n_days")).alias("accuracy"),
+            (F.sum("loss") / F.sum("n_days")).alias("log_loss"),
+        )
+        .withColumn("is_best", place == 1)
+    )

@@ -45,7 +45,13 @@ def known_history(
     hot = _hot_keys(valid.select(*SERIES).union(issues.select(*SERIES)), SERIES, max_rows_per_key)
     sliced = events.join(hot, "series_id", "left_anti").withColumn("slice", F.lit(0))
     if not hot.isEmpty():
-        slices = _ordered_slices(events.join(hot, "series_id", "left_semi"), ["series_id", *order])
+        # No cut can fall between events of the same instant, so those are combined first.
+        instants = (
+            events.join(hot, "series_id", "left_semi")
+            .groupBy("series_id", *order)
+            .agg(F.sum("n_days").alias("n_days"), F.max("report").alias("report"))
+        )
+        slices = _ordered_slices(instants, ["series_id", *order])
         sliced = sliced.unionByName(slices).unionByName(
             _opening_balances(slices), allowMissingColumns=True
         )

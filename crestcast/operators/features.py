@@ -77,10 +77,10 @@ def build_features(
     order = ("month_index", "obs_date")
     in_time = Window.partitionBy(*keys).orderBy(*order)
     return (
-        with_series_median(days, keys)
-        .withColumn("month_index", month_index("obs_date"))
+        days.withColumn("month_index", month_index("obs_date"))
         .sortWithinPartitions(*keys, *order)
         .withColumns(prior_year_modes(commonest("peak_hour"), keys))
+        .withColumn("series_median", series_median(keys))
         .transform(within_reach, TREND_DAYS + 1)
         .transform(with_history_features, in_time, causal)
         .transform(within_reach, 0)
@@ -116,12 +116,11 @@ def append_next_day(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def with_series_median(
-    days: DataFrame, keys: Sequence[str] = SERIES, weight: Column | int = 1
-) -> DataFrame:
-    """Add ``series_median``, the rounded median hour of the whole series."""
-    median = F.percentile("peak_hour", 0.5, weight).over(Window.partitionBy(*keys))
-    return days.withColumn("series_median", round_half_even(median))
+def series_median(keys: Sequence[str] = SERIES, weight: Column | int = 1) -> Column:
+    """The rounded median hour of the whole series, in the same pass as :func:`prior_year_modes`."""
+    by_month = Window.partitionBy(*keys).orderBy("month_index")
+    whole = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return round_half_even(F.percentile("peak_hour", 0.5, weight).over(whole))
 
 
 def prior_year_modes(month_mode: Column, keys: Sequence[str] = SERIES) -> dict[str, Column]:

@@ -14,8 +14,8 @@ from crestcast.operators.features import (
     TREND_DAYS,
     finish_features,
     prior_year_modes,
+    series_median,
     with_history_features,
-    with_series_median,
 )
 
 BLOCK_ROWS = 100_000
@@ -55,9 +55,9 @@ def _runs_of_equal_rows(days: DataFrame) -> DataFrame:
     return (
         runs.withColumn("last_row", F.sum("n_rows").over(in_order))
         .withColumn("first_row", F.col("last_row") - F.col("n_rows") + 1)
-        .transform(with_series_median, weight=F.col("n_rows"))
         .withColumn("n_in_month", F.sum("n_rows").over(same_month_and_hour))
         .withColumns(prior_year_modes(month_mode))
+        .withColumn("series_median", series_median(weight=F.col("n_rows")))
     )
 
 

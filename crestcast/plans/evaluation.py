@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.defaults import HISTORY_START
+from crestcast.defaults import BACKTEST_MONTHS, FORECAST_YEAR, HISTORY_START, SERIES
+from crestcast.functions.calendar import first_of_month
 from crestcast.functions.statistics import share_within
 from crestcast.operators import calibration, comparison, metrics
 from crestcast.operators.clustering import dbscan
 from crestcast.operators.comparison import align_actuals, from_first_forecast
-from crestcast.operators.observations import current_forecasts, current_observations
-from crestcast.plans.inputs import read_filled, read_forecasts
+from crestcast.operators.forecasting import backtest_rules
+from crestcast.operators.observations import current_forecasts, current_observations, latest_per
+from crestcast.plans.inputs import read_filled, read_forecasts, read_observations
 from crestcast.sources.tables import read_table
+from crestcast.sources.text_files import OK, forecast_lines
 
 _MODEL = ("model_name",)
 
@@ -81,6 +84,31 @@ def accuracy_confidence_interval(
     return comparison.bootstrap_accuracy(_observed_pairs(spark, data_dir), n_resamples)
 
 
+def forecast_skill(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = FORECAST_YEAR,
+    months: tuple[int, ...] = BACKTEST_MONTHS,
+    start: date = HISTORY_START,
+) -> DataFrame:
+    """Show whether each model beats the simple forecast rules on the very same days."""
+    origins = [first_of_month(year, month) for month in months]
+    rules = backtest_rules(read_observations(spark, data_dir), origins, start)
+    return comparison.skill_over_rules(read_forecasts(spark, data_dir), rules)
+
+
+def exported_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per series how the forecasts that users exported turned out on the observed days.
+
+    Files carry no time, so of several lines for a day, the last of the highest export counts.
+    """
+    key, order = ("series_id", "forecast_date"), ("export_id", "line_no")
+    lines = forecast_lines(read_table(spark, data_dir, "forecast_files"))
+    ok_lines = lines.where(F.col("status") == OK).select(*key, *order, "predicted_hour")
+    pairs = align_actuals(latest_per(ok_lines, key, order), read_observations(spark, data_dir))
+    return metrics.summary_metrics(metrics.pair_counts(pairs, SERIES), SERIES)
+
+
 def forecast_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the models' current forecasts into one hour per series and day by majority."""
     return comparison.majority_vote(read_forecasts(spark, data_dir))

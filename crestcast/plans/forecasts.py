@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import BACKTEST_MONTHS, CUTOFF, FORECAST_YEAR, HISTORY_START, SERIES_DAY
 from crestcast.functions.calendar import first_of_month
-from crestcast.models.saved import feature_reliance, loss_curve
-from crestcast.models.scoring import score
+from crestcast.models.saved import feature_reliance
+from crestcast.models.scoring import loss_curve, score
 from crestcast.operators.dynamics import markov_forecast
 from crestcast.operators.forecasting import backtest_model, backtest_rules, forecast_months
 from crestcast.operators.metrics import hit_counts, is_hit

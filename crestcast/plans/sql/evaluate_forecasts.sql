@@ -1,20 +1,6 @@
 -- uses: filled_pairs
-WITH scoped AS (
-    SELECT *, 'all' AS scope FROM filled_pairs
-    UNION ALL SELECT *, 'observed' FROM filled_pairs WHERE is_imputed = 0
-), actual AS (
-    SELECT model_name, scope, actual_hour AS class_hour, count(*) AS support,
-           count(*) FILTER (actual_hour = predicted_hour) AS hits
-    FROM scoped GROUP BY ALL
-), predicted AS (
-    SELECT model_name, scope, predicted_hour AS class_hour, count(*) AS calls
-    FROM scoped GROUP BY ALL
+WITH pairs AS (
+    SELECT *, [model_name, 'all'] AS grp FROM filled_pairs
+    UNION ALL SELECT *, [model_name, 'observed'] FROM filled_pairs WHERE is_imputed = 0
 )
-SELECT model_name, scope, sum(support)::BIGINT AS n_pairs, sum(hits) / n_pairs AS accuracy,
-       sum(hits) / sum(calls) AS matrix_accuracy,
-       sum(support * coalesce(hits / calls, 0)) / n_pairs AS weighted_precision,
-       sum(support * (hits / support)) / n_pairs AS weighted_recall,
-       sum(support * 2 * hits / (support + coalesce(calls, 0))) / n_pairs AS weighted_f1,
-       max(support) / n_pairs AS majority_rate
-FROM actual LEFT JOIN predicted USING (model_name, scope, class_hour)
-GROUP BY model_name, scope
+SELECT grp[1] AS model_name, grp[2] AS scope, * EXCLUDE (grp) FROM ({{group_metrics}})

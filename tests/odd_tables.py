@@ -69,6 +69,9 @@ def _reports(rng):
     send(7, date(1969, 12, 31), 8, NOON + timedelta(hours=168))
     send(7, None, 8, NOON + timedelta(hours=336, microseconds=1))
     send(8, date(2024, 2, 29), 2, datetime(2025, 7, 1))
+    # Series 10 has less than a week of history before 2025.
+    send(10, date(2022, 1, 2), 15)
+    send(10, date(2025, 1, 20), 15)
     # A late correction, a later invalid report, and a day that lies after its arrival.
     send(1, date(2023, 5, 2), 20, datetime(2025, 7, 15))
     send(1, date(2023, 5, 2), 99, datetime(2025, 7, 16))
@@ -177,6 +180,7 @@ def _exports():
         "0000-01-01,1\n2025-01-11T00,1\n2025-01-12,00\r"
     )
     contents = (None, "", "date,predicted_hour\n", "date,predicted_hour\n2025-03-01,0\n", damaged)
+    contents += ("".join(f"2025-01-{day:02d},{9 + day % 2}\n" for day in range(1, 32)),)
     return [(number, 1, "any name", content) for number, content in enumerate(contents)]
 
 
