@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +21,9 @@ from crestcast.models.candidates import (
     merge_equal_rows,
 )
 from crestcast.models.leaves import Condition, Leaves
-from crestcast.models.scoring import feature_matrix
 from crestcast.operators.features import FEATURES
 from crestcast.operators.training_rows import IMPUTED_WEIGHT, RECENCY_RATE, sample_weight
-from crestcast.sources.folders import cached, is_complete, shared_root, write_table
+from crestcast.sources.folders import cached, glob, is_complete, shared_root, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -137,7 +135,8 @@ def fit_classifier(
     """
     spark = days.sparkSession
     # MLlib cuts the lineage of long runs with checkpoints, provided that it has a folder.
-    shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
     counts = dict(days.where(~F.col("is_validation")).groupBy("peak_hour").count().collect())
     if not counts:
         raise NoRowsError("there are no rows to train on")
@@ -164,7 +163,7 @@ def copy_classifier(spark: SparkSession, source: str, target: str) -> None:
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds a classifier whose saving ran to its end."""
-    return all(is_complete(spark, f"{folder}/{part}") for part in ("trees/data", "hours"))
+    return is_complete(spark, f"{folder}/hours") and bool(glob(spark, folder, "trees/data/part-*"))
 
 
 def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
@@ -194,46 +193,8 @@ def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     )
 
 
-def attribute(model: HourClassifier, features: DataFrame) -> DataFrame:
-    """Split the log odds of each day's predicted hour among the features: 23 rows per day.
-
-    Each split on the way to a leaf is credited with the change in the expected score that it
-    brings (Saabas' path attribution). ``baseline`` is what no feature accounts for, so it and
-    the 23 values of ``contribution`` add up to ``log_odds``.
-    """
-
-    @F.pandas_udf("predicted_hour int, log_odds double, baseline double, parts array<double>")
-    def explain(days: pd.DataFrame) -> pd.DataFrame:
-        hours, inputs = model.winners(feature_matrix(days))
-        log_odds, parts = model.log_odds.total(inputs)[:, 0], model.contributions.total(inputs)
-        return pd.DataFrame(
-            {
-                "predicted_hour": hours,
-                "log_odds": log_odds,
-                "baseline": log_odds - parts.sum(axis=1),
-                "parts": list(parts),
-            }
-        )
-
-    explained = features.select(
-        "series_id",
-        "obs_date",
-        F.array(*FEATURES).alias("values"),
-        explain(F.struct(*FEATURES)).alias("why"),
-    )
-    return explained.select("*", F.posexplode("why.parts").alias("column", "contribution")).select(
-        "series_id",
-        "obs_date",
-        "why.predicted_hour",
-        "why.log_odds",
-        "why.baseline",
-        F.get(F.lit(list(FEATURES)), "column").alias("feature"),
-        F.get("values", "column").alias("feature_value"),
-        "contribution",
-    )
-
-
 def _save(trees: GBTClassificationModel, hours: DataFrame, folder: str) -> None:
+    """The table of hours is written last, and so marks the model as complete."""
     trees.write().overwrite().save(f"{folder}/trees")
     write_table(hours.repartition(1), f"{folder}/hours")
 

@@ -118,9 +118,7 @@ def class_counts(days: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
 
 def yearly_shift(observations: DataFrame) -> DataFrame:
     """Total variation distance between a month's hours and those of that month a year earlier."""
-    months = _histograms(
-        observations.repartition("series_id"), month_start("obs_date").alias("month_start")
-    )
+    months = _histograms(observations, month_start("obs_date").alias("month_start"))
     same_month = Window.partitionBy("series_id", F.month("month_start")).orderBy("month_start")
     before = F.col("before")
     differences = F.zip_with(

@@ -34,35 +34,41 @@ def transition_shares(observations: DataFrame) -> DataFrame:
 def lag_agreement(observations: DataFrame, lags: Sequence[int] = CANDIDATE_LAGS) -> DataFrame:
     """Per series and lag, how well observations that many calendar days apart agree.
 
-    Each lag is a one-day range frame of the same sorted window, and is summed before the lags
-    become rows, so the observations are neither copied per lag nor joined with themselves.
+    Gaps are padded with empty days, so that rows lie as far apart as dates; no gap needs more of
+    them than the longest lag. All lags then share one window and are summed before they become
+    rows, so the observations are neither copied per lag nor joined with themselves.
     """
-    by_day = Window.partitionBy("series_id").orderBy(F.unix_date("obs_date"))
-    gaps = observations.withColumns(
-        {
-            f"gap_{lag}": F.abs(
-                F.col("peak_hour") - F.max("peak_hour").over(by_day.rangeBetween(-lag, -lag))
-            )
-            for lag in lags
-        }
+    in_time = Window.partitionBy("series_id").orderBy("obs_date")
+    hour = F.col("peak_hour")
+    gap = F.coalesce(F.datediff(F.lead("obs_date").over(in_time), "obs_date") - 1, F.lit(0))
+    differences = (
+        observations.withColumn("padding", F.least(gap, F.lit(max(lags))))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), "padding")))
+        .select(
+            "series_id",
+            F.date_add("obs_date", "ahead").alias("obs_date"),
+            F.when(F.col("ahead") == 0, hour).alias("peak_hour"),
+        )
+        .withColumns({f"diff_{lag}": F.abs(hour - F.lag(hour, lag).over(in_time)) for lag in lags})
+        .where(hour.isNotNull())
     )
     per_lag = [
         F.struct(
             F.lit(lag).alias("lag_days"),
-            F.count(f"gap_{lag}").alias("n_pairs"),
-            F.count_if(F.col(f"gap_{lag}") == 0).alias("n_equal"),
-            F.sum(f"gap_{lag}").alias("total_gap"),
+            F.count(f"diff_{lag}").alias("n_pairs"),
+            F.count_if(F.col(f"diff_{lag}") == 0).alias("n_equal"),
+            F.sum(f"diff_{lag}").alias("total_diff"),
         )
         for lag in lags
     ]
     return (
-        gaps.groupBy("series_id")
+        differences.groupBy("series_id")
         .agg(F.array(*per_lag).alias("lags"))
         .select("series_id", F.inline("lags"))
         .where(F.col("n_pairs") > 0)
         .withColumn("match_rate", F.col("n_equal") / F.col("n_pairs"))
-        .withColumn("mean_abs_diff", F.col("total_gap") / F.col("n_pairs"))
-        .drop("total_gap")
+        .withColumn("mean_abs_diff", F.col("total_diff") / F.col("n_pairs"))
+        .drop("total_diff")
     )
 
 

@@ -14,7 +14,7 @@ from crestcast.functions.statistics import round_half_even
 
 
 def _season() -> list[Column]:
-    return [F.weekday("obs_date"), F.month("obs_date")]
+    return [F.month("obs_date"), F.weekday("obs_date")]
 
 
 def mark_gaps(
@@ -103,8 +103,7 @@ def leave_one_out_estimates(observations: DataFrame, keys: Sequence[str] = SERIE
     lies at the middle positions, moved up by one from the omitted position on.
     """
     seasons = (
-        observations.repartition(*keys)
-        .groupBy(*keys, *_season())
+        observations.groupBy(*keys, *_season())
         .agg(F.sort_array(F.collect_list("peak_hour")).alias("hours"))
         .where(F.size("hours") > 1)
         .select(*keys, "hours", F.posexplode("hours").alias("omitted", "peak_hour"))

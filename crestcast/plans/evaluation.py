@@ -13,7 +13,7 @@ from crestcast.operators.clustering import dbscan
 from crestcast.operators.comparison import align_actuals, from_first_forecast
 from crestcast.operators.forecasting import backtest_rules
 from crestcast.operators.observations import current_forecasts, current_observations, latest_per
-from crestcast.plans.inputs import read_filled, read_forecasts, read_observations
+from crestcast.plans.inputs import read_filled, read_forecasts, read_observations, read_series
 from crestcast.sources.tables import read_table
 from crestcast.sources.text_files import OK, forecast_lines
 
@@ -93,7 +93,7 @@ def forecast_skill(
 ) -> DataFrame:
     """Show whether each model beats the simple forecast rules on the very same days."""
     origins = [first_of_month(year, month) for month in months]
-    rules = backtest_rules(read_observations(spark, data_dir), origins, start)
+    rules = backtest_rules(read_series(spark, data_dir), origins, start)
     return comparison.skill_over_rules(read_forecasts(spark, data_dir), rules)
 
 

@@ -22,8 +22,8 @@ from crestcast.plans.inputs import (
     read_filled,
     read_forecasts,
     read_holidays,
-    read_observations,
     read_saved_model,
+    read_series,
 )
 from crestcast.plans.reports import write_evaluation
 from crestcast.sources import forecast_csv
@@ -63,7 +63,7 @@ def forecast_month(
     target = first_of_month(year, month)
     model = read_saved_model(spark, data_dir, model_path)
     forecasts = forecast_months(
-        model, read_observations(spark, data_dir), read_holidays(spark, data_dir), [target], start
+        model, read_series(spark, data_dir), read_holidays(spark, data_dir), [target], start
     )
     folder = job_folder(spark, "forecast_month", out_dir)
     return forecast_csv.publish_month(forecasts, folder, target)
@@ -127,7 +127,7 @@ def backtest_saved_model(
     model = read_saved_model(spark, data_dir, model_path)
     origins = [first_of_month(year, month) for month in months]
     pairs = backtest_model(
-        model, read_observations(spark, data_dir), read_holidays(spark, data_dir), origins, start
+        model, read_series(spark, data_dir), read_holidays(spark, data_dir), origins, start
     )
     pairs = write_table(pairs.withColumn("is_hit", is_hit()), f"{folder}/backtest")
     write_evaluation(pairs, folder)
@@ -145,7 +145,7 @@ def baseline_backtest(
     origins = [first_of_month(year, month) for month in months]
     is_observed = F.col("is_imputed") == 0
     return (
-        backtest_rules(read_observations(spark, data_dir), origins, start)
+        backtest_rules(read_series(spark, data_dir), origins, start)
         .groupBy("rule_name", "origin_date")
         .agg(
             *hit_counts(),

@@ -9,6 +9,7 @@ from crestcast.models.saved import SavedModel, load_saved_model
 from crestcast.operators.features import build_features
 from crestcast.operators.filling import regularize
 from crestcast.operators.observations import current_forecasts, current_observations
+from crestcast.session import spread
 from crestcast.sources.tables import read_checked, read_table, table_path
 
 
@@ -22,9 +23,14 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_observations(read_table(spark, data_dir, "peak_reports"))
 
 
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations, partitioned for jobs that go on to work within each series."""
+    return spread(read_observations(spark, data_dir), "series_id")
+
+
 def read_filled(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
     """Every series of the report feed as a complete daily calendar."""
-    return regularize(read_observations(spark, data_dir), start)
+    return regularize(read_series(spark, data_dir), start)
 
 
 def read_features(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.defaults import CUTOFF, HISTORY_START
 from crestcast.operators import distributions, dynamics, similarity
-from crestcast.plans.inputs import read_filled, read_holidays, read_observations
+from crestcast.plans.inputs import read_filled, read_holidays, read_observations, read_series
 from crestcast.sources.tables import read_table
 
 
@@ -63,22 +63,22 @@ def zone_hour_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the peak hour shifts on and around holidays and on weekends."""
     holidays = read_holidays(spark, data_dir)
-    return distributions.day_kind_shifts(read_observations(spark, data_dir), holidays)
+    return distributions.day_kind_shifts(read_series(spark, data_dir), holidays)
 
 
 def year_on_year_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each month's hours moved from those of the same month a year earlier."""
-    return distributions.yearly_shift(read_observations(spark, data_dir))
+    return distributions.yearly_shift(read_series(spark, data_dir))
 
 
 def hour_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which observed peak hour follows which from one day to the next."""
-    return dynamics.transition_shares(read_observations(spark, data_dir))
+    return dynamics.transition_shares(read_series(spark, data_dir))
 
 
 def lag_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the hour some days earlier predicts today's, to choose lag features."""
-    return dynamics.lag_agreement(read_observations(spark, data_dir))
+    return dynamics.lag_agreement(read_series(spark, data_dir))
 
 
 def similar_series(spark: SparkSession, data_dir: str, n_neighbours: int = 5) -> DataFrame:

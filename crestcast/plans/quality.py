@@ -9,7 +9,7 @@ from crestcast.defaults import CUTOFF, HISTORY_START, SERIES_DAY
 from crestcast.operators import quality, sketches
 from crestcast.operators.arrivals import known_history
 from crestcast.operators.filling import leave_one_out_estimates
-from crestcast.plans.inputs import read_features, read_holidays, read_observations
+from crestcast.plans.inputs import read_features, read_holidays, read_series
 from crestcast.sources.tables import read_table
 from crestcast.sources.text_files import observation_lines
 
@@ -31,18 +31,18 @@ def missing_workday_runs(
     spark: SparkSession, data_dir: str, start: date = HISTORY_START
 ) -> DataFrame:
     """List the stretches of working days for which a series has no observation."""
-    observed = read_observations(spark, data_dir).where(F.col("obs_date") >= start)
+    observed = read_series(spark, data_dir).where(F.col("obs_date") >= start)
     return quality.workday_gaps(observed.select(*SERIES_DAY), read_holidays(spark, data_dir))
 
 
 def fill_audit(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
     """Show per series and month how much was observed, and which rule filled the rest."""
-    return quality.fill_rules(read_observations(spark, data_dir), start)
+    return quality.fill_rules(read_series(spark, data_dir), start)
 
 
 def imputation_error(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
     """Measure how well the seasonal median would have recovered each observed hour."""
-    observations = read_observations(spark, data_dir).where(F.col("obs_date") >= start)
+    observations = read_series(spark, data_dir).where(F.col("obs_date") >= start)
     error = F.abs(F.col("estimate") - F.col("peak_hour"))
     return (
         leave_one_out_estimates(observations)

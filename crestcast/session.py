@@ -1,9 +1,9 @@
-"""Spark session set-up."""
+"""Spark session set-up, and the choices that depend on a session's settings."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +23,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` for steps whose work is far larger than their input bytes.
+
+    Adaptive execution merges partitions by their bytes. Where there are hardly more of them than
+    cores, that would only leave cores idle, so their number is then kept.
+    """
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if width <= 2 * spark.sparkContext.defaultParallelism:
+        return rows.repartition(width, *keys)
+    return rows.repartition(*keys)
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting inside the block, unless the session has already chosen its own value."""

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crestcast.errors import InputError
 
@@ -49,14 +50,29 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves a success marker, even where the cluster has turned markers off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return bool(glob(spark, path, SUCCESS_MARKER))
 
 
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: str, format: str = "parquet", **options
+) -> DataFrame:
+    """The rows of the given folders, of which there may be none."""
+    if folders:
+        return spark.read.load(list(folders), format, schema, **options)
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    return spark.range(1).select(*columns).limit(0)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table that a rerun replaces, and return the stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+    marking_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.functions.calendar import forecast_label
+from crestcast.sources.folders import marking_writer, read_folders
 
 FORECAST_SCHEMA = "series_id bigint, date date, predicted_hour int"
 FORECAST_COLUMNS = ("series_id", "forecast_date", "predicted_hour")
@@ -15,12 +16,12 @@ FORECAST_COLUMNS = ("series_id", "forecast_date", "predicted_hour")
 def csv_writer(forecasts: DataFrame) -> DataFrameWriter:
     """A writer for the published format, in which ``forecast_date`` is headed ``date``."""
     renamed = forecasts.withColumnRenamed("forecast_date", "date")
-    return renamed.write.format("csv").option("header", True)
+    return marking_writer(renamed).format("csv").option("header", True)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: str = FORECAST_SCHEMA) -> DataFrame:
     """Read published forecasts back. A line that does not fit the schema fails the read."""
-    rows = spark.read.csv(list(paths), schema=schema, header=True, mode="FAILFAST")
+    rows = read_folders(spark, paths, schema, "csv", header=True, mode="FAILFAST")
     return rows.withColumnRenamed("date", "forecast_date")
 
 

@@ -15,6 +15,7 @@ from crestcast.functions.parsing import (
     parse_hour,
     parse_iso_date,
 )
+from crestcast.session import spread
 from crestcast.sources.folders import cached, write_table
 
 OK = "ok"
@@ -95,8 +96,8 @@ def route_lines(
 
 def _numbered_lines(files: DataFrame, file_key: str, text: Column) -> DataFrame:
     """Spread whole files over the tasks, then split them, so per-file steps shuffle no lines."""
-    spread = files.repartition(file_key)
-    lines = spread.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "raw_line"))
+    line = F.posexplode(F.split(text, "\n")).alias("line_no", "raw_line")
+    lines = spread(files, file_key).select("*", line)
     return lines.withColumn("line_no", F.col("line_no") + 1).drop("content")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crestcast.session import default_setting
-from crestcast.sources.folders import SUCCESS_MARKER, cached, glob
+from crestcast.sources.folders import SUCCESS_MARKER, cached, glob, marking_writer, read_folders
 
 # State that no watermark expires belongs on disk and not on the heap.
 _STATE_STORE = (
@@ -73,11 +73,11 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one batch."""
-        rows.write.mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
+        marking_writer(rows).mode("overwrite").parquet(f"{self._path}/batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before batch ``before``."""
         markers = glob(self._spark, self._path, f"batch=*/{SUCCESS_MARKER}")
         numbers = [int(marker.partition("/")[0].removeprefix("batch=")) for marker in markers]
         folders = [f"{self._path}/batch={n}" for n in numbers if before is None or n < before]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return read_folders(self._spark, folders, self._schema)

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crestcast.errors import InputError, SchemaError
+from crestcast.session import default_setting
 from crestcast.sources.folders import job_folder, resumable_folder, shared_root, write_once
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.tables import read_table
@@ -61,6 +62,12 @@ def test_only_an_unfinished_table_is_built_again(spark, tmp_path):
     assert write_once(spark, str(tmp_path), lambda: spark.range(5)).count() == 3
 
 
+def test_tables_are_marked_complete_even_if_the_session_turns_markers_off(spark, table):
+    with default_setting(spark, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"):
+        table.upsert(spark.createDataFrame([(JANUARY, 9, 1)], SCHEMA))
+    assert_same_rows(table.read(), [(JANUARY, 9, 1)])
+
+
 def test_incoming_rows_replace_stored_ones(spark, table):
     assert not table.exists() and table.read().isEmpty()
     table.upsert(spark.createDataFrame([(JANUARY, 9, 2), (FEBRUARY, 9, 2)], SCHEMA))
