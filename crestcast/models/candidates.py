@@ -55,6 +55,9 @@ INPUTS = tuple(INPUT_SOURCES)
 _INPUT_BITS = 6
 OTHER_HOURS = 63
 
+# Merged rows level off at a few million, and more tasks than this would only slow their passes.
+_MAX_PARTITIONS = 64
+
 
 def candidate_rows(days: DataFrame, hours: Sequence[int], common: Sequence[int]) -> DataFrame:
     """One row per day and ``candidate``, with the ``INPUTS`` and a 0/1 ``label``."""
@@ -96,11 +99,12 @@ def merge_equal_rows(rows: DataFrame) -> DataFrame:
         shifts = {name: _INPUT_BITS * place for place, name in enumerate(names)}
         packed[word] = sum(F.shiftleft(F.col(n).cast("bigint"), by) for n, by in shifts.items())
         unpacked |= {name: F.shiftright(word, by) % 2**_INPUT_BITS for name, by in shifts.items()}
+    n_partitions = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_PARTITIONS)
     return (
         rows.withColumns(packed)
         .groupBy(*words, "is_validation")
         .agg(F.sum("weight").alias("weight"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *words)
+        .repartition(n_partitions, *words)
         .sortWithinPartitions(*words, "is_validation")
         .withColumns(unpacked)
         .withColumn("inputs", array_to_vector(F.array(*INPUTS)))

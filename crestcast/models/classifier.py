@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ from crestcast.models.candidates import (
 from crestcast.models.leaves import Condition, Leaves
 from crestcast.operators.features import FEATURES
 from crestcast.operators.training_rows import IMPUTED_WEIGHT, RECENCY_RATE, sample_weight
-from crestcast.sources.folders import cached, glob, is_complete, shared_root, write_table
+from crestcast.session import concurrently
+from crestcast.sources.folders import checkpointed, glob, is_complete, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +49,10 @@ class Settings:
     imputed_weight: float = IMPUTED_WEIGHT
     recency_rate: float = RECENCY_RATE
 
+    def for_examples(self) -> tuple[float, float, float]:
+        """The settings that :func:`gather_examples` takes; all others only shape the trees."""
+        return self.imputed_weight, self.recency_rate, self.common_hour_share
+
     def estimator(self) -> GBTClassifier:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
@@ -125,31 +131,45 @@ class HourClassifier:
             yield chances / chances.sum(axis=1, keepdims=True)
 
 
-def fit_classifier(
-    days: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS, causal: bool = True
-) -> HourClassifier:
-    """Train on feature rows that have been split in time, save the model and load it again.
+class Examples(NamedTuple):
+    """All that boosting needs to know of the days. Models that weigh them alike can share it."""
 
-    Trees are fitted to the weighted training days. The unweighted validation days only decide
-    how many trees there are. ``causal`` records which form of the trend the features hold.
-    """
-    spark = days.sparkSession
-    # MLlib cuts the lineage of long runs with checkpoints, provided that it has a folder.
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    rows: DataFrame
+    frequencies: Mapping[int, float]
+    common_hours: Sequence[int]
+
+
+def gather_examples(
+    days: DataFrame, imputed_weight: float, recency_rate: float, common_hour_share: float
+) -> Examples:
+    """Reduce feature rows that have been split in time to stored, weighted candidate rows."""
     counts = dict(days.where(~F.col("is_validation")).groupBy("peak_hour").count().collect())
     if not counts:
         raise NoRowsError("there are no rows to train on")
     frequencies = {hour: counts[hour] / sum(counts.values()) for hour in sorted(counts)}
-    common = [hour for hour, share in frequencies.items() if share >= settings.common_hour_share]
+    common = [hour for hour, share in frequencies.items() if share >= common_hour_share]
 
-    weight = F.coalesce(sample_weight(settings.imputed_weight, settings.recency_rate), F.lit(1.0))
+    weight = F.coalesce(sample_weight(imputed_weight, recency_rate), F.lit(1.0))
     rows = candidate_rows(days.withColumn("weight", weight), list(frequencies), common)
-    with cached(merge_equal_rows(rows)) as cells:
-        trees = settings.estimator().fit(cells)
+    return Examples(checkpointed(merge_equal_rows(rows)), frequencies, common)
+
+
+def fit_classifier(
+    examples: Examples, folder: str, settings: Settings = DEFAULT_SETTINGS, causal: bool = True
+) -> HourClassifier:
+    """Boost trees on the examples, save the model and load it again.
+
+    Trees are fitted to the weighted training days. The unweighted validation days only decide
+    how many trees there are. ``causal`` records which form of the trend the features hold.
+    """
+    spark = examples.rows.sparkSession
+    trees = settings.estimator().fit(examples.rows)
     logger.info("validation loss chose %d trees for %s", trees.getNumTrees, folder)
 
-    hours = [(hour, share, hour in common, causal) for hour, share in frequencies.items()]
+    hours = [
+        (hour, share, hour in examples.common_hours, causal)
+        for hour, share in examples.frequencies.items()
+    ]
     schema = "hour int, frequency double, is_common boolean, causal boolean"
     _save(trees, spark.createDataFrame(hours, schema), folder)
     return load_classifier(spark, folder)
@@ -170,12 +190,13 @@ def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     """Load a saved classifier. Its size depends on the settings, not on the training data."""
     if not is_saved(spark, folder):
         raise ModelError(f"there is no trained model in {folder}")
-    hours = sorted(spark.read.parquet(f"{folder}/hours").collect())
     # MLlib offers Python no access to tree nodes other than through the tables that it saves.
-    weights = spark.read.parquet(f"{folder}/trees/treesMetadata").collect()
-    nodes = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*").collect()
-    by_id = {(node.treeID, node.id): node for node in nodes}
-    trees = [list(_walk(by_id, tree, weight)) for tree, _, weight in sorted(weights)]
+    tables = ("hours", "trees/treesMetadata", "trees/data")
+    hours, weights, nodes = concurrently(
+        spark, [partial(_sorted_rows, spark, f"{folder}/{name}") for name in tables]
+    )
+    by_id = {(tree, node.id): node for tree, node in nodes}
+    trees = [list(_walk(by_id, tree, weight)) for tree, _, weight in weights]
     leaves = [leaf for tree in trees for leaf in tree]
 
     def adding(output: str, chosen: Sequence[_Leaf]) -> Leaves:
@@ -193,6 +214,10 @@ def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     )
 
 
+def _sorted_rows(spark: SparkSession, path: str) -> list[Row]:
+    return sorted(spark.read.parquet(path).collect())
+
+
 def _save(trees: GBTClassificationModel, hours: DataFrame, folder: str) -> None:
     """The table of hours is written last, and so marks the model as complete."""
     trees.write().overwrite().save(f"{folder}/trees")

@@ -68,8 +68,10 @@ def build_features(
 
     ``causal`` keeps the day's own hour out of the trend; see :func:`seasonal_diff`. With
     ``since``, only days from that date on are returned, with the same values as without it.
-    Earlier days are then dropped as soon as no remaining window can reach them.
+    Earlier days are then dropped as soon as no remaining window can reach them. Any other columns
+    of ``days`` follow the features.
     """
+    columns = dict.fromkeys([*keys, "obs_date", "peak_hour", *FEATURES, *days.columns])
 
     def within_reach(rows: DataFrame, days_back: int) -> DataFrame:
         return rows if since is None else rows.where(F.date_add("obs_date", days_back) >= since)
@@ -85,7 +87,7 @@ def build_features(
         .transform(with_history_features, in_time, causal)
         .transform(within_reach, 0)
         .transform(finish_features, holidays)
-        .select(*keys, "obs_date", "peak_hour", *FEATURES)
+        .select(*columns)
     )
 
 
@@ -202,6 +204,12 @@ def seasonal_diff(in_time: WindowSpec, causal: bool = False) -> Column:
     return today - F.lag("peak_hour", TREND_DAYS + int(causal)).over(in_time)
 
 
+def trend_as_of_yesterday(keys: Sequence[str] = SERIES) -> Column:
+    """The causal trend, from whole series of features whose trend is as of today."""
+    yesterday = F.lag("hour_trend_365d").over(Window.partitionBy(*keys).orderBy("obs_date"))
+    return F.coalesce(yesterday, "hour_trend_365d")
+
+
 def with_calendar_features(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the features that depend on ``obs_date`` alone."""
     weekend = {"is_weekend": is_weekend("obs_date").cast("int")}

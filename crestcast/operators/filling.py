@@ -72,6 +72,19 @@ def regularize(
     )
 
 
+def with_span(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Add each series' ``first_date`` and ``last_date``, unless the days already carry them.
+
+    With these a filled day knows its place in the series, also once it has been stored.
+    """
+    if {"first_date", "last_date"} <= set(days.columns):
+        return days
+    whole = Window.partitionBy(*keys)
+    return days.withColumns(
+        {"first_date": F.min("obs_date").over(whole), "last_date": F.max("obs_date").over(whole)}
+    )
+
+
 def regularize_files(lines: DataFrame) -> DataFrame:
     """Fill each observation file on its own, from its own start date."""
     return regularize(lines, F.coalesce("start_date", F.lit(FILE_START)), ("file_id", "series_id"))

@@ -1,5 +1,6 @@
 """Nearest neighbours and segments of series, by the distribution of their peak hours."""
 
+from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import HOURS_PER_DAY
 from crestcast.functions.statistics import hour_counts
+from crestcast.session import concurrently
 from crestcast.sources.folders import materialize
 
 # The pivots travel with the tasks: 16,384 profiles are 3 MB.
@@ -75,9 +77,12 @@ def segments(
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
         width = profiles.sparkSession.sparkContext.defaultParallelism
-        kmeans = KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3)
         ordered = points.repartition(width, "series_id").sortWithinPartitions("series_id")
-        fits = [kmeans.setSeed(seed + start).fit(ordered) for start in range(n_starts)]
+        starts = [
+            KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3, seed=seed + start)
+            for start in range(n_starts)
+        ]
+        fits = concurrently(profiles.sparkSession, [partial(s.fit, ordered) for s in starts])
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     means = [F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY)]

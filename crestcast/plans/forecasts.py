@@ -13,6 +13,7 @@ from crestcast.functions.calendar import first_of_month
 from crestcast.models.saved import feature_reliance
 from crestcast.models.scoring import loss_curve, score
 from crestcast.operators.dynamics import markov_forecast
+from crestcast.operators.filling import with_span
 from crestcast.operators.forecasting import backtest_model, backtest_rules, forecast_months
 from crestcast.operators.metrics import hit_counts, is_hit
 from crestcast.operators.requests import answer_requests, resolve_requests
@@ -171,7 +172,7 @@ def saved_model_loss_curve(
 ) -> DataFrame:
     """Trace the saved model's validation loss over its boosting rounds, and mark the best one."""
     model = read_saved_model(spark, data_dir, model_path)
-    days = materialize(read_filled(spark, data_dir, start), "filled_series")
+    days = materialize(with_span(read_filled(spark, data_dir, start)), "filled_series")
     return loss_curve(model, validation_features(days, read_holidays(spark, data_dir), cutoff))
 
 

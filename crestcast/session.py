@@ -1,13 +1,19 @@
 """Spark session set-up, and the choices that depend on a session's settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_CONCURRENT_STEPS = 6
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Rows are a few small integers and compress well, so a megabyte is already a task's worth
     # of work. Both settings only matter while there is less data than the cores could take.
     "spark.sql.files.openCostInBytes": "512k",
@@ -36,6 +42,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys)
 
 
+def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps side by side, and return their results in order.
+
+    Fitting a model is a long chain of short Spark jobs, between which most cores would stand idle.
+    If a step fails, the others still run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Apply a setting inside the block, unless the session has already chosen its own value."""

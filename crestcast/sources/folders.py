@@ -86,6 +86,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return write_table(rows, job_folder(rows.sparkSession, name))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, for rows whose partitions and order have to stay as they are."""
+    context = rows.sparkSession.sparkContext
+    root = shared_root(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions inside the block read, and release them afterwards."""
