@@ -57,6 +57,11 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def year_month(day: Column | str) -> Column:
+    """The date's month as the number ``yyyymm``."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def month_start(day: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(day, "month")

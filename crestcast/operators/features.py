@@ -16,6 +16,7 @@ from crestcast.defaults import SERIES
 from crestcast.functions.calendar import boundary_flags, calendar_parts, is_weekend, month_index
 from crestcast.functions.statistics import commonest, round_half_even
 from crestcast.functions.tallies import tally, tally_median
+from crestcast.operators.filling import with_span
 from crestcast.operators.lookups import flag_holidays
 
 # Names and types of the features, in the column order that tables and models use.
@@ -94,27 +95,39 @@ def build_features(
 def build_next_day(
     days: DataFrame, holidays: DataFrame, keys: Sequence[str] = SERIES, *, causal: bool = False
 ) -> DataFrame:
-    """One row per series: ``forecast_date``, the day after it ends, and that day's features."""
-    extended = append_next_day(days, keys)
-    features = build_features(extended, holidays, keys, causal=causal, since=F.col("next_date"))
-    return features.select(*keys, F.col("obs_date").alias("forecast_date"), *FEATURES)
+    """One row per series: ``forecast_date``, the day after it ends, and that day's features.
 
-
-def append_next_day(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Extend each series by ``next_date``, a day whose hour is unknown but not imputed."""
-    next_date = F.date_add(F.max("obs_date").over(Window.partitionBy(*keys)), 1)
-    is_last = F.date_add("obs_date", 1) == F.col("next_date")
-    is_known = F.col("ahead") == 0
+    A single day needs no windows: each feature is an aggregate over the days of a certain age.
+    """
+    hour, age = F.col("peak_hour"), F.col("age")
+
+    def lag(days_back: int) -> Column:
+        return F.max(F.when(age == days_back, hour))
+
+    def month_mode(months_back: int) -> Column:
+        return commonest(F.when(F.col("age_in_months") == months_back, hour))
+
+    week = [lag(offset) for offset in range(1, WEEK_DAYS + 1)]
+    recent_median = F.median(F.when(age <= MEDIAN_DAYS, hour))
+    aggregates = {
+        **{name: lag(offset) for name, offset in LAGS.items()},
+        **week_statistics(week),
+        "hour_median_30d": F.when(F.max(age) >= MEDIAN_DAYS, recent_median),
+        "hour_trend_365d": lag(int(causal)) - lag(TREND_DAYS + int(causal)),
+        "mode_last_year": month_mode(12),
+        "mode_two_years_ago": month_mode(24),
+        "series_median": round_half_even(F.median(hour)),
+        "is_imputed": F.lit(0),
+    }
+    next_date = F.date_add("last_date", 1)
     return (
-        days.withColumn("next_date", next_date)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), is_last.cast("int"))))
-        .select(
-            *keys,
-            "next_date",
-            F.date_add("obs_date", "ahead").alias("obs_date"),
-            F.when(is_known, F.col("peak_hour")).alias("peak_hour"),
-            F.when(is_known, F.col("is_imputed")).otherwise(0).alias("is_imputed"),
-        )
+        with_span(days, keys)
+        .withColumn("age", F.datediff(next_date, "obs_date"))
+        .withColumn("age_in_months", month_index(next_date) - month_index("obs_date"))
+        .groupBy(*keys, next_date.alias("obs_date"))
+        .agg(*[value.alias(name) for name, value in aggregates.items()])
+        .transform(finish_features, holidays)
+        .select(*keys, F.col("obs_date").alias("forecast_date"), *FEATURES)
     )
 
 
@@ -148,21 +161,24 @@ def with_history_features(rows: DataFrame, in_time: WindowSpec, causal: bool = F
     earlier = {offset: f"lag_{offset}" for offset in sorted(offsets)}
     windowed = {name: F.lag("peak_hour", offset).over(in_time) for offset, name in earlier.items()}
     week = [F.col(earlier[offset]) for offset in range(1, WEEK_DAYS + 1)]
+    lags = {name: F.col(earlier[offset]) for name, offset in LAGS.items()}
     return (
         rows.withColumns(windowed | {"hour_trend_365d": seasonal_diff(in_time, causal)})
-        .withColumns(
-            {
-                **{name: F.col(earlier[offset]) for name, offset in LAGS.items()},
-                "hour_unique_7d": rolling_distinct(week),
-                "hour_mean_7d": rolling_mean(week),
-                "hour_std_7d": rolling_std(week),
-            }
-        )
+        .withColumns(lags | week_statistics(week))
         .transform(with_rolling_median, in_time, F.col(earlier[MEDIAN_DAYS]))
         .drop(*earlier.values())
     )
 
 
+def week_statistics(week: Sequence[Column]) -> dict[str, Column]:
+    """The features that describe the hours of the previous seven days."""
+    return {
+        "hour_unique_7d": rolling_distinct(week),
+        "hour_mean_7d": rolling_mean(week),
+        "hour_std_7d": rolling_std(week),
+    }
+
+
 def rolling_distinct(lags: Sequence[Column]) -> Column:
     """The number of distinct hours among ``lags``, as the bits that they set."""
     bits = [F.call_function("shiftleft", F.lit(1), lag) for lag in lags]

@@ -117,8 +117,8 @@ class Versions:
         markers = glob(self._spark, self._path, f"version-*/{SUCCESS_MARKER}")
         return [f"{self._path}/{marker.partition('/')[0]}" for marker in markers]
 
-    def next(self) -> str:
-        """A path that no write, finished or not, has used."""
+    def next(self, suffix: str = "") -> str:
+        """A path with a number that no write, finished or not, has used."""
         used = glob(self._spark, self._path, "version-*")
-        number = int(used[-1].removeprefix("version-")) + 1 if used else 1
-        return f"{self._path}/version-{number:09d}"
+        number = int(used[-1].split("-")[1]) + 1 if used else 1
+        return f"{self._path}/version-{number:09d}{suffix}"

@@ -1,12 +1,12 @@
 """Live tables about the feeds themselves: cleaning, delivered files, health and silences."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
-from crestcast.functions.calendar import wall_clock
 from crestcast.operators.observations import (
     LATE_AFTER_DAYS,
     LINE_ORDER,
@@ -14,8 +14,8 @@ from crestcast.operators.observations import (
     is_valid_report,
     report_status,
 )
+from crestcast.session import concurrently
 from crestcast.sources.folders import cached
-from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.tables import SCHEMAS
 from crestcast.sources.text_files import OK, observation_lines
 from crestcast.streaming.live_table import BatchLog, LiveTable
@@ -24,30 +24,35 @@ from crestcast.streaming.live_table import BatchLog, LiveTable
 class CleanReports(LiveTable):
     """Each report once, in ``clean`` or in ``quarantine``, however late it is delivered again.
 
-    The two tables are their own memory of what was seen. Copies of a report have the same
-    ``received_at``, so a batch is only checked against the stored rows of its own time span. A
-    state store would instead hold every id forever, and send all copies of one to a single task.
+    The two tables are their own memory of what was seen. Copies of a report were received on the
+    same day, so a batch is only checked against the stored rows of its own days, and Parquet's
+    statistics of ``received_on`` skip the rest. A state store would instead hold every id forever,
+    and send all copies of one to a single task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{SCHEMAS['peak_reports']}, status string"
+        schema = f"{SCHEMAS['peak_reports']}, status string, received_on date"
         self.clean = BatchLog(spark, f"{folder}/clean", schema)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        received_on = F.col("received_at").cast("date")
+        return stream.withColumns({"status": report_status(), "received_on": received_on})
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("received_at"), F.max("received_at")).first()
-        if span[0] is None:
+        first, last = batch.agg(F.min("received_on"), F.max("received_on")).first()
+        if first is None:
             return
         stored = self.clean.read(before=batch_id).union(self.quarantine.read(before=batch_id))
-        seen = stored.where(F.col("received_at").between(*map(wall_clock, span)))
+        seen = stored.where(F.col("received_on").between(first, last))
         new = batch.dropDuplicates(["report_id"]).join(seen.hint("merge"), "report_id", "left_anti")
-        with cached(new.withColumn("status", report_status())) as reports:
-            self.clean.append(reports.where(F.col("status") == OK), batch_id)
-            self.quarantine.append(reports.where(F.col("status") != OK), batch_id)
+        with cached(new):
+            self.clean.append(new.where(F.col("status") == OK), batch_id)
+            self.quarantine.append(new.where(F.col("status") != OK), batch_id)
 
     def read(self) -> DataFrame:
-        return self.clean.read().union(self.quarantine.read())
+        return self.clean.read().union(self.quarantine.read()).drop("received_on")
 
 
 class FileDays(LiveTable):
@@ -57,7 +62,7 @@ class FileDays(LiveTable):
         super().__init__(spark, folder)
         line = "file_id bigint, line_no int"
         day = f"series_id bigint, obs_date date, peak_hour int, {line}, delivered_at timestamp_ntz"
-        self.days = KeyedTable(spark, f"{folder}/days", day, SERIES_DAY, "obs_date")
+        self.days = self._table("days", day, SERIES_DAY, "obs_date", LINE_ORDER)
         self.quarantine = BatchLog(
             spark, f"{folder}/quarantine", f"{line}, raw_line string, status string"
         )
@@ -68,9 +73,10 @@ class FileDays(LiveTable):
         return lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER, raw_if_bad, "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        bad = batch.where(F.col("status") != OK)
-        self.quarantine.append(bad.select("file_id", "line_no", "raw_line", "status"), batch_id)
-        self.days.upsert(batch.where(F.col("status") == OK), latest_by=LINE_ORDER)
+        is_ok = F.col("status") == OK
+        bad = batch.where(~is_ok).select("file_id", "line_no", "raw_line", "status")
+        set_aside = partial(self.quarantine.append, bad, batch_id)
+        concurrently(self.spark, [set_aside, partial(self.days.upsert, batch.where(is_ok))])
 
     def read(self) -> DataFrame:
         return self.days.read().drop("delivered_at")
@@ -79,13 +85,14 @@ class FileDays(LiveTable):
 class FeedHealth(LiveTable):
     """Each sender's rows, invalid rows and late rows in every seven days from a midnight on."""
 
+    reads_batch_once = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
             "sender_id bigint, window_start date, n_rows bigint, n_invalid bigint, n_late bigint"
         )
-        key = ("sender_id", "window_start")
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, key, "window_start")
+        self.windows = self._table("windows", schema, ("sender_id", "window_start"), "window_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_valid = is_valid_report()
@@ -114,15 +121,15 @@ class Silences(LiveTable):
     row lengthens a spell, starts one or joins two, so the state never grows with the rows.
     """
 
+    reads_batch_once = True
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(days=7)):
         super().__init__(spark, folder)
         self.patience = patience
         spell = "series_id bigint, first_at timestamp_ntz, last_at timestamp_ntz"
         silence = "series_id bigint, silent_from timestamp_ntz, silent_until timestamp_ntz"
-        self.spells = KeyedTable(spark, f"{folder}/spells", spell, ("series_id", "first_at"))
-        self.silences = KeyedTable(
-            spark, f"{folder}/silences", silence, ("series_id", "silent_from")
-        )
+        self.spells = self._table("spells", spell, ("series_id", "first_at"))
+        self.silences = self._table("silences", silence, ("series_id", "silent_from"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a window as long as the patience, so each one is a spell.

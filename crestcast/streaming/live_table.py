@@ -1,18 +1,26 @@
 """The frame that all streamed tables share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crestcast.session import default_setting
 from crestcast.sources.folders import SUCCESS_MARKER, cached, glob, marking_writer, read_folders
+from crestcast.sources.keyed_table import KeyedTable
 
-# State that no watermark expires belongs on disk and not on the heap.
-_STATE_STORE = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+# This many batches only add their own rows to a stored table, before one rewrites its months.
+MAX_PENDING_BATCHES = 15
+
+# State that no watermark expires belongs on disk, and each batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable(ABC):
@@ -22,6 +30,9 @@ class LiveTable(ABC):
     :meth:`apply` is idempotent, so that neither loses nor doubles a row.
     """
 
+    reads_batch_once = False
+    """Unless :meth:`apply` reads its batch only once, the batch is cached."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -44,9 +55,11 @@ class LiveTable(ABC):
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply_cached)
+            .foreachBatch(self.apply if self.reads_batch_once else self._apply_cached)
         )
-        with default_setting(self.spark, *_STATE_STORE):
+        with ExitStack() as settings:
+            for name, value in _STATE_STORE.items():
+                settings.enter_context(default_setting(self.spark, name, value))
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -58,6 +71,20 @@ class LiveTable(ABC):
             query.stop()
         return self.read()
 
+    def _table(
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        month_column: str | None = None,
+        latest_by: Sequence[str] = (),
+    ) -> KeyedTable:
+        """A table inside the folder that is cheap to upsert into after every batch."""
+        path = f"{self.folder}/{name}"
+        return KeyedTable(
+            self.spark, path, schema, key, month_column, latest_by, MAX_PENDING_BATCHES
+        )
+
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.apply(batch, batch_id)

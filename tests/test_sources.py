@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,9 +18,19 @@ SCHEMA = "day date, hour int, revision int"
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
 
 
-@pytest.fixture(params=[None, "day"], ids=["whole", "by_month"])
-def table(request, spark, tmp_path):
-    return KeyedTable(spark, f"{tmp_path}/a table", SCHEMA, ["day"], request.param)
+@pytest.fixture(
+    params=[(None, 0), ("day", 0), (None, 2), ("day", 2)],
+    ids=["whole", "by_month", "whole_pending", "by_month_pending"],
+)
+def make_table(request, spark, tmp_path):
+    month_column, max_pending = request.param
+    path = f"{tmp_path}/a table"
+    return partial(KeyedTable, spark, path, SCHEMA, ["day"], month_column, max_pending=max_pending)
+
+
+@pytest.fixture
+def table(make_table):
+    return make_table()
 
 
 def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
@@ -78,10 +89,11 @@ def test_incoming_rows_replace_stored_ones(spark, table):
     assert_same_rows(before, [(JANUARY, 9, 2), (FEBRUARY, 9, 2)])
 
 
-def test_the_latest_row_wins_in_any_order(spark, table):
+def test_the_latest_row_wins_in_any_order(spark, make_table):
+    table = make_table(latest_by=["revision"])
     for revisions in ([2, 3], [1], [2, 3]):
         rows = [(JANUARY, 20 - revision, revision) for revision in revisions]
-        table.upsert(spark.createDataFrame(rows, SCHEMA), latest_by=["revision"])
+        table.upsert(spark.createDataFrame(rows, SCHEMA))
         assert_same_rows(table.read(), [(JANUARY, 17, 3)])
 
 
@@ -110,3 +122,24 @@ def test_untouched_months_are_not_rewritten(spark, tmp_path):
 
     assert table.read([202501]).inputFiles() == january_files
     assert [Path(folder).name for folder in table.superseded_folders()] == ["year_month=202502"]
+
+
+def test_pending_changes_leave_stored_files_alone_until_they_are_merged(spark, tmp_path):
+    def upsert(day, hour):
+        table.upsert(spark.createDataFrame([(day, hour, 1)], SCHEMA))
+
+    march = date(2025, 3, 5)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], "day", max_pending=2)
+    table.write(spark.createDataFrame([(JANUARY, 9, 1), (FEBRUARY, 9, 1)], SCHEMA))
+    upsert(JANUARY, 11)
+    upsert(JANUARY, 10)
+    assert table.superseded_folders() == []
+    assert_same_rows(table.read([202502]), [(FEBRUARY, 9, 1)])
+    january = spark.createDataFrame([(JANUARY,)], "day date")
+    assert_same_rows(table.read(among=january), [(JANUARY, 10, 1)])
+
+    upsert(march, 12)
+    superseded = table.superseded_folders()
+    assert_same_rows(table.read(), [(JANUARY, 10, 1), (FEBRUARY, 9, 1), (march, 12, 1)])
+    assert len(superseded) == 3
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
