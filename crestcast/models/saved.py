@@ -18,6 +18,9 @@ from crestcast.operators.features import FEATURES
 # The largest model that training can give: 3,000 boosting rounds x 24 hours x 27 leaves.
 MAX_LEAVES = 3000 * 24 * 27
 
+# A leaf of a tree with 27 leaves lies behind at most 26 tests.
+MAX_TESTS = MAX_LEAVES * 26
+
 # Leaf scores are stored in thousandths, so their sums are exact and ties are real ties.
 _SCORE_UNIT = 1000
 
@@ -66,9 +69,11 @@ class SavedModel:
 
 def load_saved_model(leaves: DataFrame) -> SavedModel:
     """Load a table of leaves, after checking that it is neither empty nor too large for a task."""
-    n_leaves = leaves.count()
+    n_leaves, n_tests = leaves.agg(F.count("*"), F.sum(F.array_size("path_tests"))).first()
     if not 0 < n_leaves <= MAX_LEAVES:
         raise ModelError(f"the saved model must have 1 to {MAX_LEAVES} leaves, but has {n_leaves}")
+    if n_tests > MAX_TESTS:
+        raise ModelError(f"the saved model may have {MAX_TESTS} path tests, but has {n_tests}")
     rows = leaves.collect()
     return SavedModel(sorted({row.class_hour for row in rows}), [_leaf(row) for row in rows])
 

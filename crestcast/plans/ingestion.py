@@ -1,5 +1,6 @@
 """Jobs that bring files, reports and measurements into tables."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from crestcast.operators.observations import (
     received_before,
     report_status,
 )
+from crestcast.session import concurrently
 from crestcast.sources.folders import job_folder, write_table
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.stores import ObservationTable
@@ -94,12 +96,15 @@ def merge_peak_reports(
     folder = job_folder(spark, "merge_peak_reports", out_dir)
     reports = read_table(spark, data_dir, "peak_reports")
     schema = f"{SCHEMAS['peak_reports']}, reason string"
-    KeyedTable(spark, f"{folder}/rejected_reports", schema, ["report_id"]).upsert(
-        reports.where(~is_valid_report()).distinct().withColumn("reason", report_status())
-    )
+    rejected = KeyedTable(spark, f"{folder}/rejected_reports", schema, ["report_id"])
+    invalid = reports.where(~is_valid_report()).distinct().withColumn("reason", report_status())
     observations = ObservationTable(spark, folder)
-    for batch in _arrival_batches(reports, n_batches):
-        observations.merge(batch)
+
+    def merge_batches() -> None:
+        for batch in _arrival_batches(reports, n_batches):
+            observations.merge(batch)
+
+    concurrently(spark, [merge_batches, partial(rejected.upsert, invalid)])
     return observations.read()
 
 

@@ -10,6 +10,7 @@ from crestcast.operators.features import build_features
 from crestcast.operators.filling import regularize
 from crestcast.operators.observations import current_forecasts, current_observations
 from crestcast.session import spread
+from crestcast.sources.snapshot import read_snapshot
 from crestcast.sources.tables import read_checked, read_table, table_path
 
 
@@ -19,13 +20,15 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current observation of each series and day in the report feed."""
-    return current_observations(read_table(spark, data_dir, "peak_reports"))
+    """The current observation of each series and day, from a snapshot or else from the feed."""
+    snapshot = read_snapshot(spark, data_dir)
+    return _reduced_feed(spark, data_dir) if snapshot is None else snapshot
 
 
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations, partitioned for jobs that go on to work within each series."""
-    return spread(read_observations(spark, data_dir), "series_id")
+    snapshot = read_snapshot(spark, data_dir)
+    return spread(_reduced_feed(spark, data_dir), "series_id") if snapshot is None else snapshot
 
 
 def read_filled(spark: SparkSession, data_dir: str, start: date = HISTORY_START) -> DataFrame:
@@ -55,3 +58,7 @@ def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None
     """The table of leaves at ``path``, by default the one among the input tables."""
     path = path or table_path(data_dir, "model_leaves")
     return load_saved_model(read_checked(spark, path, "model_leaves"))
+
+
+def _reduced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_observations(read_table(spark, data_dir, "peak_reports"))

@@ -1,10 +1,11 @@
-"""From observation files on disk to the input tables that all other jobs read."""
+"""Jobs that set up the data folder which all other jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crestcast.plans.ingestion import files_to_reports
 from crestcast.sources.folders import glob, job_folder
 from crestcast.sources.holidays import fixed_holidays
+from crestcast.sources.snapshot import write_snapshot
 from crestcast.sources.tables import read_table, table_path
 from crestcast.sources.text_files import read_observation_folder
 
@@ -21,3 +22,15 @@ def import_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if not glob(spark, folder, "holiday_dates.parquet"):
         fixed_holidays(spark).write.parquet(table_path(folder, "holiday_dates"))
     return read_table(spark, folder, "peak_reports")
+
+
+def snapshot_observations(
+    spark: SparkSession, data_dir: str, n_buckets: int | None = None
+) -> DataFrame:
+    """Reduce the feed once, so that later jobs work on each series without shuffling it.
+
+    Writes to ``observation_snapshots`` inside ``data_dir``, where jobs find it for as long as the
+    feed stays the same. A bucket is one task's work; by default there is one per shuffle partition.
+    """
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return write_snapshot(spark, data_dir, n_buckets)

@@ -43,13 +43,19 @@ def resumable_folder(spark: SparkSession, name: str, out_dir: str | None, **inpu
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern`` inside ``folder``, relative to that folder."""
-    literal = "".join(f"\\{char}" if char in "[]{}*?" else char for char in folder)
+    literal = "".join(f"\\{char}" if char in "[]{}*?" else char for char in str(folder))
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
     depth = pattern.count("/") + 1
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """The full address of a folder. The catalog would resolve a relative one in its warehouse."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves a success marker, even where the cluster has turned markers off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -143,3 +143,10 @@ def test_pending_changes_leave_stored_files_alone_until_they_are_merged(spark, t
     assert_same_rows(table.read(), [(JANUARY, 10, 1), (FEBRUARY, 9, 1), (march, 12, 1)])
     assert len(superseded) == 3
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
+
+def test_replacing_a_month_keeps_the_pending_changes_of_others(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], "day", max_pending=2)
+    table.upsert(spark.createDataFrame([(JANUARY, 9, 1), (FEBRUARY, 9, 1)], SCHEMA))
+    table.write(spark.createDataFrame([(date(2025, 2, 6), 10, 1)], SCHEMA))
+    assert_same_rows(table.read(), [(JANUARY, 9, 1), (date(2025, 2, 6), 10, 1)])
