@@ -82,6 +82,13 @@ def summary_metrics(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def scoped_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`summary_metrics` per ``scope``: ``all`` days, and the ``observed`` ones alone."""
+    scopes = F.when(F.col("is_imputed") == 0, F.lit(["all", "observed"])).otherwise(F.lit(["all"]))
+    counts = pair_counts(scored, [*by, "is_imputed"]).withColumn("scope", F.explode(scopes))
+    return summary_metrics(counts, [*by, "scope"])
+
+
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The square, zero-filled matrix over each group's actual hours: at most 24 x 24 rows.
 

@@ -10,7 +10,7 @@ from crestcast.functions.calendar import forecast_label, month_number
 from crestcast.models.scoring import HourModel
 from crestcast.operators.forecasting import forecast_months
 from crestcast.operators.lookups import skew_safe_join
-from crestcast.operators.observations import current_observations, is_valid_report
+from crestcast.operators.observations import is_valid_report
 
 
 def resolve_requests(
@@ -55,7 +55,7 @@ def resolve_requests(
 def answer_requests(
     model: HourModel,
     accepted: DataFrame,
-    reports: DataFrame,
+    observations: DataFrame,
     holidays: DataFrame,
     year: int = FORECAST_YEAR,
     start: date = HISTORY_START,
@@ -66,7 +66,6 @@ def answer_requests(
     """
     asked = accepted.select("request_id", "series_id", F.col("first_day").alias("origin_date"))
     months = [date(year, month, 1) for month in range(1, 13)]
-    observations = current_observations(reports)
     forecasts = forecast_months(model, observations, holidays, months, start, wanted=asked)
     return skew_safe_join(asked, forecasts, ["series_id", "origin_date"]).select(
         "request_id", "forecast_date", "series_id", "predicted_hour"

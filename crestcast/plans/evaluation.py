@@ -12,10 +12,16 @@ from crestcast.operators import calibration, comparison, metrics
 from crestcast.operators.clustering import dbscan
 from crestcast.operators.comparison import align_actuals, from_first_forecast
 from crestcast.operators.forecasting import backtest_rules
-from crestcast.operators.observations import current_forecasts, current_observations, latest_per
-from crestcast.plans.inputs import read_filled, read_forecasts, read_observations, read_series
+from crestcast.operators.observations import current_forecasts, latest_per
+from crestcast.plans.inputs import (
+    read_filled,
+    read_forecast_lines,
+    read_forecasts,
+    read_observations,
+    read_series,
+)
 from crestcast.sources.tables import read_table
-from crestcast.sources.text_files import OK, forecast_lines
+from crestcast.sources.text_files import OK
 
 _MODEL = ("model_name",)
 
@@ -28,10 +34,7 @@ def evaluate_forecasts(
     The scope ``all`` takes filled days for true, and ``observed`` leaves them out.
     """
     pairs = _pair_with_days(spark, data_dir, read_filled(spark, data_dir, start))
-    scopes = F.when(F.col("is_imputed") == 0, F.lit(["all", "observed"])).otherwise(F.lit(["all"]))
-    by = (*_MODEL, "scope")
-    counts = metrics.pair_counts(pairs.withColumn("scope", F.explode(scopes)), by)
-    return metrics.summary_metrics(counts, by)
+    return metrics.scoped_metrics(pairs, _MODEL)
 
 
 def forecast_confusion_matrix(
@@ -103,7 +106,7 @@ def exported_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     Files carry no time, so of several lines for a day, the last of the highest export counts.
     """
     key, order = ("series_id", "forecast_date"), ("export_id", "line_no")
-    lines = forecast_lines(read_table(spark, data_dir, "forecast_files"))
+    lines = read_forecast_lines(spark, data_dir)
     ok_lines = lines.where(F.col("status") == OK).select(*key, *order, "predicted_hour")
     pairs = align_actuals(latest_per(ok_lines, key, order), read_observations(spark, data_dir))
     return metrics.summary_metrics(metrics.pair_counts(pairs, SERIES), SERIES)
@@ -141,8 +144,7 @@ def _pair_with_days(spark: SparkSession, data_dir: str, days: DataFrame) -> Data
 
 
 def _observations_for(spark: SparkSession, data_dir: str, forecasts: DataFrame) -> DataFrame:
-    reports = read_table(spark, data_dir, "peak_reports")
-    return current_observations(from_first_forecast(reports, forecasts))
+    return from_first_forecast(read_observations(spark, data_dir), forecasts)
 
 
 def _observed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

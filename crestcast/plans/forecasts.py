@@ -15,11 +15,12 @@ from crestcast.models.scoring import loss_curve, score
 from crestcast.operators.dynamics import markov_forecast
 from crestcast.operators.filling import with_span
 from crestcast.operators.forecasting import backtest_model, backtest_rules, forecast_months
-from crestcast.operators.metrics import hit_counts, is_hit
+from crestcast.operators.metrics import hit_counts, is_hit, scoped_metrics
 from crestcast.operators.requests import answer_requests, resolve_requests
 from crestcast.operators.training_rows import validation_features
 from crestcast.plans.inputs import (
     read_features,
+    read_file_observations,
     read_filled,
     read_forecasts,
     read_holidays,
@@ -27,9 +28,11 @@ from crestcast.plans.inputs import (
     read_series,
 )
 from crestcast.plans.reports import write_evaluation
+from crestcast.session import spread
 from crestcast.sources import forecast_csv
 from crestcast.sources.folders import Versions, job_folder, materialize, write_table
 from crestcast.sources.tables import read_table
+from crestcast.sources.text_files import forecast_texts
 
 _ANSWER_SCHEMA = "request_id bigint, date date, series_id bigint, predicted_hour int"
 
@@ -47,6 +50,20 @@ def score_with_saved_model(
     return scored.select(*SERIES_DAY, "actual_hour", "is_imputed", "predicted_hour", "confidence")
 
 
+def evaluate_saved_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    start: date = HISTORY_START,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Report the saved model's accuracy and weighted precision, recall and F1 on held-out days.
+
+    The scope ``all`` takes filled days for true, and ``observed`` leaves them out.
+    """
+    return scoped_metrics(score_with_saved_model(spark, data_dir, model_path, start, cutoff))
+
+
 def forecast_month(
     spark: SparkSession,
     data_dir: str,
@@ -70,6 +87,28 @@ def forecast_month(
     return forecast_csv.publish_month(forecasts, folder, target)
 
 
+def files_to_forecast_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    year: int = FORECAST_YEAR,
+    month: str | int | None = "September",
+    start: date = HISTORY_START,
+) -> DataFrame:
+    """Go from each series' observation files to a forecast file of its own, without the feed.
+
+    The month is forecast as in :func:`forecast_month`, from the latest good line of each day.
+    Writes and returns ``forecast_files/YYYY-MM``, with each series' CSV text in one row.
+    """
+    target = first_of_month(year, month)
+    model = read_saved_model(spark, data_dir, model_path)
+    history = spread(read_file_observations(spark, data_dir), "series_id")
+    forecasts = forecast_months(model, history, read_holidays(spark, data_dir), [target], start)
+    folder = job_folder(spark, "files_to_forecast_files", out_dir)
+    return write_table(forecast_texts(forecasts), f"{folder}/forecast_files/{target:%Y-%m}")
+
+
 def validate_forecast_requests(
     spark: SparkSession, data_dir: str, year: int = FORECAST_YEAR, start: date = HISTORY_START
 ) -> DataFrame:
@@ -105,8 +144,8 @@ def answer_forecast_requests(
     accepted, rejected = pending.where(is_ok), pending.where(~is_ok)
     write_table(rejected.withColumnRenamed("status", "reason"), f"{folder}/rejected_requests")
     if not accepted.isEmpty():
-        reports = read_table(spark, data_dir, "peak_reports")
-        new = answer_requests(model, accepted, reports, read_holidays(spark, data_dir), year, start)
+        observations, holidays = read_series(spark, data_dir), read_holidays(spark, data_dir)
+        new = answer_requests(model, accepted, observations, holidays, year, start)
         forecast_csv.csv_writer(new).save(runs.next())
     return answers()
 

@@ -18,12 +18,17 @@ from crestcast.operators.observations import (
     received_before,
     report_status,
 )
-from crestcast.session import concurrently
+from crestcast.plans.inputs import (
+    read_file_observations,
+    read_forecast_lines,
+    read_observation_lines,
+)
+from crestcast.session import concurrently, spread
 from crestcast.sources.folders import job_folder, write_table
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.stores import ObservationTable
 from crestcast.sources.tables import SCHEMAS, read_table
-from crestcast.sources.text_files import OK, forecast_lines, observation_lines, route_lines
+from crestcast.sources.text_files import observation_lines, route_lines
 
 
 def ingest_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,7 +39,7 @@ def ingest_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     folder = job_folder(spark, "ingest_peak_files", out_dir)
     return route_lines(
-        observation_lines(read_table(spark, data_dir, "peak_files")),
+        read_observation_lines(spark, data_dir),
         ("file_id", "line_no", "series_id", "obs_date", "peak_hour"),
         table=f"{folder}/observation_lines",
         quarantine=f"{folder}/quarantine",
@@ -48,7 +53,9 @@ def load_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     folder = job_folder(spark, "load_peak_files", out_dir)
     files = read_table(spark, data_dir, "peak_files")
-    filled = write_table(regularize_files(observation_lines(files)), f"{folder}/filled_files")
+    # Shuffling whole files is cheaper than shuffling their lines for the windows of the fill.
+    lines = observation_lines(spread(files, "file_id"))
+    filled = write_table(regularize_files(lines), f"{folder}/filled_files")
     loaded = filled.select("file_id").distinct()
     write_table(files.drop("content").join(loaded, "file_id", "left_anti"), f"{folder}/empty_files")
     return filled
@@ -59,7 +66,7 @@ def files_to_reports(spark: SparkSession, data_dir: str, sender_id: int = 0) ->
 
     Returns one report per series and day, from its latest good line, received when its file was.
     """
-    return _file_observations(spark, data_dir).select(
+    return read_file_observations(spark, data_dir).select(
         F.xxhash64("file_id", "line_no").alias("report_id"),
         "series_id",
         F.lit(sender_id).cast("bigint").alias("sender_id"),
@@ -78,7 +85,7 @@ def import_forecast_files(
     """
     folder = job_folder(spark, "import_forecast_files", out_dir)
     return route_lines(
-        forecast_lines(read_table(spark, data_dir, "forecast_files")),
+        read_forecast_lines(spark, data_dir),
         ("export_id", "line_no", "series_id", "forecast_date", "predicted_hour"),
         table=f"{folder}/forecast_lines",
         quarantine=f"{folder}/quarantine",
@@ -121,7 +128,7 @@ def backfill_from_files(
     reports = read_table(spark, data_dir, "peak_reports").where(is_valid_report())
     merged_before = observations.read().where(F.isnotnull("report_id"))
     feed = latest_per(reports.unionByName(merged_before), SERIES_DAY, REPORT_ORDER)
-    files = _file_observations(spark, data_dir).drop(*LINE_ORDER)
+    files = read_file_observations(spark, data_dir).drop(*LINE_ORDER)
     outcome = (
         F.when(F.isnull("file_hour"), "feed_only")
         .when(F.isnull("feed_hour"), "file_only")
@@ -157,13 +164,6 @@ def daily_peaks_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
 
 
-def _file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest good line of each series and day."""
-    lines = observation_lines(read_table(spark, data_dir, "peak_files"))
-    ok_lines = lines.where(F.col("status") == OK).select(*SERIES_DAY, "peak_hour", *LINE_ORDER)
-    return latest_per(ok_lines, SERIES_DAY, LINE_ORDER)
-
-
 def _arrival_batches(reports: DataFrame, n_batches: int) -> list[DataFrame]:
     """The feed cut into equal spans of arrival time."""
     first, last = reports.agg(F.min("received_at"), F.max("received_at")).first()

@@ -3,15 +3,22 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crestcast.defaults import HISTORY_START
+from crestcast.defaults import HISTORY_START, SERIES_DAY
 from crestcast.models.saved import SavedModel, load_saved_model
 from crestcast.operators.features import build_features
 from crestcast.operators.filling import regularize
-from crestcast.operators.observations import current_forecasts, current_observations
-from crestcast.session import spread
+from crestcast.operators.observations import (
+    LINE_ORDER,
+    current_forecasts,
+    current_observations,
+    latest_per,
+)
+from crestcast.session import spread, spread_if_small
 from crestcast.sources.snapshot import read_snapshot
 from crestcast.sources.tables import read_checked, read_table, table_path
+from crestcast.sources.text_files import OK, forecast_lines, observation_lines
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +56,24 @@ def read_features(
     return build_features(days, read_holidays(spark, data_dir), causal=causal, since=since)
 
 
+def read_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of all observation files. A large table is parsed where it is read."""
+    return observation_lines(spread_if_small(read_table(spark, data_dir, "peak_files"), "file_id"))
+
+
+def read_file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest good line of each series and day in the observation files."""
+    ok_lines = read_observation_lines(spark, data_dir).where(F.col("status") == OK)
+    days = ok_lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER)
+    return latest_per(days, SERIES_DAY, LINE_ORDER)
+
+
+def read_forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines of all forecasts that users exported."""
+    files = read_table(spark, data_dir, "forecast_files")
+    return forecast_lines(spread_if_small(files, "export_id"))
+
+
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current forecast of each outside model, series and day."""
     return current_forecasts(read_table(spark, data_dir, "saved_forecasts"))

@@ -10,6 +10,7 @@ from crestcast.operators import quality, sketches
 from crestcast.operators.arrivals import known_history
 from crestcast.operators.filling import leave_one_out_estimates
 from crestcast.plans.inputs import read_features, read_holidays, read_series
+from crestcast.session import spread
 from crestcast.sources.tables import read_table
 from crestcast.sources.text_files import observation_lines
 
@@ -17,7 +18,7 @@ from crestcast.sources.text_files import observation_lines
 def audit_peak_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each file for bad lines, repeated dates, unsorted blocks and missing months."""
     files = read_table(spark, data_dir, "peak_files")
-    return quality.file_audit(files, observation_lines(files))
+    return quality.file_audit(files, observation_lines(spread(files, "file_id")))
 
 
 def series_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys)
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """As :func:`spread`, but leave a scan alone if it has enough splits to keep all cores busy."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if scan.rdd.getNumPartitions() <= 2 * n_cores else scan
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, and return their results in order.
 

@@ -1,4 +1,4 @@
-"""Line-by-line reading of observation files and exported forecasts.
+"""The text of observation files and of exported forecasts, line by line.
 
 Both come as one row per file with the whole text in ``content``. A bad line never fails its
 file: it gets a status, and :func:`route_lines` sets it aside.
@@ -9,13 +9,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestcast.functions.calendar import forecast_label
 from crestcast.functions.parsing import (
     parse_day_first,
     parse_exported_hour,
     parse_hour,
     parse_iso_date,
 )
-from crestcast.session import spread
 from crestcast.sources.folders import cached, write_table
 
 OK = "ok"
@@ -60,7 +60,7 @@ def observation_lines(files: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-    lines = _numbered_lines(files, "file_id", text.otherwise(content))
+    lines = _numbered_lines(files, text.otherwise(content))
     stripped = F.btrim("raw_line", F.lit(_ASCII_SPACE))
     fields = F.split(stripped, f"[{_ASCII_SPACE}]+")
     lines = lines.where(stripped != "").withColumn("fields", fields)
@@ -74,11 +74,23 @@ def forecast_lines(files: DataFrame) -> DataFrame:
     the first of ``bad_fields``, ``bad_date``, ``bad_hour`` and ``ok`` that applies.
     """
     line = F.regexp_replace("raw_line", r"\r\z", "")
-    lines = _numbered_lines(files, "export_id", F.col("content"))
+    lines = _numbered_lines(files, F.col("content"))
     lines = lines.where(~line.isin("", FORECAST_HEADER)).withColumn("fields", F.split(line, ","))
     return _typed(lines, FORECAST_FIELDS, F.size("fields") == 2, "bad_fields")
 
 
+def forecast_texts(forecasts: DataFrame) -> DataFrame:
+    """Daily forecasts as rows of ``forecast_files``, with one file per series and month."""
+    file_name = F.concat(forecast_label("forecast_date"), F.lit(".csv")).alias("file_name")
+    lines = F.array_prepend(F.sort_array(F.collect_list("line")), f"{FORECAST_HEADER}\n")
+    return (
+        forecasts.withColumn("line", F.concat(F.concat_ws(",", *FORECAST_FIELDS), F.lit("\n")))
+        .groupBy("series_id", file_name)
+        .agg(F.array_join(lines, "").alias("content"))
+        .select(F.xxhash64("series_id", "file_name").alias("export_id"), "*")
+    )
+
+
 def route_lines(
     lines: DataFrame, columns: Sequence[str], table: str, quarantine: str
 ) -> DataFrame:
@@ -94,10 +106,8 @@ def route_lines(
     return accepted.withColumn("status", F.lit(OK)).unionByName(rejected.drop("raw_line"))
 
 
-def _numbered_lines(files: DataFrame, file_key: str, text: Column) -> DataFrame:
-    """Spread whole files over the tasks, then split them, so per-file steps shuffle no lines."""
-    line = F.posexplode(F.split(text, "\n")).alias("line_no", "raw_line")
-    lines = spread(files, file_key).select("*", line)
+def _numbered_lines(files: DataFrame, text: Column) -> DataFrame:
+    lines = files.select("*", F.posexplode(F.split(text, "\n")).alias("line_no", "raw_line"))
     return lines.withColumn("line_no", F.col("line_no") + 1).drop("content")
 
 

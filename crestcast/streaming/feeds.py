@@ -14,7 +14,7 @@ from crestcast.operators.observations import (
     is_valid_report,
     report_status,
 )
-from crestcast.session import concurrently
+from crestcast.session import concurrently, spread_if_small
 from crestcast.sources.folders import cached
 from crestcast.sources.tables import SCHEMAS
 from crestcast.sources.text_files import OK, observation_lines
@@ -58,6 +58,8 @@ class CleanReports(LiveTable):
 class FileDays(LiveTable):
     """Each series' days from the latest delivered file line, with bad lines in ``quarantine``."""
 
+    reads_batch_once = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         line = "file_id bigint, line_no int"
@@ -67,16 +69,15 @@ class FileDays(LiveTable):
             spark, f"{folder}/quarantine", f"{line}, raw_line string, status string"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        raw_if_bad = F.when(F.col("status") != OK, F.col("raw_line")).alias("raw_line")
-        lines = observation_lines(stream)
-        return lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER, raw_if_bad, "status")
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_ok = F.col("status") == OK
-        bad = batch.where(~is_ok).select("file_id", "line_no", "raw_line", "status")
-        set_aside = partial(self.quarantine.append, bad, batch_id)
-        concurrently(self.spark, [set_aside, partial(self.days.upsert, batch.where(is_ok))])
+        raw_if_bad = F.when(~is_ok, F.col("raw_line")).alias("raw_line")
+        lines = observation_lines(spread_if_small(batch, "file_id"))
+        lines = lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER, raw_if_bad, "status")
+        with cached(lines):
+            bad = lines.where(~is_ok).select("file_id", "line_no", "raw_line", "status")
+            set_aside = partial(self.quarantine.append, bad, batch_id)
+            concurrently(self.spark, [set_aside, partial(self.days.upsert, lines.where(is_ok))])
 
     def read(self) -> DataFrame:
         return self.days.read().drop("delivered_at")

@@ -14,6 +14,7 @@ from crestcast.operators.features import FEATURES
 from crestcast.operators.forecasting import forecast_months
 from crestcast.plans import forecasts
 from crestcast.plans.inputs import read_holidays, read_observations
+from crestcast.sources.text_files import forecast_lines
 from tests import brute_force
 from tests.odd_tables import NOON, odd_tables
 from tests.support import assert_same_rows, frame, stated, write_tables
@@ -91,6 +92,21 @@ def test_a_rerun_replaces_only_its_own_month(spark, odd_dir, tmp_path):
         assert sorted(line for lines in files for line in lines[1:]) == sorted(expected)
 
 
+def test_each_series_gets_a_forecast_file_from_its_observation_files(spark, odd_dir):
+    observed = {}
+    for series, day, hour, *_ in stated(odd_dir, "file_observations"):
+        observed.setdefault(series, {})[day] = hour
+    expected = []
+    for series, hours in observed.items():
+        if days := brute_force.forecast(hours, date(2025, 2, 1), HOLIDAYS, saved_model):
+            lines = "".join(f"{day},{hour}\n" for day, hour in days.items())
+            expected.append((series, "predictions_2025_02.csv", f"date,predicted_hour\n{lines}"))
+
+    files = forecasts.files_to_forecast_files(spark, odd_dir, month="February")
+    assert_same_rows(files.drop("export_id"), expected)
+    assert_same_rows(forecast_lines(files).groupBy("status").count(), [("ok", 28 * len(expected))])
+
+
 def test_a_bad_month_or_an_empty_model_stops_the_job(spark, odd_dir, tmp_path):
     with pytest.raises(InputError, match="no month"):
         forecasts.forecast_month(spark, odd_dir, month=None)
