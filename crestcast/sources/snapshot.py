@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
 from crestcast.operators.observations import current_observations
-from crestcast.sources.folders import SUCCESS_MARKER, absolute, glob, marking_writer
+from crestcast.sources.folders import SUCCESS_MARKER, absolute, glob, is_complete, marking_writer
 from crestcast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -22,17 +22,18 @@ _FOLDER = "observation_snapshots"
 
 
 def write_snapshot(spark: SparkSession, data_dir: str, n_buckets: int) -> DataFrame:
-    """Reduce the feed in ``data_dir`` to a snapshot with one file per bucket, and return it."""
+    """Reduce the feed to a snapshot with one file per bucket, unless that exists, and return it."""
     # The name is taken first: a file that arrives in between then outdates the snapshot at once.
     path = f"{_current_folder(spark, data_dir)}/{n_buckets}"
-    observations = current_observations(read_table(spark, data_dir, "peak_reports"))
-    (
-        marking_writer(observations.repartition(n_buckets, "series_id"))
-        .bucketBy(n_buckets, "series_id")
-        .sortBy(*SERIES_DAY)
-        .saveAsTable(_table_name(path), format="parquet", mode="overwrite", path=path)
-    )
-    return spark.table(_table_name(path))
+    if not is_complete(spark, path):
+        observations = current_observations(read_table(spark, data_dir, "peak_reports"))
+        (
+            marking_writer(observations.repartition(n_buckets, "series_id"))
+            .bucketBy(n_buckets, "series_id")
+            .sortBy(*SERIES_DAY)
+            .saveAsTable(_table_name(path), format="parquet", mode="overwrite", path=path)
+        )
+    return _read_buckets(spark, path, n_buckets)
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame | None:
@@ -45,8 +46,11 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame | None:
         logger.warning("no snapshot in %s matches the feed, so the feed is read instead", data_dir)
         return None
     n_buckets = max(int(marker.partition("/")[0]) for marker in markers)
-    path = f"{folder}/{n_buckets}"
-    # Only the catalog can tell Spark that files are bucketed, and this session's may be new.
+    return _read_buckets(spark, f"{folder}/{n_buckets}", n_buckets)
+
+
+def _read_buckets(spark: SparkSession, path: str, n_buckets: int) -> DataFrame:
+    """Only the catalog can tell Spark that files are bucketed, and this session's may be new."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_table_name(path)} "
         "(series_id bigint, obs_date date, peak_hour int) USING parquet "
