@@ -26,7 +26,8 @@ from crestcast.llm.documents import doc_id, text_bytes
 from crestcast.llm.lookup import CACHED_PIECES, KeyTable, PieceCache
 from crestcast.llm.pretokens import character_kinds, pretoken_marks
 from crestcast.llm.ragged import Ragged, Spans, offsets_of, ranges
-from crestcast.llm.tasks import Batches, PerWorker, map_slices
+from crestcast.llm.tasks import Batches, map_slices
+from crestcast.workers import PerWorker
 
 _INSIDE = -1
 _NO_MERGE = np.iinfo(np.int32).max

@@ -21,8 +21,9 @@ from crestcast.errors import InputError
 from crestcast.llm.documents import KEY, keyed, without
 from crestcast.llm.hashing import BASE, OTHER_BASE, is_space
 from crestcast.llm.ragged import Ragged, Spans
-from crestcast.llm.tasks import Batches, PerWorker, fits_broadcast, map_slices
+from crestcast.llm.tasks import Batches, fits_broadcast, map_slices
 from crestcast.sources.folders import materialize
+from crestcast.workers import PerWorker
 
 _ROLLING_BYTES = 16
 

@@ -26,8 +26,9 @@ from crestcast.llm.hashing import (
     words_of,
 )
 from crestcast.llm.ragged import Ragged
-from crestcast.llm.tasks import Batches, PerWorker, broadcast_if_small, map_slices, text_function
+from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices, text_function
 from crestcast.sources.folders import materialize
+from crestcast.workers import PerWorker
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

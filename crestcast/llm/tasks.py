@@ -1,6 +1,5 @@
 """Run NumPy steps inside Spark tasks on bounded slices, and send tasks only what is small."""
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -10,11 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.errors import ModelError
 from crestcast.llm.ragged import Ragged
 
 SLICE_BYTES = 1 << 20
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_JOIN_SIDE_BYTES = 32 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -50,7 +48,7 @@ def text_function(
 
 def fits_broadcast(stored: DataFrame, row_bytes: Column | int = 64) -> bool:
     """Whether a stored table is small enough for every executor to hold."""
-    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_JOIN_SIDE_BYTES
 
 
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
@@ -61,27 +59,6 @@ def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 64) -> DataF
     return F.broadcast(stored) if fits_broadcast(stored, row_bytes) else stored
 
 
-class PerWorker:
-    """An object that each Python worker builds once and keeps, with its caches, between tasks.
-
-    The arguments are broadcast after a check of their size. They have to be plain values or
-    arrays, since executors need not have this package.
-    """
-
-    def __init__(self, spark: SparkSession, build: Callable, *arguments: object):
-        if (n_bytes := len(pickle.dumps(arguments))) > MAX_BROADCAST_BYTES:
-            raise ModelError(f"{n_bytes} bytes are too many to send to every worker")
-        self._build = build
-        self._shelf = spark.sparkContext.broadcast({"arguments": arguments})
-
-    def get(self):
-        """The object of the worker that runs this task."""
-        shelf = self._shelf.value
-        if "built" not in shelf:
-            shelf["built"] = self._build(*shelf["arguments"])
-        return shelf["built"]
-
-
 def _slices(column: pa.Array) -> Iterable[tuple[int, int]]:
     is_list = pa.types.is_list(column.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0).to_numpy()

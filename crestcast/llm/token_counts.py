@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from crestcast.llm.documents import doc_id, text_bytes
 from crestcast.llm.lookup import MAX_KEY_BYTES, KeyTable, PieceCache, key_pieces, piece_keys
 from crestcast.llm.ragged import Ragged, Spans
-from crestcast.llm.tasks import Batches, PerWorker, map_slices
+from crestcast.llm.tasks import Batches, map_slices
 from crestcast.llm.tokenizing import load_tokenizer
+from crestcast.workers import PerWorker
 
 _TALLY_SCHEMA = "branch long, keys binary, counts binary"
 _TALLIES_PER_MERGE = 16

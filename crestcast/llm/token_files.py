@@ -22,8 +22,9 @@ from crestcast.errors import InputError
 from crestcast.llm.documents import doc_id
 from crestcast.llm.huffman import CanonicalCode, Coded, code_lengths
 from crestcast.llm.ragged import Ragged, offsets_of
-from crestcast.llm.tasks import Batches, PerWorker, broadcast_if_small, map_slices
+from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices
 from crestcast.sources.folders import glob, is_complete, job_folder, marking_writer, materialize
+from crestcast.workers import PerWorker
 
 BLOCK_IDS = 128
 MAX_VOCABULARY = 1 << 20

@@ -22,7 +22,8 @@ from crestcast.llm.hashing import is_space
 from crestcast.llm.lookup import PieceCache
 from crestcast.llm.pretokens import character_kinds, pretoken_marks
 from crestcast.llm.ragged import Ragged, Spans, ranges
-from crestcast.llm.tasks import Batches, PerWorker, map_slices
+from crestcast.llm.tasks import Batches, map_slices
+from crestcast.workers import PerWorker
 
 # A split pattern that keeps words, digits and punctuation, and drops white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
