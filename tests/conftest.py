@@ -25,15 +25,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def samples_dir():
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples_dir):
     """About a dozen series."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples_dir, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
+def medium_dir(samples_dir):
     """About a hundred series."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples_dir, "sf0.01")
 
 
 @pytest.fixture(scope="session")
