@@ -1,7 +1,7 @@
 """Nearest neighbours and segments of series, by the distribution of their peak hours."""
 
 from functools import partial
-from math import isqrt
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -12,15 +12,22 @@ from pyspark.sql import functions as F
 
 from crestcast.defaults import HOURS_PER_DAY
 from crestcast.functions.statistics import hour_counts
+from crestcast.operators.pivots import PivotIndex, squared_distances
 from crestcast.session import concurrently
 from crestcast.sources.folders import materialize
+from crestcast.workers import PerWorker
 
-# The pivots travel with the tasks: 16,384 profiles are 3 MB.
-MAX_PIVOTS = 16_384
+# There is one pivot for this many series, so a series' comparisons do not grow with their number.
+CELL_SIZE = 32
+
+# The pivots are broadcast: 524,288 profiles are 100 MB. Beyond 16 million series the cells grow.
+MAX_PIVOTS = 1 << 19
 
 # A task compares about this many series with about this many others at a time.
 BLOCK_SIZE = 2048
 
+_PROFILES_PER_PARTITION = 100_000
+
 
 def hour_profiles(observations: DataFrame) -> DataFrame:
     """Per series, ``n_observations`` and ``profile``: the shares of the 24 hours among them."""
@@ -32,7 +39,7 @@ def hour_profiles(observations: DataFrame) -> DataFrame:
 
 
 def nearest_series(
-    profiles: DataFrame, k: int = 5, slack: float = 0.05, block_size: int = BLOCK_SIZE
+    profiles: DataFrame, k: int = 5, slack: float = 0.1, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The ``k`` nearest other series of each series, by Euclidean distance between profiles.
 
@@ -44,7 +51,7 @@ def nearest_series(
     profiles = materialize(profiles.select("series_id", "profile"), "profiles")
     # Of series with equal profiles, k + 1 can stand in for all: any others would only tie.
     copy_no = F.row_number().over(Window.partitionBy("profile").orderBy("series_id"))
-    pivots = _choose_pivots(profiles)
+    pivots = PerWorker(profiles.sparkSession, PivotIndex, _choose_pivots(profiles))
     homed = materialize(profiles.withColumn("cell", _home_cell(pivots)), "cells")
     members = homed.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
@@ -55,9 +62,10 @@ def nearest_series(
     visits = (
         homed.join(radii, "series_id", "left")
         .fillna({"radius": float("inf")})
-        .select("series_id", "profile", F.explode(_cells_in_reach(pivots)).alias("cell"))
+        .select("series_id", "profile", _cells_in_reach(pivots, k).alias("cell"))
     )
-    abroad = _search(materialize(visits, "visits"), members, k, block_size)
+    visits = materialize(visits, "visits").withColumn("cell", F.explode("cell"))
+    abroad = _search(visits, members, k, block_size)
     return _closest(at_home.drop("place").unionByName(abroad), k)
 
 
@@ -66,8 +74,8 @@ def segments(
 ) -> DataFrame:
     """Add ``segment_no`` by k-means, and each profile's ``distance`` from its segment's mean.
 
-    The best of several starts is kept. Rows are put in a fixed order first, because the seeded
-    start depends on it, so a rerun gives the same segments.
+    The best of several starts is kept. The seeded start depends on the partitions and their order,
+    so both follow from the data alone, and a rerun on any cluster gives the same segments.
     """
     profiles = materialize(profiles, "profiles")
     points = profiles.withColumn("features", array_to_vector("profile"))
@@ -76,7 +84,7 @@ def segments(
     if k < 2:
         assigned = points.withColumn("segment_no", F.lit(0))
     else:
-        width = profiles.sparkSession.sparkContext.defaultParallelism
+        width = ceil(profiles.count() / _PROFILES_PER_PARTITION)
         ordered = points.repartition(width, "series_id").sortWithinPartitions("series_id")
         starts = [
             KMeans(k=k, predictionCol="segment_no", maxIter=50, tol=1e-3, seed=seed + start)
@@ -95,47 +103,29 @@ def segments(
 
 
 def _choose_pivots(profiles: DataFrame) -> np.ndarray:
-    """Distinct profiles in a repeatable random order, as many as the root of the series count."""
-    n_pivots = min(isqrt(profiles.count()), MAX_PIVOTS)
+    """Distinct profiles in a repeatable random order."""
+    n_pivots = min(ceil(profiles.count() / CELL_SIZE), MAX_PIVOTS)
     chosen = profiles.select("profile").distinct().orderBy(F.xxhash64("profile")).limit(n_pivots)
-    return np.array([row.profile for row in chosen.collect()])
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1)
+    shares = chosen.toArrow()["profile"].combine_chunks().flatten()
+    return shares.to_numpy().reshape(-1, HOURS_PER_DAY)
 
 
-def _chunks(n_rows: int, size: int = 256) -> list[slice]:
-    return [slice(first, first + size) for first in range(0, n_rows, size)]
-
-
-def _home_cell(pivots: np.ndarray) -> Column:
+def _home_cell(pivots: PerWorker) -> Column:
     @F.pandas_udf("int")
     def nearest_pivot(profiles: pd.Series) -> pd.Series:
-        points = np.stack(profiles)
-        cells = [
-            _squared_distances(points[rows], pivots).argmin(axis=1) for rows in _chunks(len(points))
-        ]
-        return pd.Series(np.concatenate(cells))
+        return pd.Series(pivots.get().homes(np.stack(profiles)))
 
     return nearest_pivot("profile")
 
 
-def _cells_in_reach(pivots: np.ndarray) -> Column:
-    """The other cells whose border with the home cell lies nearer than ``radius``."""
+def _cells_in_reach(pivots: PerWorker, k: int) -> Column:
+    """Pivots are series too, so they bound the radius of a series whose own cell is too small."""
 
     @F.pandas_udf("array<int>")
     def in_reach(profiles: pd.Series, homes: pd.Series, radii: pd.Series) -> pd.Series:
-        points, cells = np.stack(profiles), []
-        for rows in _chunks(len(points)):
-            home = homes.to_numpy()[rows, None]
-            to_pivots = _squared_distances(points[rows], pivots)
-            apart = np.sqrt(_squared_distances(pivots[home[:, 0]], pivots).clip(min=1e-30))
-            to_border = (to_pivots - np.take_along_axis(to_pivots, home, axis=1)) / (2 * apart)
-            is_close = to_border < radii.to_numpy()[rows, None]
-            np.put_along_axis(is_close, home, False, axis=1)
-            cells.extend(map(np.flatnonzero, is_close))
-        return pd.Series(cells)
+        points, index = np.stack(profiles), pivots.get()
+        radii = np.minimum(radii.to_numpy(), index.radii_holding(points, k + 1))
+        return pd.Series(index.cells_in_reach(points, homes.to_numpy(), radii))
 
     return in_reach("profile", "cell", "radius")
 
@@ -163,7 +153,7 @@ def _search(seekers: DataFrame, members: DataFrame, k: int, block_size: int) ->
             return pd.DataFrame()
         left, right = np.stack(seeking["profile"]), np.stack(found["profile"])
         n_best = min(k + 1, len(right))
-        best = _squared_distances(left, right).argpartition(n_best - 1, axis=1)[:, :n_best]
+        best = squared_distances(left, right).argpartition(n_best - 1, axis=1)[:, :n_best]
         return pd.DataFrame(
             {
                 "series_id": seeking["series_id"].to_numpy().repeat(n_best),
