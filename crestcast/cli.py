@@ -7,9 +7,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date, datetime
+from types import ModuleType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -44,21 +45,29 @@ _JOB_MODULES = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
-
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
+
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="crestcast", description="Run a peak-hour job on Spark.")
+    parser = argparse.ArgumentParser(prog="crestcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         summary = text.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -74,12 +83,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
     """Run one job, and return 0, or 2 if it rejects its input."""
-    given = vars(build_parser().parse_args(argv))
+    given = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("crestcast").setLevel(logging.INFO)
-    job = JOBS[given["job"]]
+    job = jobs[given["job"]]
     arguments = {option.name: _argument(option, given) for option in _options(job)}
     spark = build_session()
     try:
