@@ -4,134 +4,48 @@ MLlib boosts binary trees only, and one ensemble per hour would relearn "the sam
 24 times over. One ensemble over (day, candidate hour) rows learns it once; this is the
 single-call reduction of Allwein, Schapire and Singer (JMLR 2000).
 
-Hours that the day's features point to, and hours that are common in training, get a row each.
-All other hours share one row, and divide its probability by their training frequency. So every
-hour has a probability, at under four rows per day.
-
-Each of the 23 features becomes one small integer: calendar features as they are, features that
-point to an hour as "is it the candidate", and the rest in bins. Rows with equal inputs can thus
-be merged before boosting, and the calendar, not the number of series, bounds what is left.
+Every hour seen in training is a candidate on every day. The trees get the candidate and the values
+of all 23 features. Since a tree cannot subtract, they also get the candidate's difference and
+distance from each feature that is an hour.
 
 The inputs are built twice, with the same values: by Spark for training, and by NumPy inside the
 tasks that predict, where a forecast has to feed each day's answer into the next.
 """
 
 from collections.abc import Sequence
-from itertools import batched
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crestcast.operators.features import FEATURES
-
-# The hour that a feature points to is the rounded sum of these features.
-POINTERS = {
-    "hour_yesterday": ("hour_yesterday",),
-    "hour_2days_ago": ("hour_2days_ago",),
-    "hour_7days_ago": ("hour_7days_ago",),
-    "hour_14days_ago": ("hour_14days_ago",),
-    "hour_mean_7d": ("hour_mean_7d",),
-    "hour_median_30d": ("hour_median_30d",),
-    "hour_trend_365d": ("hour_7days_ago", "hour_trend_365d"),
-}
-
-# The mean of a morning and an evening peak is neither, so it backs candidates but adds none.
-PROPOSERS = tuple(name for name in POINTERS if name != "hour_mean_7d")
-
-# A value's bin is the number of these edges that it exceeds; null falls in the lowest.
-BIN_EDGES = {"hour_unique_7d": (2, 3), "hour_std_7d": (1.0,), "historical_mode_diff": (-1, 0)}
-
-# The inputs of the trees, in order, with the features that each derives from.
-INPUT_SOURCES = {
-    **{f"input_{name}": (name,) for name in FEATURES},
-    "input_n_proposers": PROPOSERS,
-    "input_common_hour": (),
-}
-INPUTS = tuple(INPUT_SOURCES)
-
-# Every input lies from 0 to 63. No feature can point to 63, so it stands for "any other hour".
-_INPUT_BITS = 6
-OTHER_HOURS = 63
-
-# Merged rows level off at a few million, and more tasks than this would only slow their passes.
-_MAX_PARTITIONS = 64
-
-
-def candidate_rows(days: DataFrame, hours: Sequence[int], common: Sequence[int]) -> DataFrame:
-    """One row per day and ``candidate``, with the ``INPUTS`` and a 0/1 ``label``."""
-    own, candidate, actual = F.col("own_hours"), F.col("candidate"), F.col("peak_hour")
-
-    def flag(condition: Column) -> Column:
-        return F.when(condition, 1).otherwise(0)
-
-    pointed = {name: F.rint(sum(map(F.col, parts))).cast("int") for name, parts in POINTERS.items()}
-    proposed = F.array(*[pointed[name] for name in PROPOSERS], *map(F.lit, common))
-    candidates = F.when(F.size(own) < len(hours), F.array_append(own, OTHER_HOURS)).otherwise(own)
-    coded = {name: flag(candidate == hour) for name, hour in pointed.items()}
-    coded |= {name: sum(flag(F.col(name) > e) for e in edges) for name, edges in BIN_EDGES.items()}
-    inputs = [
-        *[coded.get(name, F.col(name)) for name in FEATURES],
-        sum(coded[name] for name in PROPOSERS),
-        F.when(candidate.isin(list(common)), candidate).otherwise(OTHER_HOURS),
-    ]
-    is_among_others = actual.isin(list(hours)) & ~F.array_contains(own, actual)
-    label = F.when(candidate == OTHER_HOURS, is_among_others).otherwise(candidate == actual)
-    return (
-        days.withColumn("own_hours", F.array_intersect(F.lit(list(hours)), proposed))
-        .withColumn("candidate", F.explode(candidates))
-        .withColumns(dict(zip(INPUTS, inputs, strict=True)) | {"label": label.cast("int")})
-        .drop("own_hours")
-    )
-
+from crestcast.operators.features import FEATURES, LAGS
 
-def merge_equal_rows(rows: DataFrame) -> DataFrame:
-    """One row of ``inputs`` and summed ``weight`` for all candidates that no tree can tell apart.
+HOUR_FEATURES = (*LAGS, "hour_mean_7d", "hour_median_30d")
 
-    This is the only pass over the days: the dozens that boosting makes are over its result. The
-    inputs are grouped ten to an integer, which makes the key a ninth as wide. The fixed order of
-    the result makes the seeded row sampling repeatable.
-    """
-    words = {f"word_{n}": names for n, names in enumerate(batched((*INPUTS, "label"), 10))}
-    packed, unpacked = {}, {}
-    for word, names in words.items():
-        shifts = {name: _INPUT_BITS * place for place, name in enumerate(names)}
-        packed[word] = sum(F.shiftleft(F.col(n).cast("bigint"), by) for n, by in shifts.items())
-        unpacked |= {name: F.shiftright(word, by) % 2**_INPUT_BITS for name, by in shifts.items()}
-    n_partitions = min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_PARTITIONS)
-    return (
-        rows.withColumns(packed)
-        .groupBy(*words, "is_validation")
-        .agg(F.sum("weight").alias("weight"))
-        .repartition(n_partitions, *words)
-        .sortWithinPartitions(*words, "is_validation")
-        .withColumns(unpacked)
-        .withColumn("inputs", array_to_vector(F.array(*INPUTS)))
-        .select("inputs", "label", "is_validation", "weight")
-    )
+# The feature behind each input, in order. The last input is the candidate itself.
+INPUT_SOURCES = (*FEATURES, *HOUR_FEATURES, *HOUR_FEATURES, None)
 
+# MLlib takes no missing values. This lies below every real input, so one split can single it out.
+MISSING = -99.0
 
-def is_proposed(features: np.ndarray, hours: np.ndarray) -> np.ndarray:
-    """Days x ``hours``: whether one of the day's features proposes the hour."""
-    pointed = _pointed_hours(dict(zip(FEATURES, features.T)))
-    return np.any([pointed[name][:, None] == hours for name in PROPOSERS], axis=0)
+_HOUR_COLUMNS = [FEATURES.index(name) for name in HOUR_FEATURES]
 
 
-def candidate_inputs(
-    features: np.ndarray, candidates: np.ndarray, common: np.ndarray
-) -> np.ndarray:
-    """The ``INPUTS`` for one candidate per row of ``features``, as in :func:`candidate_rows`."""
-    values = dict(zip(FEATURES, features.T))
-    coded = {name: candidates == hour for name, hour in _pointed_hours(values).items()}
-    coded |= {name: sum(values[name] > e for e in edges) for name, edges in BIN_EDGES.items()}
-    inputs = [
-        *(values | coded).values(),
-        sum(coded[name] for name in PROPOSERS),
-        np.where(np.isin(candidates, common), candidates, OTHER_HOURS),
-    ]
-    return np.array(inputs, dtype=float).T
+def candidate_rows(days: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """One row per day and ``candidate``, with the vector of ``inputs`` and a 0/1 ``label``."""
+    candidate = F.col("candidate")
+    differences = [candidate - F.col(name) for name in HOUR_FEATURES]
+    inputs = [*map(F.col, FEATURES), *differences, *map(F.abs, differences), candidate]
+    vector = array_to_vector(F.array(*[F.coalesce(value, F.lit(MISSING)) for value in inputs]))
+    label = (candidate == F.col("peak_hour")).cast("int")
+    rows = days.withColumn("candidate", F.explode(F.lit(list(hours))))
+    return rows.withColumns({"inputs": vector, "label": label})
 
 
-def _pointed_hours(values: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    return {name: np.rint(sum(values[part] for part in parts)) for name, parts in POINTERS.items()}
+def candidate_inputs(features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The inputs for one candidate per row of ``features``, as in :func:`candidate_rows`."""
+    differences = candidates[:, None] - features[:, _HOUR_COLUMNS]
+    inputs = np.column_stack([features, differences, np.abs(differences), candidates])
+    inputs[np.isnan(inputs)] = MISSING
+    return inputs

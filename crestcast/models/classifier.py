@@ -1,27 +1,23 @@
 """The peak-hour classifier: one model for all series, of trees boosted by MLlib."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.errors import ModelError, NoRowsError
-from crestcast.models.candidates import (
-    INPUT_SOURCES,
-    INPUTS,
-    OTHER_HOURS,
-    candidate_inputs,
-    candidate_rows,
-    is_proposed,
-    merge_equal_rows,
-)
-from crestcast.models.leaves import Condition, Leaves
+from crestcast.errors import InputError, ModelError, NoRowsError
+from crestcast.models.candidates import candidate_inputs, candidate_rows
+from crestcast.models.forest import Forest, ForestBuilder, Split, softmax
+from crestcast.models.scoring import loss_curve
 from crestcast.operators.features import FEATURES
 from crestcast.operators.training_rows import IMPUTED_WEIGHT, RECENCY_RATE, sample_weight
 from crestcast.session import concurrently
@@ -29,10 +25,25 @@ from crestcast.sources.folders import checkpointed, glob, is_complete, write_tab
 
 logger = logging.getLogger(__name__)
 
+# The seeded draws depend on the partitions, so their number follows the data and not the cluster.
+_DAYS_PER_PARTITION = 1250
+
+# Enough for a split between any two weeks of the year, days of the month or hours.
+_MAX_BINS = 64
+
+# At the default learning rate, the lowest loss usually lies within this many trees.
+_USUAL_TREES = 50
+
+_DAYS_PER_STEP = 512
+
 
 @dataclass(frozen=True)
 class Settings:
-    """How the trees are grown and the days are weighted."""
+    """How the trees are grown and the days are weighted.
+
+    A row is one day asked about one hour, as in the per-class trees of any multiclass booster. So
+    ``min_leaf_rows`` and ``row_share`` count and draw days for each hour, and no rows are merged.
+    """
 
     learning_rate: float = 0.1105
     max_depth: int = 5
@@ -42,27 +53,26 @@ class Settings:
     feature_share: float = 0.807
     seed: int = 42
     max_rounds: int = 3000
-    min_improvement: float = 0.005
-    """Boosting ends when a tree lowers the validation loss by less than this share of it."""
-    common_hour_share: float = 0.2
-    """An hour this frequent is a candidate of its own on every day; 0 makes all hours so."""
+    patience: int = 10
+    """Boosting goes on until at least this many trees in a row have not lowered the loss."""
+    max_days: int = 10_000
+    """The trees are fitted on at most this many training days, drawn evenly by a seeded hash."""
     imputed_weight: float = IMPUTED_WEIGHT
     recency_rate: float = RECENCY_RATE
 
-    def for_examples(self) -> tuple[float, float, float]:
-        """The settings that :func:`gather_examples` takes; all others only shape the trees."""
-        return self.imputed_weight, self.recency_rate, self.common_hour_share
+    def __post_init__(self):
+        if min(self.max_rounds, self.patience, self.max_days) < 1:
+            raise InputError("max_rounds, patience and max_days must be at least 1")
 
-    def estimator(self) -> GBTClassifier:
+    def estimator(self, n_trees: int) -> GBTClassifier:
         """The MLlib estimator with these settings."""
         return GBTClassifier(
             featuresCol="inputs",
             weightCol="weight",
-            validationIndicatorCol="is_validation",
-            validationTol=self.min_improvement,
-            maxIter=self.max_rounds,
+            maxIter=n_trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
+            maxBins=_MAX_BINS,
             minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
@@ -75,176 +85,156 @@ DEFAULT_SETTINGS = Settings()
 
 @dataclass(frozen=True)
 class HourClassifier:
-    """A trained classifier in the form that tasks evaluate."""
+    """A trained classifier in the form that tasks evaluate.
+
+    The first ``n_trees`` of the forest give each hour's log odds of being the peak. Exactly one
+    hour is, so the probabilities are the softmax of the log odds.
+    """
 
     hours: np.ndarray
-    frequencies: np.ndarray
-    is_common: np.ndarray
     causal: bool
-    trees: Sequence[Leaves]
-    """Each gives its share of the log odds that a candidate is the peak."""
-    log_odds: Leaves
-    """Gives the sum of all trees in one step."""
-    contributions: Leaves
-    """Gives the part of those log odds that each of the 23 features accounts for."""
-
-    @property
-    def n_trees(self) -> int:
-        """How many trees the validation loss chose."""
-        return len(self.trees)
+    forest: Forest
+    n_trees: int
+
+    def leaves(self, features: np.ndarray, candidates: np.ndarray | None = None) -> np.ndarray:
+        """The leaves reached, as trees x days x hours, or x 1 for one given candidate per day."""
+        every_hour = np.broadcast_to(self.hours, (len(features), len(self.hours)))
+        hours = every_hour if candidates is None else candidates[:, None]
+        inputs = candidate_inputs(features.repeat(hours.shape[1], axis=0), hours.ravel())
+        leaves = np.empty((self.n_trees, len(inputs)), np.int32)
+        for rows, reached in self.forest.leaves(inputs, np.arange(self.n_trees)):
+            leaves[:, rows] = reached
+        return leaves.reshape(self.n_trees, *hours.shape)
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """Days x hours of summed leaf values."""
+        steps = [self.forest.values[self.leaves(days)].sum(axis=0) for days in self.steps(features)]
+        return np.concatenate(steps)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Days x hours of probabilities."""
-        return next(self._accumulate(features, [self.log_odds]))
+        return softmax(self.log_odds(features))
 
     def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The probabilities after each tree."""
-        return enumerate(self._accumulate(features, self.trees), start=1)
-
-    def winners(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each day's likeliest hour, and the tree inputs of the row that scored it."""
-        best = self.probabilities(features).argmax(axis=1)
-        has_own_row = self._has_own_row(features)[np.arange(len(best)), best]
-        candidates = np.where(has_own_row, self.hours[best], OTHER_HOURS)
-        return self.hours[best], self._inputs(features, candidates)
-
-    def _has_own_row(self, features: np.ndarray) -> np.ndarray:
-        return self.is_common | is_proposed(features, self.hours)
-
-    def _inputs(self, features: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        return candidate_inputs(features, candidates, self.hours[self.is_common])
-
-    def _accumulate(self, features: np.ndarray, parts: Sequence[Leaves]) -> Iterator[np.ndarray]:
-        """Add up the log odds part by part, and give the probabilities after each."""
-        has_own_row, n_days = self._has_own_row(features), len(features)
-        shares = np.where(has_own_row, 0.0, self.frequencies)
-        shares /= np.maximum(shares.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        # The shared row of every day comes first, then the hours that have their own.
-        day, hour = np.nonzero(has_own_row)
-        candidates = np.concatenate([np.full(n_days, OTHER_HOURS), self.hours[hour]])
-        inputs, log_odds = self._inputs(np.concatenate([features, features[day]]), candidates), 0
-        for part in parts:
-            log_odds = log_odds + part.total(inputs)[:, 0]
-            shared, own = np.split(1 / (1 + np.exp(-log_odds)), [n_days])
-            chances = shares * shared[:, None]
-            chances[day, hour] = own
-            yield chances / chances.sum(axis=1, keepdims=True)
+        candidates = np.tile(self.hours, len(features))
+        inputs = candidate_inputs(features.repeat(len(self.hours), axis=0), candidates)
+        log_odds = np.zeros(len(inputs))
+        for tree in range(self.n_trees):
+            for rows, reached in self.forest.leaves(inputs, np.array([tree])):
+                log_odds[rows] += self.forest.values[reached[0]]
+            yield tree + 1, softmax(log_odds.reshape(-1, len(self.hours)))
+
+    def steps(self, features: np.ndarray) -> list[np.ndarray]:
+        """The days in parts whose :meth:`leaves` take a few megabytes."""
+        n_days = max(1, min(_DAYS_PER_STEP, 64 * _DAYS_PER_STEP // self.n_trees))
+        return np.split(features, range(n_days, len(features), n_days))
 
 
 class Examples(NamedTuple):
-    """All that boosting needs to know of the days. Models that weigh them alike can share it."""
+    """The days to fit on and to validate on. Models with the same seed and bound can share it."""
 
-    rows: DataFrame
-    frequencies: Mapping[int, float]
-    common_hours: Sequence[int]
+    hours: Sequence[int]
+    training: DataFrame
+    validation: DataFrame
 
 
-def gather_examples(
-    days: DataFrame, imputed_weight: float, recency_rate: float, common_hour_share: float
-) -> Examples:
-    """Reduce feature rows that have been split in time to stored, weighted candidate rows."""
-    counts = dict(days.where(~F.col("is_validation")).groupBy("peak_hour").count().collect())
-    if not counts:
+def gather_examples(days: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Examples:
+    """From feature rows that are split in time: all training hours, and the days to fit on."""
+    training = days.where(~F.col("is_validation"))
+    if not (counts := dict(training.groupBy("peak_hour").count().collect())):
         raise NoRowsError("there are no rows to train on")
-    frequencies = {hour: counts[hour] / sum(counts.values()) for hour in sorted(counts)}
-    common = [hour for hour, share in frequencies.items() if share >= common_hour_share]
-
-    weight = F.coalesce(sample_weight(imputed_weight, recency_rate), F.lit(1.0))
-    rows = candidate_rows(days.withColumn("weight", weight), list(frequencies), common)
-    return Examples(checkpointed(merge_equal_rows(rows)), frequencies, common)
+    n_days, key = sum(counts.values()), ("series_id", "day_no")
+    n_drawn = min(n_days, settings.max_days)
+    lot = F.pmod(F.xxhash64(*key, F.lit(settings.seed)), F.lit(n_days))
+    # The filter leaves about twice the bound, so the top rows are sought among few.
+    drawn = (
+        training.where(lot < 2 * n_drawn + 100)
+        .select(*key, "is_validation", "peak_hour", *FEATURES)
+        .orderBy(lot, *key)
+        .limit(n_drawn)
+        .repartition(ceil(n_drawn / _DAYS_PER_PARTITION), *key)
+        .sortWithinPartitions(*key)
+    )
+    return Examples(sorted(counts), checkpointed(drawn), days.where("is_validation"))
 
 
 def fit_classifier(
     examples: Examples, folder: str, settings: Settings = DEFAULT_SETTINGS, causal: bool = True
 ) -> HourClassifier:
-    """Boost trees on the examples, save the model and load it again.
+    """Boost trees on the weighted training days, and save the model with its ``loss_curve``.
 
-    Trees are fitted to the weighted training days. The unweighted validation days only decide
-    how many trees there are. ``causal`` records which form of the trend the features hold.
+    The model keeps as many trees as give the lowest multiclass log loss over all validation days,
+    unweighted. MLlib cannot continue a fit, so one that ends within ``patience`` trees of that
+    lowest loss is repeated with twice the trees, of which the first half come out the same.
+    ``causal`` records which form of the trend the features hold.
     """
-    spark = examples.rows.sparkSession
-    trees = settings.estimator().fit(examples.rows)
-    logger.info("validation loss chose %d trees for %s", trees.getNumTrees, folder)
-
-    hours = [
-        (hour, share, hour in examples.common_hours, causal)
-        for hour, share in examples.frequencies.items()
-    ]
-    schema = "hour int, frequency double, is_common boolean, causal boolean"
-    _save(trees, spark.createDataFrame(hours, schema), folder)
-    return load_classifier(spark, folder)
+    spark, hours = examples.training.sparkSession, np.array(examples.hours, np.int32)
+    # A day's peak weighs as much as all its other hours, or most trees would go into learning that
+    # peaks are rare. That shifts all log odds alike, which the softmax ignores.
+    balance = F.when(F.col("label") == 1, max(len(hours) - 1, 1)).otherwise(1)
+    weight = balance * sample_weight(settings.imputed_weight, settings.recency_rate)
+    rows = candidate_rows(examples.training, examples.hours).withColumn("weight", weight)
+    n_grown = min(_USUAL_TREES + settings.patience, settings.max_rounds)
+    while True:
+        settings.estimator(n_grown).fit(rows).write().overwrite().save(f"{folder}/trees")
+        model = HourClassifier(hours, causal, _read_forest(spark, folder), n_grown)
+        curve = loss_curve(model, examples.validation).toArrow()
+        (n_trees,) = curve.filter(pc.field("is_best"))["boost_round"].to_pylist() or [1]
+        if n_grown - n_trees >= settings.patience or n_grown == settings.max_rounds:
+            break
+        n_grown = min(2 * n_grown, settings.max_rounds)
+
+    logger.info("validation loss chose %d of %d trees for %s", n_trees, n_grown, folder)
+    summary = pa.table({"hours": [hours], "causal": [causal], "n_trees": [n_trees]})
+    _save_tables(*map(spark.createDataFrame, (curve, summary)), folder)
+    return replace(model, n_trees=n_trees)
 
 
 def copy_classifier(spark: SparkSession, source: str, target: str) -> None:
     """Save the classifier of one folder in another."""
-    trees = GBTClassificationModel.load(f"{source}/trees")
-    _save(trees, spark.read.parquet(f"{source}/hours"), target)
+    GBTClassificationModel.load(f"{source}/trees").write().overwrite().save(f"{target}/trees")
+    tables = [spark.read.parquet(f"{source}/{name}") for name in ("loss_curve", "summary")]
+    _save_tables(*tables, target)
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether ``folder`` holds a classifier whose saving ran to its end."""
-    return is_complete(spark, f"{folder}/hours") and bool(glob(spark, folder, "trees/data/part-*"))
+    has_trees = bool(glob(spark, folder, "trees/data/part-*"))
+    return has_trees and is_complete(spark, f"{folder}/summary")
 
 
 def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     """Load a saved classifier. Its size depends on the settings, not on the training data."""
     if not is_saved(spark, folder):
         raise ModelError(f"there is no trained model in {folder}")
-    # MLlib offers Python no access to tree nodes other than through the tables that it saves.
-    tables = ("hours", "trees/treesMetadata", "trees/data")
-    hours, weights, nodes = concurrently(
-        spark, [partial(_sorted_rows, spark, f"{folder}/{name}") for name in tables]
-    )
-    by_id = {(tree, node.id): node for tree, node in nodes}
-    trees = [list(_walk(by_id, tree, weight)) for tree, _, weight in weights]
-    leaves = [leaf for tree in trees for leaf in tree]
-
-    def adding(output: str, chosen: Sequence[_Leaf]) -> Leaves:
-        outputs = np.vstack([getattr(leaf, output) for leaf in chosen])
-        return Leaves([leaf.path for leaf in chosen], outputs)
-
-    return HourClassifier(
-        hours=np.array([row.hour for row in hours], dtype=np.int32),
-        frequencies=np.array([row.frequency for row in hours]),
-        is_common=np.array([row.is_common for row in hours]),
-        causal=hours[0].causal,
-        trees=[adding("log_odds", tree) for tree in trees],
-        log_odds=adding("log_odds", leaves),
-        contributions=adding("contributions", leaves),
-    )
-
-
-def _sorted_rows(spark: SparkSession, path: str) -> list[Row]:
-    return sorted(spark.read.parquet(path).collect())
-
-
-def _save(trees: GBTClassificationModel, hours: DataFrame, folder: str) -> None:
-    """The table of hours is written last, and so marks the model as complete."""
-    trees.write().overwrite().save(f"{folder}/trees")
-    write_table(hours.repartition(1), f"{folder}/hours")
-
-
-class _Leaf(NamedTuple):
-    path: Sequence[Condition]
-    log_odds: float
-    contributions: np.ndarray
-
-
-def _walk(nodes: Mapping[tuple[int, int], Row], tree: int, weight: float) -> Iterator[_Leaf]:
-    """The leaves of one saved tree."""
-    # MLlib's margin is half the log odds.
-    scale = 2 * weight
-    pending = [(nodes[tree, 0], (), np.zeros(len(FEATURES)))]
-    while pending:
-        node, path, credit = pending.pop()
-        if node.leftChild < 0:
-            yield _Leaf(path, scale * node.prediction, credit)
-            continue
-        column, (threshold,) = node.split.featureIndex, node.split.leftCategoriesOrThreshold
-        sources = INPUT_SOURCES[INPUTS[column]]
-        shares = np.array([sources.count(name) for name in FEATURES]) / max(1, len(sources))
-        for is_above, child_id in ((False, node.leftChild), (True, node.rightChild)):
-            child = nodes[tree, child_id]
-            gain = scale * (child.prediction - node.prediction)
-            condition = Condition(column, threshold, is_above)
-            pending.append((child, (*path, condition), credit + gain * shares))
+    hours, causal, n_trees = spark.read.parquet(f"{folder}/summary").first()
+    return HourClassifier(np.array(hours, np.int32), causal, _read_forest(spark, folder), n_trees)
+
+
+def _save_tables(curve: DataFrame, summary: DataFrame, folder: str) -> None:
+    """The summary is written last, and so marks the model as complete."""
+    write_table(curve.coalesce(1), f"{folder}/loss_curve")
+    write_table(summary.coalesce(1), f"{folder}/summary")
+
+
+def _read_forest(spark: SparkSession, folder: str) -> Forest:
+    """MLlib can neither apply the first trees of a model nor show Python a node, except saved."""
+
+    def rows_of(table: str) -> list:
+        return spark.read.parquet(f"{folder}/trees/{table}").collect()
+
+    trees, nodes = concurrently(spark, [partial(rows_of, t) for t in ("treesMetadata", "data")])
+    by_id, builder = {(tree, node.id): node for tree, node in nodes}, ForestBuilder()
+    for tree, _, weight in sorted(trees):
+        pending = [(by_id[builder.new_tree(), 0], [])]
+        while pending:
+            node, path = pending.pop()
+            if node.leftChild < 0:
+                # MLlib's margin is half the log odds.
+                builder.add_leaf(tree, path, 2 * weight * node.prediction)
+                continue
+            split = Split(node.split.featureIndex, *node.split.leftCategoriesOrThreshold)
+            for goes_up, child in enumerate((node.leftChild, node.rightChild)):
+                pending.append((by_id[tree, child], [*path, (split, bool(goes_up))]))
+    return builder.build()

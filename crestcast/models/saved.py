@@ -1,99 +1,110 @@
 """A boosted ensemble that was trained elsewhere and is stored as a table of leaves."""
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple, Self
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.errors import ModelError
-from crestcast.models.leaves import Condition, Leaves
+from crestcast.models.forest import Forest, ForestBuilder, Split, softmax
 from crestcast.models.scoring import feature_matrix
 from crestcast.operators.features import FEATURES
+from crestcast.workers import MAX_BYTES, PerWorker
 
-# The largest model that training can give: 3,000 boosting rounds x 24 hours x 27 leaves.
-MAX_LEAVES = 3000 * 24 * 27
-
-# A leaf of a tree with 27 leaves lies behind at most 26 tests.
-MAX_TESTS = MAX_LEAVES * 26
+# What a leaf takes as nodes of a forest, and what one of its tests takes while it is loaded. A
+# model of 3,000 boosting rounds x 24 hours x 27 leaves fits, at up to ten tests per leaf.
+_LEAF_BYTES = 66
+_TEST_BYTES = 13
 
 # Leaf scores are stored in thousandths, so their sums are exact and ties are real ties.
 _SCORE_UNIT = 1000
 
 
-class Leaf(NamedTuple):
-    """A leaf that adds ``score`` to one hour on the days that meet all conditions of ``path``."""
-
-    boost_round: int
-    hour: int
-    score: int
-    path: Sequence[Condition]
-
-
+@dataclass(frozen=True)
 class SavedModel:
     """One tree per boosting round and hour. Probabilities are the softmax of the summed scores."""
 
+    hours: np.ndarray
+    forest: Forest
+    tree_rounds: np.ndarray
+    tree_hours: np.ndarray
     causal = False
 
-    def __init__(self, hours: Sequence[int], leaves: Sequence[Leaf]):
-        self.hours = np.array(hours, dtype=np.int32)
-        self.leaves = leaves
-        scores = np.array([leaf.score for leaf in leaves], dtype=float)
-        is_own_hour = np.array([leaf.hour for leaf in leaves])[:, None] == self.hours
-        self._trees = Leaves([leaf.path for leaf in leaves], scores[:, None] * is_own_hour)
-
-    def testing(self, column: int) -> Self:
-        """The model with the same hours, and only the leaves that test one feature."""
-        leaves = [leaf for leaf in self.leaves if any(c.feature == column for c in leaf.path)]
-        return type(self)(self.hours, leaves)
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        """Days x hours of summed leaf scores."""
-        return self._trees.total(features)
+    def trees_testing(self, column: int) -> np.ndarray:
+        """The numbers of the trees that split on one feature."""
+        is_tested = np.zeros(len(self.tree_hours), bool)
+        for nodes, trees in self.forest.levels():
+            is_tested[trees[self.forest.features[nodes] == column]] = True
+        return np.flatnonzero(is_tested)
+
+    def scores(self, features: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
+        """Days x hours of summed leaf scores, from all trees or the given ones."""
+        trees = np.arange(len(self.tree_hours)) if trees is None else trees
+        trees = trees[np.argsort(self.tree_hours[trees])]
+        hours, firsts = np.unique(self.tree_hours[trees], return_index=True)
+        scores, columns = np.zeros((len(features), len(self.hours))), self.hours.searchsorted(hours)
+        for days, leaves in self.forest.leaves(features, trees):
+            scores[days, columns] = np.add.reduceat(self.forest.values.take(leaves), firsts).T
+        return scores
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Days x hours of probabilities."""
-        return _softmax(self.scores(features))
+        return softmax(self.scores(features) / _SCORE_UNIT)
 
     def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The probabilities after each boosting round. Every leaf is evaluated once."""
-        scores, by_round = 0, attrgetter("boost_round")
-        for number, leaves in groupby(sorted(self.leaves, key=by_round), by_round):
-            scores = scores + type(self)(self.hours, list(leaves)).scores(features)
-            yield number, _softmax(scores)
+        """The probabilities after each boosting round. Every tree is evaluated once."""
+        scores = 0
+        for number in np.unique(self.tree_rounds).tolist():
+            scores = scores + self.scores(features, np.flatnonzero(self.tree_rounds == number))
+            yield number, softmax(scores / _SCORE_UNIT)
 
 
 def load_saved_model(leaves: DataFrame) -> SavedModel:
-    """Load a table of leaves, after checking that it is neither empty nor too large for a task."""
+    """Load a table of leaves, after checking that it is neither empty nor too large for a task.
+
+    A leaf with an incomplete test or an unknown feature is never reached, so it adds 0. Leaves of
+    one round and hour that do not form one tree still all count, in as many trees as they need.
+    """
     n_leaves, n_tests = leaves.agg(F.count("*"), F.sum(F.array_size("path_tests"))).first()
-    if not 0 < n_leaves <= MAX_LEAVES:
-        raise ModelError(f"the saved model must have 1 to {MAX_LEAVES} leaves, but has {n_leaves}")
-    if n_tests > MAX_TESTS:
-        raise ModelError(f"the saved model may have {MAX_TESTS} path tests, but has {n_tests}")
-    rows = leaves.collect()
-    return SavedModel(sorted({row.class_hour for row in rows}), [_leaf(row) for row in rows])
+    if not n_leaves:
+        raise ModelError("the saved model needs leaves, but has 0")
+    if (n_bytes := max(_LEAF_BYTES * n_leaves, _TEST_BYTES * n_tests)) > MAX_BYTES:
+        raise ModelError(f"the saved model takes {n_bytes} bytes, and may take {MAX_BYTES}")
+
+    builder, trees_of, owners = ForestBuilder(), defaultdict(list), []
+    for batch in _compact(leaves).toArrow().to_batches(max_chunksize=4096):
+        for boost_round, hour, score, tests in zip(*batch.to_pydict().values()):
+            path = [(Split(t["column"], t["threshold"], t["null_up"]), t["up"]) for t in tests]
+            if not any(builder.add_leaf(tree, path, score) for tree in trees_of[boost_round, hour]):
+                trees_of[boost_round, hour].append(tree := builder.new_tree())
+                builder.add_leaf(tree, path, score)
+                owners.append((boost_round, hour))
+    tree_rounds, tree_hours = np.array(owners, np.int32).T
+    return SavedModel(np.unique(tree_hours), builder.build(), tree_rounds, tree_hours)
 
 
 def feature_reliance(model: SavedModel, features: DataFrame) -> DataFrame:
     """Accuracy and changed predictions when each feature in turn, or ``(none)``, is set to null.
 
-    Only the leaves that test a feature are evaluated again for it.
+    Only the trees that test a feature are evaluated again for it.
     """
-    affected = [model.testing(column) for column in range(len(FEATURES))]
+    affected = [model.trees_testing(column) for column in range(len(FEATURES))]
+    shipped = PerWorker.holding(features.sparkSession, (model, affected))
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, affected = shipped.get()
         for days in batches:
             matrix, actual = feature_matrix(days), days["peak_hour"].to_numpy()
             scores = model.scores(matrix)
             unchanged = model.hours[scores.argmax(axis=1)]
             predictions = {"(none)": unchanged}
-            for column, part in enumerate(affected):
+            for column, trees in enumerate(affected):
                 blanked = np.where(np.arange(len(FEATURES)) == column, np.nan, matrix)
-                moved = scores - part.scores(matrix) + part.scores(blanked)
+                moved = scores - model.scores(matrix, trees) + model.scores(blanked, trees)
                 predictions[FEATURES[column]] = model.hours[moved.argmax(axis=1)]
             rows = [
                 (name, len(days), (hours == actual).sum(), (hours != unchanged).sum())
@@ -114,17 +125,24 @@ def feature_reliance(model: SavedModel, features: DataFrame) -> DataFrame:
     )
 
 
-def _leaf(row: Row) -> Leaf:
-    """A leaf with an incomplete test or an unknown feature is never reached, so it adds 0."""
-    if any(t is None or None in tuple(t) or t.feature not in FEATURES for t in row.path_tests):
-        return Leaf(row.boost_round, row.class_hour, 0, ())
-    path = [
-        Condition(FEATURES.index(test.feature), test.threshold, test.is_above, test.if_null)
-        for test in row.path_tests
-    ]
-    return Leaf(row.boost_round, row.class_hour, row.leaf_score, path)
+def _compact(leaves: DataFrame) -> DataFrame:
+    """The leaves with column numbers for feature names, and without tests or score if broken."""
 
+    def numbered(test: Column) -> Column:
+        return F.struct(
+            (F.find_in_set(test.feature, F.lit(",".join(FEATURES))) - 1).alias("column"),
+            F.nanvl(test.threshold, F.lit(np.inf)).alias("threshold"),
+            (test.is_above == test.if_null).alias("null_up"),
+            test.is_above.alias("up"),
+        )
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp((scores - scores.max(axis=1, keepdims=True)) / _SCORE_UNIT)
-    return odds / odds.sum(axis=1, keepdims=True)
+    def is_complete(test: Column) -> Column:
+        return (test.column >= 0) & test.threshold.isNotNull() & test.null_up.isNotNull()
+
+    is_sound = F.forall("tests", is_complete)
+    return leaves.withColumn("tests", F.transform("path_tests", numbered)).select(
+        "boost_round",
+        "class_hour",
+        F.when(is_sound, F.col("leaf_score")).otherwise(0).alias("score"),
+        F.when(is_sound, F.col("tests")).otherwise(F.array()).alias("tests"),
+    )

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from crestcast.functions.probabilities import MIN_PROBABILITY
 from crestcast.operators.features import FEATURES
+from crestcast.workers import PerWorker
 
 
 class HourModel(Protocol):
-    """What scoring and forecasting need from a model. It must be small enough to pickle."""
+    """What scoring and forecasting need from a model. It is pickled and broadcast."""
 
     hours: np.ndarray
     """The hours that the model can predict, in rising order."""
@@ -39,9 +40,11 @@ def score(model: HourModel, features: DataFrame) -> DataFrame:
     If the days have a ``peak_hour``, it becomes ``actual_hour``, and ``p_actual`` is the
     probability that the model gave it.
     """
+    shipped = PerWorker.holding(features.sparkSession, model)
 
     @F.pandas_udf("predicted_hour int, confidence double, p_actual double")
     def predict(days: pd.DataFrame, actual: pd.Series) -> pd.DataFrame:
+        model = shipped.get()
         probabilities = model.probabilities(feature_matrix(days))
         is_actual = actual.to_numpy()[:, None] == model.hours
         return pd.DataFrame(
@@ -63,8 +66,10 @@ def score(model: HourModel, features: DataFrame) -> DataFrame:
 
 def loss_curve(model: HourModel, features: DataFrame) -> DataFrame:
     """Accuracy and multiclass log loss after each boosting round, and where the loss is lowest."""
+    shipped = PerWorker.holding(features.sparkSession, model)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shipped.get()
         for days in batches:
             actual, rows = days["peak_hour"].to_numpy(), []
             for number, probabilities in model.staged_probabilities(feature_matrix(days)):

@@ -41,6 +41,14 @@ def build_stacked_features(
     )
 
 
+def with_trend_of_row_before(features: DataFrame) -> DataFrame:
+    """Give each stored row the trend of the row before it, which does not hold its own hour."""
+    earlier = features.selectExpr("series_id", "row_no + 1 AS row_no", "hour_trend_365d AS earlier")
+    shifted = features.join(earlier.hint("merge"), ["series_id", "row_no"], "left")
+    trend = F.coalesce("earlier", "hour_trend_365d")
+    return shifted.withColumn("hour_trend_365d", trend).drop("earlier")
+
+
 def _runs_of_equal_rows(days: DataFrame) -> DataFrame:
     """At most 48 runs per series and date, with their row numbers and the whole-series values."""
     runs = (

@@ -1,6 +1,7 @@
 """Jobs that score, forecast and backtest with the saved model, and publish forecasts.
 
-``model_path`` is a table of leaves; by default, ``model_leaves`` among the input tables.
+``model_path`` is the ``model`` folder of a training job, or a table of leaves; by default,
+``model_leaves`` among the input tables.
 """
 
 from datetime import date
@@ -15,7 +16,13 @@ from crestcast.models.scoring import loss_curve, score
 from crestcast.operators.dynamics import markov_forecast
 from crestcast.operators.filling import with_span
 from crestcast.operators.forecasting import backtest_model, backtest_rules, forecast_months
-from crestcast.operators.metrics import hit_counts, is_hit, scoped_metrics
+from crestcast.operators.metrics import (
+    confusion_matrix,
+    hit_counts,
+    is_hit,
+    pair_counts,
+    scoped_metrics,
+)
 from crestcast.operators.requests import answer_requests, resolve_requests
 from crestcast.operators.training_rows import validation_features
 from crestcast.plans.inputs import (
@@ -24,6 +31,7 @@ from crestcast.plans.inputs import (
     read_filled,
     read_forecasts,
     read_holidays,
+    read_model,
     read_saved_model,
     read_series,
 )
@@ -45,23 +53,29 @@ def score_with_saved_model(
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Score every held-out day with the saved model, one day ahead from the true earlier hours."""
-    model = read_saved_model(spark, data_dir, model_path)
-    scored = score(model, read_features(spark, data_dir, start, since=cutoff))
+    model = read_model(spark, data_dir, model_path)
+    scored = score(model, read_features(spark, data_dir, start, causal=model.causal, since=cutoff))
     return scored.select(*SERIES_DAY, "actual_hour", "is_imputed", "predicted_hour", "confidence")
 
 
 def evaluate_saved_model(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     model_path: str | None = None,
     start: date = HISTORY_START,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Report the saved model's accuracy and weighted precision, recall and F1 on held-out days.
 
-    The scope ``all`` takes filled days for true, and ``observed`` leaves them out.
+    The scope ``all`` takes filled days for true, and ``observed`` leaves them out. Writes the
+    predictions to ``holdout``, and the ``confusion_matrix`` of all days.
     """
-    return scoped_metrics(score_with_saved_model(spark, data_dir, model_path, start, cutoff))
+    folder = job_folder(spark, "evaluate_saved_model", out_dir)
+    scored = score_with_saved_model(spark, data_dir, model_path, start, cutoff)
+    scored = write_table(scored, f"{folder}/holdout")
+    write_table(confusion_matrix(pair_counts(scored, ()), ()), f"{folder}/confusion_matrix")
+    return scoped_metrics(scored)
 
 
 def forecast_month(
@@ -79,7 +93,7 @@ def forecast_month(
     leaves other months alone, and returns what the folder holds.
     """
     target = first_of_month(year, month)
-    model = read_saved_model(spark, data_dir, model_path)
+    model = read_model(spark, data_dir, model_path)
     forecasts = forecast_months(
         model, read_series(spark, data_dir), read_holidays(spark, data_dir), [target], start
     )
@@ -102,7 +116,7 @@ def files_to_forecast_files(
     Writes and returns ``forecast_files/YYYY-MM``, with each series' CSV text in one row.
     """
     target = first_of_month(year, month)
-    model = read_saved_model(spark, data_dir, model_path)
+    model = read_model(spark, data_dir, model_path)
     history = spread(read_file_observations(spark, data_dir), "series_id")
     forecasts = forecast_months(model, history, read_holidays(spark, data_dir), [target], start)
     folder = job_folder(spark, "files_to_forecast_files", out_dir)
@@ -131,7 +145,7 @@ def answer_forecast_requests(
     and lists those it cannot answer in ``rejected_requests``. Returns all answers so far.
     """
     folder = job_folder(spark, "answer_forecast_requests", out_dir)
-    model = read_saved_model(spark, data_dir, model_path)
+    model = read_model(spark, data_dir, model_path)
     runs = Versions(spark, f"{folder}/answers")
 
     def answers() -> DataFrame:
@@ -164,7 +178,7 @@ def backtest_saved_model(
     Writes and returns ``backtest``, and reports the pooled ``metrics`` and ``confusion_matrix``.
     """
     folder = job_folder(spark, "backtest_saved_model", out_dir)
-    model = read_saved_model(spark, data_dir, model_path)
+    model = read_model(spark, data_dir, model_path)
     origins = [first_of_month(year, month) for month in months]
     pairs = backtest_model(
         model, read_series(spark, data_dir), read_holidays(spark, data_dir), origins, start
@@ -210,9 +224,10 @@ def saved_model_loss_curve(
     cutoff: date = CUTOFF,
 ) -> DataFrame:
     """Trace the saved model's validation loss over its boosting rounds, and mark the best one."""
-    model = read_saved_model(spark, data_dir, model_path)
+    model = read_model(spark, data_dir, model_path)
     days = materialize(with_span(read_filled(spark, data_dir, start)), "filled_series")
-    return loss_curve(model, validation_features(days, read_holidays(spark, data_dir), cutoff))
+    features = validation_features(days, read_holidays(spark, data_dir), cutoff, model.causal)
+    return loss_curve(model, features)
 
 
 def saved_model_feature_reliance(
@@ -222,7 +237,7 @@ def saved_model_feature_reliance(
     start: date = HISTORY_START,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Show how much the saved model's held-out accuracy depends on each feature."""
+    """Show how much the held-out accuracy of a table of leaves depends on each feature."""
     model = read_saved_model(spark, data_dir, model_path)
     return feature_reliance(model, read_features(spark, data_dir, start, since=cutoff))
 

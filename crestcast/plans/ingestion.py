@@ -25,28 +25,33 @@ from crestcast.plans.inputs import (
 )
 from crestcast.session import concurrently, spread
 from crestcast.sources.folders import job_folder, write_table
-from crestcast.sources.keyed_table import KeyedTable
+from crestcast.sources.keyed_table import KeyedTable, by_month
 from crestcast.sources.stores import ObservationTable
 from crestcast.sources.tables import SCHEMAS, read_table
 from crestcast.sources.text_files import observation_lines, route_lines
 
 
-def ingest_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_peak_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Read the observation files into typed lines, and set the bad ones aside.
 
     Writes ``observation_lines`` and ``quarantine``, which a rerun replaces. Returns every
-    non-blank line with its status.
+    non-blank line with its status. Dates are dotted unless ``date_format``, a Spark datetime
+    pattern such as ``d/M/yyyy``, says otherwise.
     """
     folder = job_folder(spark, "ingest_peak_files", out_dir)
     return route_lines(
-        read_observation_lines(spark, data_dir),
+        read_observation_lines(spark, data_dir, date_format),
         ("file_id", "line_no", "series_id", "obs_date", "peak_hour"),
         table=f"{folder}/observation_lines",
         quarantine=f"{folder}/quarantine",
     )
 
 
-def load_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_peak_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Turn each observation file, on its own, into a complete daily series.
 
     Writes and returns ``filled_files``. Files without a usable date are listed in ``empty_files``.
@@ -54,19 +59,21 @@ def load_peak_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = job_folder(spark, "load_peak_files", out_dir)
     files = read_table(spark, data_dir, "peak_files")
     # Shuffling whole files is cheaper than shuffling their lines for the windows of the fill.
-    lines = observation_lines(spread(files, "file_id"))
+    lines = observation_lines(spread(files, "file_id"), date_format)
     filled = write_table(regularize_files(lines), f"{folder}/filled_files")
     loaded = filled.select("file_id").distinct()
     write_table(files.drop("content").join(loaded, "file_id", "left_anti"), f"{folder}/empty_files")
     return filled
 
 
-def files_to_reports(spark: SparkSession, data_dir: str, sender_id: int = 0) -> DataFrame:
+def files_to_reports(
+    spark: SparkSession, data_dir: str, sender_id: int = 0, date_format: str | None = None
+) -> DataFrame:
     """Express delivered files as a report feed, so that series without one can be forecast.
 
     Returns one report per series and day, from its latest good line, received when its file was.
     """
-    return read_file_observations(spark, data_dir).select(
+    return read_file_observations(spark, data_dir, date_format).select(
         F.xxhash64("file_id", "line_no").alias("report_id"),
         "series_id",
         F.lit(sender_id).cast("bigint").alias("sender_id"),
@@ -98,12 +105,14 @@ def merge_peak_reports(
     """Merge the report feed, batch by batch, into one current observation per series and day.
 
     Updates and returns ``observations``; invalid reports go to ``rejected_reports`` with a reason.
-    Merging is idempotent, so a job that stopped is simply run again.
+    A batch is reduced to its latest reports first, and both tables rewrite only the months that it
+    touches. Merging is idempotent, so a job that stopped is simply run again.
     """
     folder = job_folder(spark, "merge_peak_reports", out_dir)
     reports = read_table(spark, data_dir, "peak_reports")
     schema = f"{SCHEMAS['peak_reports']}, reason string"
-    rejected = KeyedTable(spark, f"{folder}/rejected_reports", schema, ["report_id"])
+    months = by_month("received_at")
+    rejected = KeyedTable(spark, f"{folder}/rejected_reports", schema, ["report_id"], months)
     invalid = reports.where(~is_valid_report()).distinct().withColumn("reason", report_status())
     observations = ObservationTable(spark, folder)
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.defaults import HISTORY_START, SERIES_DAY
+from crestcast.models.classifier import load_classifier
 from crestcast.models.saved import SavedModel, load_saved_model
+from crestcast.models.scoring import HourModel
 from crestcast.operators.features import build_features
 from crestcast.operators.filling import regularize
 from crestcast.operators.observations import (
@@ -16,6 +18,7 @@ from crestcast.operators.observations import (
     latest_per,
 )
 from crestcast.session import spread, spread_if_small
+from crestcast.sources.folders import fingerprint, glob
 from crestcast.sources.snapshot import read_snapshot
 from crestcast.sources.tables import read_checked, read_table, table_path
 from crestcast.sources.text_files import OK, forecast_lines, observation_lines
@@ -56,14 +59,19 @@ def read_features(
     return build_features(days, read_holidays(spark, data_dir), causal=causal, since=since)
 
 
-def read_observation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_observation_lines(
+    spark: SparkSession, data_dir: str, date_format: str | None = None
+) -> DataFrame:
     """The typed lines of all observation files. A large table is parsed where it is read."""
-    return observation_lines(spread_if_small(read_table(spark, data_dir, "peak_files"), "file_id"))
+    files = spread_if_small(read_table(spark, data_dir, "peak_files"), "file_id")
+    return observation_lines(files, date_format)
 
 
-def read_file_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_file_observations(
+    spark: SparkSession, data_dir: str, date_format: str | None = None
+) -> DataFrame:
     """The latest good line of each series and day in the observation files."""
-    ok_lines = read_observation_lines(spark, data_dir).where(F.col("status") == OK)
+    ok_lines = read_observation_lines(spark, data_dir, date_format).where(F.col("status") == OK)
     days = ok_lines.select(*SERIES_DAY, "peak_hour", *LINE_ORDER)
     return latest_per(days, SERIES_DAY, LINE_ORDER)
 
@@ -85,5 +93,18 @@ def read_saved_model(spark: SparkSession, data_dir: str, path: str | None = None
     return load_saved_model(read_checked(spark, path, "model_leaves"))
 
 
+def read_model(spark: SparkSession, data_dir: str, path: str | None = None) -> HourModel:
+    """The trained classifier in the folder ``path``, or else as :func:`read_saved_model`."""
+    if path and glob(spark, path, "trees"):
+        return load_classifier(spark, path)
+    return read_saved_model(spark, data_dir, path)
+
+
+def feed_fingerprints(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """What a resumable training job records of its tables, so that it notices when they change."""
+    names = ("peak_reports", "holiday_dates")
+    return {name: fingerprint(spark, table_path(data_dir, name)) for name in names}
+
+
 def _reduced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_observations(read_table(spark, data_dir, "peak_reports"))

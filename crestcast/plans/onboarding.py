@@ -10,7 +10,9 @@ from crestcast.sources.tables import read_table, table_path
 from crestcast.sources.text_files import read_observation_folder
 
 
-def import_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def import_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str | None = None
+) -> DataFrame:
     """Turn a folder of observation text files into a folder of input tables.
 
     Writes ``peak_files`` and ``peak_reports``, which must not exist yet, and a calendar of fixed
@@ -18,7 +20,8 @@ def import_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     folder = job_folder(spark, "import_folder", out_dir)
     read_observation_folder(spark, data_dir).write.parquet(table_path(folder, "peak_files"))
-    files_to_reports(spark, folder).write.parquet(table_path(folder, "peak_reports"))
+    reports = files_to_reports(spark, folder, date_format=date_format)
+    reports.write.parquet(table_path(folder, "peak_reports"))
     if not glob(spark, folder, "holiday_dates.parquet"):
         fixed_holidays(spark).write.parquet(table_path(folder, "holiday_dates"))
     return read_table(spark, folder, "peak_reports")

@@ -41,6 +41,19 @@ def resumable_folder(spark: SparkSession, name: str, out_dir: str | None, **inpu
     return folder
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the paths, sizes and times of a table's files, which changes when they do."""
+    files = spark.read.load(path, format="binaryFile")
+    (combined,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{(combined or 0) % 2**64:016x}"
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern`` inside ``folder``, relative to that folder."""
     literal = "".join(f"\\{char}" if char in "[]{}*?" else char for char in str(folder))

@@ -9,11 +9,17 @@ import logging
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
 from crestcast.operators.observations import current_observations
-from crestcast.sources.folders import SUCCESS_MARKER, absolute, glob, is_complete, marking_writer
+from crestcast.sources.folders import (
+    SUCCESS_MARKER,
+    absolute,
+    fingerprint,
+    glob,
+    is_complete,
+    marking_writer,
+)
 from crestcast.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -61,10 +67,8 @@ def _read_buckets(spark: SparkSession, path: str, n_buckets: int) -> DataFrame:
 
 
 def _current_folder(spark: SparkSession, data_dir: str) -> str:
-    """A folder named by a hash of the paths, sizes and times of the feed's files."""
-    files = spark.read.load(table_path(data_dir, "peak_reports"), format="binaryFile")
-    (combined,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{absolute(spark, data_dir)}/{_FOLDER}/feed-{(combined or 0) % 2**64:016x}"
+    feed = fingerprint(spark, table_path(data_dir, "peak_reports"))
+    return f"{absolute(spark, data_dir)}/{_FOLDER}/feed-{feed}"
 
 
 def _table_name(path: str) -> str:

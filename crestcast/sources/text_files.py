@@ -5,6 +5,7 @@ file: it gets a status, and :func:`route_lines` sets it aside.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,19 +53,23 @@ def read_observation_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def observation_lines(files: DataFrame) -> DataFrame:
+def observation_lines(files: DataFrame, date_format: str | None = None) -> DataFrame:
     """One row per non-blank line of headerless ``dd.MM.yyyy hour`` text.
 
     Adds ``line_no``, ``raw_line``, ``obs_date``, ``peak_hour`` and ``status``, which is the first
-    of ``extra_fields``, ``bad_date``, ``bad_hour`` and ``ok`` that applies.
+    of ``extra_fields``, ``bad_date``, ``bad_hour`` and ``ok`` that applies. ``date_format`` is a
+    Spark datetime pattern without spaces, such as ``d/M/yyyy``, for files with other dates.
     """
+    parsers = dict(OBSERVATION_FIELDS)
+    if date_format:
+        parsers["obs_date"] = partial(F.try_to_date, format=date_format)
     content = F.col("content")
     text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     lines = _numbered_lines(files, text.otherwise(content))
     stripped = F.btrim("raw_line", F.lit(_ASCII_SPACE))
     fields = F.split(stripped, f"[{_ASCII_SPACE}]+")
     lines = lines.where(stripped != "").withColumn("fields", fields)
-    return _typed(lines, OBSERVATION_FIELDS, F.size("fields") <= 2, "extra_fields")
+    return _typed(lines, parsers, F.size("fields") <= 2, "extra_fields")
 
 
 def forecast_lines(files: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from crestcast.operators.observations import (
 )
 from crestcast.session import concurrently, spread_if_small
 from crestcast.sources.folders import cached
+from crestcast.sources.keyed_table import SERIES_BUCKETS, by_month, by_series
 from crestcast.sources.tables import SCHEMAS
 from crestcast.sources.text_files import OK, observation_lines
 from crestcast.streaming.live_table import BatchLog, LiveTable
@@ -64,7 +65,7 @@ class FileDays(LiveTable):
         super().__init__(spark, folder)
         line = "file_id bigint, line_no int"
         day = f"series_id bigint, obs_date date, peak_hour int, {line}, delivered_at timestamp_ntz"
-        self.days = self._table("days", day, SERIES_DAY, "obs_date", LINE_ORDER)
+        self.days = self._table("days", day, SERIES_DAY, by_month("obs_date"), LINE_ORDER)
         self.quarantine = BatchLog(
             spark, f"{folder}/quarantine", f"{line}, raw_line string, status string"
         )
@@ -93,7 +94,8 @@ class FeedHealth(LiveTable):
         schema = (
             "sender_id bigint, window_start date, n_rows bigint, n_invalid bigint, n_late bigint"
         )
-        self.windows = self._table("windows", schema, ("sender_id", "window_start"), "window_start")
+        key = ("sender_id", "window_start")
+        self.windows = self._table("windows", schema, key, by_month("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_valid = is_valid_report()
@@ -118,19 +120,26 @@ class FeedHealth(LiveTable):
 class Silences(LiveTable):
     """The times in which a series sent nothing for longer than ``patience``.
 
-    The state is each series' spells of activity, and silences are what lies between them. A late
-    row lengthens a spell, starts one or joins two, so the state never grows with the rows.
+    The table holds each series' spells of activity, each with the end of the silence after it. A
+    late row lengthens a spell, starts one or joins two, so the table never grows with the rows. A
+    batch rewrites only the buckets of its own series. Whether a series' last spell is followed by
+    an open silence depends on all other series, and is decided on reading.
     """
 
     reads_batch_once = True
 
-    def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(days=7)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        patience: timedelta = timedelta(days=7),
+        n_buckets: int = SERIES_BUCKETS,
+    ):
         super().__init__(spark, folder)
         self.patience = patience
-        spell = "series_id bigint, first_at timestamp_ntz, last_at timestamp_ntz"
-        silence = "series_id bigint, silent_from timestamp_ntz, silent_until timestamp_ntz"
-        self.spells = self._table("spells", spell, ("series_id", "first_at"))
-        self.silences = self._table("silences", silence, ("series_id", "silent_from"))
+        times = "first_at timestamp_ntz, last_at timestamp_ntz, silent_until timestamp_ntz"
+        key, buckets = ("series_id", "first_at"), by_series(n_buckets)
+        self.spells = self._table("silences", f"series_id bigint, {times}", key, buckets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # No silence fits inside a window as long as the patience, so each one is a spell.
@@ -138,11 +147,16 @@ class Silences(LiveTable):
         arrived = batch.groupBy("series_id", window).agg(
             F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")
         )
-        self.spells.write(self._join_spells(self.spells.read().union(arrived.drop("window"))))
-        self.silences.write(self._between(self.spells.read()))
+        next_spell = F.lead("first_at").over(Window.partitionBy("series_id").orderBy("first_at"))
+        with cached(arrived.drop("window")) as arrived:
+            stored = self.spells.read(self.spells.partitions_of(arrived)).drop("silent_until")
+            spells = self._join_spells(stored.union(arrived))
+            self.spells.write(spells.withColumn("silent_until", next_spell))
 
     def read(self) -> DataFrame:
-        return self.silences.read()
+        gaps = self.spells.read().selectExpr("series_id", "last_at AS silent_from", "silent_until")
+        now = gaps.select(F.max("silent_from")).scalar()
+        return gaps.where(F.coalesce("silent_until", now) - F.col("silent_from") > self.patience)
 
     def _join_spells(self, spells: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("series_id").orderBy("first_at")
@@ -153,13 +167,3 @@ class Silences(LiveTable):
             .groupBy("series_id", "spell_no")
             .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         )
-
-    def _between(self, spells: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("series_id").orderBy("first_at")
-        now = spells.select(F.max("last_at")).scalar()
-        gaps = spells.select(
-            "series_id",
-            F.col("last_at").alias("silent_from"),
-            F.lead("first_at").over(in_time).alias("silent_until"),
-        )
-        return gaps.where(F.coalesce("silent_until", now) - F.col("silent_from") > self.patience)

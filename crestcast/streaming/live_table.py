@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crestcast.session import default_setting
 from crestcast.sources.folders import SUCCESS_MARKER, cached, glob, marking_writer, read_folders
-from crestcast.sources.keyed_table import KeyedTable
+from crestcast.sources.keyed_table import KeyedTable, Partitioning
 
-# This many batches only add their own rows to a stored table, before one rewrites its months.
+# This many batches only add their own rows to a stored table, before one rewrites partitions.
 MAX_PENDING_BATCHES = 15
 
 # State that no watermark expires belongs on disk, and each batch uploads only what it changed.
@@ -76,13 +76,13 @@ class LiveTable(ABC):
         name: str,
         schema: str,
         key: Sequence[str],
-        month_column: str | None = None,
+        partitioning: Partitioning | None = None,
         latest_by: Sequence[str] = (),
     ) -> KeyedTable:
         """A table inside the folder that is cheap to upsert into after every batch."""
         path = f"{self.folder}/{name}"
         return KeyedTable(
-            self.spark, path, schema, key, month_column, latest_by, MAX_PENDING_BATCHES
+            self.spark, path, schema, key, partitioning, latest_by, MAX_PENDING_BATCHES
         )
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,14 +1,17 @@
 """Forecasts with the saved model, against a version that rebuilds all features for every day."""
 
+import random
 import zlib
 from datetime import date, datetime
 from functools import cache, partial
+from itertools import product
 
 import numpy as np
 import pytest
 
 from crestcast.errors import InputError, ModelError
 from crestcast.functions.calendar import MONTH_NAMES
+from crestcast.models import saved
 from crestcast.models.saved import load_saved_model
 from crestcast.operators.features import FEATURES
 from crestcast.operators.forecasting import forecast_months
@@ -122,6 +125,45 @@ def test_a_leaf_without_tests_always_applies_and_a_broken_one_never(spark):
     assert model.scores(np.zeros((1, len(FEATURES)))).tolist() == [[0, 0, 0, 0, 1]]
 
 
+def random_leaves(rng, n_rounds):
+    """For each boosting round and hour, a lopsided tree of 27 leaves."""
+    for boost_round, hour in product(range(1, n_rounds + 1), range(24)):
+        paths = [[]]
+        while len(paths) < 27:
+            path, null_goes_up = paths.pop(rng.randrange(len(paths))), rng.random() < 0.5
+            split = rng.choice(FEATURES), float(rng.randrange(5))
+            paths += [[*path, (*split, up, up == null_goes_up)] for up in (False, True)]
+        yield from ((0, boost_round, hour, rng.randrange(-999, 999), path) for path in paths)
+
+
+@pytest.mark.parametrize("form", ["64,800 leaves", "leaves that form no trees"])
+def test_descending_the_trees_equals_testing_every_leaf(spark, form):
+    rng = random.Random(0)
+    if form == "64,800 leaves":
+        leaves = list(random_leaves(rng, 100))
+    else:
+        drawn = rng.choices(list(random_leaves(rng, 3)), k=1500)
+        leaves = [(0, 1, hour, score, path[: rng.randrange(6)]) for *_, hour, score, path in drawn]
+    days = [[rng.choice((None, *range(6))) for _ in FEATURES] for _ in range(25)]
+    model = load_saved_model(frame(spark, "model_leaves", leaves))
+    predicted = model.hours[model.probabilities(np.array(days, float)).argmax(axis=1)]
+    assert list(predicted) == [brute_force.predict(leaves, dict(zip(FEATURES, d))) for d in days]
+
+
+def test_a_model_of_too_many_bytes_is_refused_before_it_is_loaded(spark, monkeypatch):
+    monkeypatch.setattr(saved, "MAX_BYTES", 1000)
+    with pytest.raises(ModelError, match="may take 1000"):
+        load_saved_model(frame(spark, "model_leaves", TABLES["model_leaves"]))
+
+
+def test_the_saved_model_gets_a_held_out_confusion_matrix(spark, odd_dir, tmp_path):
+    scopes = forecasts.evaluate_saved_model(spark, odd_dir, str(tmp_path))
+    metrics = scopes.where("scope = 'all'").first()
+    matrix = spark.read.parquet(f"{tmp_path}/confusion_matrix").collect()
+    n_hits = sum(row.n_pairs for row in matrix if row.actual_hour == row.predicted_hour)
+    assert 0 < n_hits == pytest.approx(metrics.accuracy * metrics.n_pairs)
+
+
 def test_backtest_and_its_report(spark, odd_dir, tmp_path):
     actual = {row[:2]: row[2:] for row in stated(odd_dir, "fill_daily_series")}
     expected = [

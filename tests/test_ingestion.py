@@ -1,6 +1,7 @@
 """What the ingestion and preparation jobs store, and what a second run does to it."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -16,7 +17,10 @@ DAY, NEXT_DAY, LATER = date(2025, 1, 6), date(2025, 1, 7), datetime(2025, 2, 1)
 
 
 def latest_version(spark, path):
-    return spark.read.parquet(Versions(spark, str(path)).complete()[-1])
+    """Each partition from the last complete version that has it."""
+    versions = map(Path, Versions(spark, str(path)).complete())
+    newest = {folder.name: str(folder) for version in versions for folder in version.glob("*=*")}
+    return spark.read.parquet(*newest.values())
 
 
 def test_bad_lines_are_quarantined_with_their_text_once(spark, tmp_path):
@@ -33,6 +37,13 @@ def test_bad_lines_are_quarantined_with_their_text_once(spark, tmp_path):
     )
 
 
+def test_another_date_format_can_be_named(spark, tmp_path):
+    files = [(1, 7, "a.csv", None, LATER, "06/01/2025 11\n31/02/2025 9\n07.01.2025 9")]
+    data_dir = write_tables(tmp_path, peak_files=files)
+    lines = ingestion.ingest_peak_files(spark, data_dir, date_format="d/M/yyyy")
+    assert_same_rows(lines.select("obs_date", "status"), [(DAY, "ok"), *[(None, "bad_date")] * 2])
+
+
 def test_files_that_give_no_rows_are_listed(spark, odd_dir, tmp_path):
     ingestion.load_peak_files(spark, odd_dir, str(tmp_path))
     listed = spark.read.parquet(f"{tmp_path}/empty_files").collect()

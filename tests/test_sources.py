@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from crestcast.errors import InputError, SchemaError
 from crestcast.session import default_setting
 from crestcast.sources.folders import job_folder, resumable_folder, shared_root, write_once
-from crestcast.sources.keyed_table import KeyedTable
+from crestcast.sources.keyed_table import KeyedTable, by_month
 from crestcast.sources.tables import read_table
 from tests.support import assert_same_rows, frame
 
 SCHEMA = "day date, hour int, revision int"
+BY_MONTH = by_month("day")
 JANUARY, FEBRUARY = date(2025, 1, 5), date(2025, 2, 5)
 
 
 @pytest.fixture(
-    params=[(None, 0), ("day", 0), (None, 2), ("day", 2)],
+    params=[(None, 0), (BY_MONTH, 0), (None, 2), (BY_MONTH, 2)],
     ids=["whole", "by_month", "whole_pending", "by_month_pending"],
 )
 def make_table(request, spark, tmp_path):
-    month_column, max_pending = request.param
+    partitioning, max_pending = request.param
     path = f"{tmp_path}/a table"
-    return partial(KeyedTable, spark, path, SCHEMA, ["day"], month_column, max_pending=max_pending)
+    return partial(KeyedTable, spark, path, SCHEMA, ["day"], partitioning, max_pending=max_pending)
 
 
 @pytest.fixture
@@ -115,7 +116,7 @@ def test_files_without_a_success_marker_are_ignored(spark, table, tmp_path):
 
 
 def test_untouched_months_are_not_rewritten(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], "day")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], BY_MONTH)
     table.upsert(spark.createDataFrame([(JANUARY, 9, 1), (FEBRUARY, 9, 1)], SCHEMA))
     january_files = table.read([202501]).inputFiles()
     table.upsert(spark.createDataFrame([(FEBRUARY, 10, 2)], SCHEMA))
@@ -129,7 +130,7 @@ def test_pending_changes_leave_stored_files_alone_until_they_are_merged(spark, t
         table.upsert(spark.createDataFrame([(day, hour, 1)], SCHEMA))
 
     march = date(2025, 3, 5)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], "day", max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], BY_MONTH, max_pending=2)
     table.write(spark.createDataFrame([(JANUARY, 9, 1), (FEBRUARY, 9, 1)], SCHEMA))
     upsert(JANUARY, 11)
     upsert(JANUARY, 10)
@@ -146,7 +147,7 @@ def test_pending_changes_leave_stored_files_alone_until_they_are_merged(spark, t
 
 
 def test_replacing_a_month_keeps_the_pending_changes_of_others(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], "day", max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["day"], BY_MONTH, max_pending=2)
     table.upsert(spark.createDataFrame([(JANUARY, 9, 1), (FEBRUARY, 9, 1)], SCHEMA))
     table.write(spark.createDataFrame([(date(2025, 2, 6), 10, 1)], SCHEMA))
     assert_same_rows(table.read(), [(JANUARY, 9, 1), (date(2025, 2, 6), 10, 1)])

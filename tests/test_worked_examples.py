@@ -139,7 +139,12 @@ ON_TWELVE_DAYS = {
         ("before_holiday", 1, 1, 0, 1, 2.0),
         ("holiday", 1, 1, 0, 1, 5.0),
     ),
-    "hour_transitions": ("series_id = 1", (1, 9, 9, 1, 0.5), (1, 9, 12, 1, 0.5), (1, 12, 15, 1, 1.0)),
+    "hour_transitions": (
+        "series_id = 1",
+        (1, 9, 9, 1, 0.5),
+        (1, 9, 12, 1, 0.5),
+        (1, 12, 15, 1, 1.0),
+    ),
     "lag_match_rates": (
         "series_id = 1 AND lag_days IN (1, 7, 10)",
         (1, 1, 3, 1, 1 / 3, 2.0),
@@ -269,7 +274,7 @@ ON_THREE_YEARS = {
     ("tables", "name", "case"),
     [
         *[pytest.param(TWELVE_DAYS, *item, id=item[0]) for item in ON_TWELVE_DAYS.items()],
-        *[pytest.param(THREE_YEARS, *item, id=f"long-{item[0]}") for item in ON_THREE_YEARS.items()],
+        *[pytest.param(THREE_YEARS, *item, id=item[0]) for item in ON_THREE_YEARS.items()],
     ],
 )
 def test_job_gives_the_rows_worked_out_by_hand(spark, tmp_path, tables, name, case):
