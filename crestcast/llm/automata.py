@@ -103,7 +103,7 @@ def _compatible(kept: _State, new: _State, alpha: float) -> bool:
         for a, b in ((one.counts, other.counts), (_by_class(one.counts), _by_class(other.counts))):
             if any(abs(a[symbol] / n - b[symbol] / m) > bound for symbol in a.keys() | b.keys()):
                 return False
-        pairs += [(one.children[s], after) for s, after in other.children.items() if s in one.children]
+        pairs += [(one.children[s], other.children[s]) for s in other.children if s in one.children]
     return True
 
 

@@ -74,7 +74,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str, leaf_ids: int = 512) -> Data
             yield batch.append_column("decoded", nodes)
 
     ids = F.col("ids").cast("array<int>")
-    lists = encoded.select(doc_id(), ids.isNull().alias("is_null"), F.nvl(ids, F.array()).alias("ids"))
+    is_null, or_empty = ids.isNull().alias("is_null"), F.coalesce(ids, F.array()).alias("ids")
+    lists = encoded.select(doc_id(), is_null, or_empty)
     schema = "doc_id long, is_null boolean, ids array<int>, decoded binary"
     given = [F.when(~F.col("is_null"), F.col(name)).alias(name) for name in ("ids", "decoded")]
     return map_slices(lists, decode, schema, sized_by="ids").select("doc_id", *given)

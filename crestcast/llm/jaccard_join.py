@@ -50,7 +50,7 @@ def group_near_copies(
 def drop_near_copies(
     docs: DataFrame, likeness: Likeness = Likeness(), limits: TaskLimits = TaskLimits()
 ) -> DataFrame:
-    """Of each group of :func:`group_near_copies`, one row with the smallest id, all columns kept."""
+    """Of each group of :func:`group_near_copies`, one whole row with the smallest id."""
     rows = keyed(docs)
     groups = _groups(rows, likeness, limits)
     return without(rows, groups.filter("first.rank != rank OR first.variant != variant"))
@@ -68,7 +68,8 @@ def _groups(rows: DataFrame, likeness: Likeness, limits: TaskLimits) -> DataFram
     )
     overlaps = pivot_overlaps(corpus, likeness, limits)
     leaves, crowds = (
-        reduce(DataFrame.union, levels) for levels in zip(*_split(corpus, overlaps, likeness, limits))
+        reduce(DataFrame.union, levels)
+        for levels in zip(*_split(corpus, overlaps, likeness, limits))
     )
     if crowds.isEmpty():
         roots = connected_components(_join_leaves(leaves, likeness))
@@ -147,7 +148,7 @@ def _unconnected_blocks(
         .join(members, ["region", "node"])
         .join(broadcast_if_small(materialize(meetings, "meetings"), 128), ["region", "stratum"])
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_other_blocks") - 1)))
-        .select(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("leaf"), "node", "text")
+        .select(F.xxhash64(F.sort_array(F.array(own, other))).alias("leaf"), "node", "text")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.llm.byte_bpe import decode_ids, encode_texts
+from crestcast.llm.documents import read_corpus_table
 from crestcast.llm.exact_dedup import group_equal_texts
 from crestcast.llm.jaccard_join import group_near_copies
 from crestcast.llm.packing import list_pieces, pack_documents
@@ -20,7 +21,6 @@ from crestcast.llm.token_files import read_token_files, write_token_files
 from crestcast.llm.tokenizing import tokenize, tokenizer_file
 from crestcast.llm.url_filter import UrlRule, apply_rules, fit_url_model, judge_urls
 from crestcast.sources.folders import job_folder
-from crestcast.sources.tables import table_path
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -35,17 +35,13 @@ URL_RULES = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``labels`` and ``pages``."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials, as ``kind:start:end``, and the counts of the fixed patterns."""
     docs = read_corpus_table(spark, data_dir)
 
     def written(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long")

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crestcast.llm.documents import read_corpus_table
 from crestcast.llm.exact_dedup import drop_equal_texts
 from crestcast.llm.jaccard_join import drop_near_copies
-from crestcast.llm.jobs import END_ID, WORD_TOKENIZER, read_corpus_table
+from crestcast.llm.jobs import END_ID, WORD_TOKENIZER
 from crestcast.llm.packing import list_pieces, pack_documents
 from crestcast.llm.quality import fit_quality_model, keep_good_documents
 from crestcast.llm.secret_scan import fit_secret_model, redact_secrets

@@ -127,7 +127,8 @@ class _Tally:
 
 def _merged(rows: pa.Table, size: int) -> _Tally:
     merged = _Tally(size)
-    keys, counts = Ragged.from_binary(rows["keys"], "<u8"), Ragged.from_binary(rows["counts"], "<i8")
+    keys = Ragged.from_binary(rows["keys"], "<u8")
+    counts = Ragged.from_binary(rows["counts"], "<i8")
     for some_keys, their_counts in zip(keys.split(), counts.split()):
         merged.add(some_keys.reshape(-1, 3), their_counts)
     return merged

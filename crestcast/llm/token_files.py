@@ -75,7 +75,8 @@ def write_token_files(
         .withColumn("copy", F.spark_partition_id())
         .repartitionByRange(n_shards, *order)
         .sortWithinPartitions(*order)
-        .select("doc_id", "n_tokens", "checkpoints", "payload", F.spark_partition_id().alias("shard"))
+        .drop("copy")
+        .withColumn("shard", F.spark_partition_id())
     )
     documents = map_slices(in_order, _with_starts, _STORED, sized_by="payload")
     documents.write.parquet(f"{folder}/documents", compression="none")
@@ -100,7 +101,8 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | str = "tr
             checkpoints = Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths()))
             coded = Coded(Ragged.from_binary(batch["payload"]), checkpoints)
             ids = code.get().decode(coded, batch["n_tokens"].to_numpy())
-            yield batch.drop_columns(["checkpoints", "payload"]).append_column("ids", ids.to_binary())
+            places = batch.drop_columns(["checkpoints", "payload"])
+            yield places.append_column("ids", ids.to_binary())
 
     # This window runs in one task, over one row per file.
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")

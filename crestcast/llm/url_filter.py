@@ -185,7 +185,7 @@ def _suffix_counts(urls: DataFrame, examples: DataFrame) -> DataFrame:
         .agg(
             F.count_if(F.col("half").isNull()).alias("n_urls"),
             F.array(*map(F.count_if, halves)).alias("n_labelled"),
-            F.array(*[F.count_if(half & (F.col("label") == 1)) for half in halves]).alias("n_blocked"),
+            F.array(*[F.count_if(h & (F.col("label") == 1)) for h in halves]).alias("n_blocked"),
         )
     )
 

@@ -138,9 +138,11 @@ def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits)
         F.when(in_window, _place(F.xxhash64("region", "pivot"), similarity, similarity >= home)),
         F.when(is_outer, _place(F.xxhash64("region"), F.lit(0.0), F.lit(True))),
     )
-    placed = materialize(near.select("member", "weight", F.inline(F.array_compact(places))), "cells")
+    placed = near.select("member", "weight", F.inline(F.array_compact(places)))
+    placed = materialize(placed, "cells")
     regions = placed.groupBy("region").agg(
-        F.sum("weight").alias("load"), (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs")
+        F.sum("weight").alias("load"),
+        (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"),
     )
     regions = materialize(regions.filter("has_pairs").drop("has_pairs"), "regions")
     return materialize(placed.drop("is_home").join(regions, "region"), "region-members")
@@ -151,7 +153,8 @@ def _least_similarity(likeness: Likeness) -> float:
 
 
 def _place(region: Column, similarity: Column, is_home: Column) -> Column:
-    return F.struct(region.alias("region"), similarity.alias("similarity"), is_home.alias("is_home"))
+    place = F.struct(region, similarity, is_home)
+    return place.cast("struct<region long, similarity double, is_home boolean>")
 
 
 def _holdings(block: pa.Table, likeness: Likeness) -> tuple[pa.Table, Records, np.ndarray]:

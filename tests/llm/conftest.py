@@ -28,7 +28,7 @@ def no_docs(spark):
 def by_ranks():
     tokens = read_ranks(tokenizer_file(BYTE_RANKS))
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    coder = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    coder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: coder.encode_ordinary(text or "")
 
 

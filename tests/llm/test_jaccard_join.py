@@ -70,7 +70,8 @@ def test_every_linked_pair_shares_a_region_and_unrelated_texts_are_in_none(spark
         F.col("doc_id").alias("member"), F.expr("0L AS region"), F.col("text").cast("binary")
     )
     regions = {key: set() for key, _ in rows}
-    for row in voronoi_regions(pivot_overlaps(members, likeness, limits), likeness, limits).collect():
+    overlaps = pivot_overlaps(members, likeness, limits)
+    for row in voronoi_regions(overlaps, likeness, limits).collect():
         regions[row.member].add(row.region)
     links = all_links([shingles(text, 3) for _, text in rows], 80)
     assert all(regions[rows[i][0]] & regions[rows[j][0]] for i, j in links)
@@ -98,7 +99,7 @@ def test_the_threshold_is_inclusive_and_one_row_of_a_group_stays(spark):
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *[(99, spoke) for spoke in range(50, 60)]]
-    links = spark.createDataFrame([(max(ends), min(ends)) for ends in links], "node long, root long")
+    links = spark.createDataFrame(map(sorted, links), "root long, node long")
     expected = [(node, 0) for node in range(1, 40)] + [(n, 50) for n in (*range(51, 60), 99)]
     assert_same_rows(connected_components(links), expected)
 

@@ -43,7 +43,8 @@ def test_deduplication_equals_its_sql(spark, medium_dir, job, sql):
         connection.read_parquet(table_path(medium_dir, "documents")).create_view("documents")
         expected = pa.table(connection.sql(sql))
     actual = job(spark, medium_dir).toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

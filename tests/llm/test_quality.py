@@ -59,7 +59,8 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     kept = keep_good_documents(docs, model)
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == {key for key in is_junk if not is_junk[key]}
-    short, long = judge_quality(documents(spark, [(1, "# " * 50), (2, "# " * 500)]), model).collect()
+    alike = documents(spark, [(1, "# " * 50), (2, "# " * 500)])
+    short, long = judge_quality(alike, model).collect()
     assert short.score == pytest.approx(long.score, abs=0.05)
 
 

@@ -48,12 +48,12 @@ def test_merging_keeps_a_fixed_prefix_and_generalises_the_random_part():
     for state in automaton:
         assert sum(math.exp(log_chance) for _, log_chance in state.values()) == pytest.approx(1)
     assert all(log_likelihood(automaton, key) > -20 * math.log(16) - 8 for key in keys[300:])
-    assert log_likelihood(automaton, keys[0][4:]) == log_likelihood(automaton, "KEY-zz") == -math.inf
+    assert all(log_likelihood(automaton, other) == -math.inf for other in (keys[0][4:], "KEY-zz"))
 
 
 def test_pattern_spans_equal_a_literal_version(spark):
     rng = random.Random(1)
-    parts = ["TOKEN", "api_key", "pa\u017f\u017fwd", "é😀", "=", ": ", "'", " ", "AKIA", "A1B2C3", HEX]
+    parts = ["TOKEN", "api_key", "paſſwd", *"é😀=' ", ": ", "AKIA", "A1B2C3", HEX]
     rows = [
         *odd_rows(),
         (30, f"é token=token: abcdefghij Secret' = \"{HEX * 2}\" AKIA{'7' * 11} AKIA{'7' * 12}"),
@@ -72,7 +72,8 @@ def test_held_out_credentials_are_found_without_their_names_and_prose_is_left_al
     decoys = ["4111111111111111", "Tanerisolumakedopiwa", "TANERISOLUMAKEDOPIWASCH", "a/b-c_d" * 4]
     texts = [*[f"é {value}." for value in bare], *decoys, *named]
     given = [("service", f"zq_{draw(rng, CAPITALS, 24)}") for _ in range(100)]
-    labelled = spark.createDataFrame([*given, (None, "x"), ("x", None)], "kind string, value string")
+    given += [(None, "x"), ("x", None)]
+    labelled = spark.createDataFrame(given, "kind string, value string")
     docs = documents(spark, [*enumerate(texts, start=1000), *odd_rows()])
     spans = dict(spans_of(find_secrets(docs, fit_secret_model(docs, labelled))))
 

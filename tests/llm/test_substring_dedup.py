@@ -16,7 +16,8 @@ def literal_removal(rows, width):
             if (window := " ".join(tokens[start : start + width])) in seen:
                 gone[start : start + width] = [True] * width
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        stretches = groupby(range(len(gone)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in stretches if is_gone]
         intervals = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = " ".join(word for word, is_gone in zip(tokens, gone) if not is_gone)
         answers[key, text] = (key, len(tokens), sum(gone), intervals, kept)

@@ -64,7 +64,8 @@ def test_shards_ascend_and_come_close_to_the_entropy(spark, tmp_path):
     rng, weights = random.Random(1), 1 / np.arange(1, 301)
     ids = {key: rng.choices(range(300), weights, k=rng.randrange(900)) for key in range(200)}
     rows = [(key, packed(ids[key]), "extra") for key in rng.sample(list(ids), 200)]
-    tokens = spark.createDataFrame([*rows, (200, None, "")], "doc_id long, ids binary, shard string")
+    rows.append((200, None, None))
+    tokens = spark.createDataFrame(rows, "doc_id long, ids binary, shard string")
     write_token_files(tokens, str(tmp_path), shard_bytes=15_000)
 
     files = [pq.read_table(path) for path in sorted(tmp_path.glob("documents/*.parquet"))]

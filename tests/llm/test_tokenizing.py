@@ -19,7 +19,8 @@ from tests.llm.conftest import SPLIT_PATTERN
 from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
-FRAGMENTS = [*"  ''\n\tsrevldmtAS1.,!é\u0301\u00a0\u2003😀汉Σ", "<|endoftext|>", "<|", "the"]
+CHARACTERS = "  ''\n\tsrevldmtAJS1.,!éßÿ÷\u0301\u030c\u00a0\u2003😀汉Σ"
+FRAGMENTS = [*CHARACTERS, "<|endoftext|>", "<|", "the"]
 
 
 def random_texts(n):
