@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -25,13 +26,23 @@ from crestcast.llm.ragged import Ragged, Spans, ranges
 from crestcast.llm.tasks import Batches, map_slices
 from crestcast.workers import PerWorker
 
-# A split pattern that keeps words, digits and punctuation, and drops white space.
+# The steps of a tokenizer that takes lower-case words, digits and punctuation, and drops spaces.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+_BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
+
+# Words of small Latin letters, which those steps neither change nor split.
+_PLAIN_WORD = r"\A[a-zß-öø-ÿ]+\z"
 
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
-_BYTE_LETTERS = {
-    byte: 0x100 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
-}
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [0x100 + _UNPRINTED.index(b) if b in _UNPRINTED else b for b in range(256)]
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -84,15 +95,12 @@ def load_tokenizer(path: str) -> tuple[type["WholeTexts"], *tuple[object, ...]]:
     settings = json.loads(definition)
     if settings["model"].get("dropout"):
         raise InputError(f"{path} drops merges at random, so its ids cannot be repeated")
-    normalizers = _steps(settings["normalizer"], "normalizers")
-    splitter, *further = _steps(settings["pre_tokenizer"], "pretokenizers") or [{"type": None}]
+    steps = _steps(settings["normalizer"]) + _steps(settings["pre_tokenizer"])
     if all(map(_is_plain, settings["added_tokens"])):
-        if splitter["type"] == "ByteLevel" and not normalizers and not further:
-            if splitter.get("use_regex", True) and not splitter["add_prefix_space"]:
-                return PreTokens, definition, character_kinds()
-        if splitter.get("pattern") == {"Regex": _WORD_PATTERN} and splitter["invert"]:
-            if splitter["behavior"] == "Removed" and all(map(_stays_within_words, normalizers)):
-                return Words, definition
+        if steps == _BYTE_STEPS:
+            return PreTokens, definition, character_kinds()
+        if steps == _WORD_STEPS:
+            return Words, definition
     return WholeTexts, definition
 
 
@@ -103,6 +111,7 @@ class WholeTexts:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -117,9 +126,14 @@ class WholeTexts:
             rows += [encoding.ids for encoding in encodings]
         return Ragged.from_rows(rows, "<i4")
 
+    def _merge(self, pretoken: bytes) -> list[int]:
+        """The ids of one finished pre-token of a byte-level model, at a third of the cost."""
+        letters = pretoken.decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in self._model.tokenize(letters)]
+
 
 class Words(WholeTexts):
-    """For tokenizers that drop white space: words, and the stop or comma that may end them."""
+    """For tokenizers of lower-case words: words, and the stop or comma that may end them."""
 
     def cut(self, texts: Ragged) -> Spans:
         data = texts.values
@@ -127,7 +141,21 @@ class Words(WholeTexts):
         marks = np.flatnonzero((data[1:-1] == ord(".")) | (data[1:-1] == ord(","))) + 1
         follows_letter = (data[marks - 1] | 0x20) - ord("a") < 26
         kinds[marks[follows_letter & (kinds[marks + 1] == 0)]] = 2
-        return texts.runs(kinds)
+        words = Ragged(data.copy(), texts.offsets).runs(kinds)
+        # A first capital is lowered here, unless an accent follows that might compose otherwise.
+        capitals = words.starts[data[words.starts] - ord("A") < 26]
+        words.data[capitals[data.take(capitals + 1, mode="clip") < 0x80]] |= 0x20
+        return words
+
+    def encode(self, pieces: Spans) -> Ragged:
+        words = pieces.to_ragged().to_binary().view(pa.string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = iter(super().encode(pieces[~is_plain]).to_lists().to_pylist())
+        rows = [
+            self._merge(piece) if plain else next(others)
+            for piece, plain in zip(pieces.to_bytes(), is_plain.tolist())
+        ]
+        return Ragged.from_rows(rows, "<i4")
 
 
 class PreTokens(WholeTexts):
@@ -155,25 +183,17 @@ class PreTokens(WholeTexts):
         return Spans(texts.values, cuts[:-1], cuts[1:])
 
     def encode(self, pieces: Spans) -> Ragged:
-        merge = self._tokenizer.model.tokenize
-        rows = [
-            self._special.get(piece)
-            or [token.id for token in merge(piece.decode("latin-1").translate(_BYTE_LETTERS))]
-            for piece in pieces.to_bytes()
-        ]
+        rows = [self._special.get(piece) or self._merge(piece) for piece in pieces.to_bytes()]
         return Ragged.from_rows(rows, "<i4")
 
 
-def _steps(setting: dict | None, parts: str) -> list[dict]:
-    return setting.get(parts, [setting]) if setting else []
+def _steps(setting: dict | None) -> list[dict]:
+    """A normalizer or pre-tokenizer as a flat list, without the option that only moves offsets."""
+    steps = setting.get("normalizers", setting.get("pretokenizers", [setting])) if setting else []
+    return [{name: step[name] for name in step if name != "trim_offsets"} for step in steps]
 
 
 def _is_plain(added: dict) -> bool:
-    """Whether a special string is matched as it stands, and holds no place where words are cut."""
+    """Whether a special string is matched as it stands, and no cut or change of case can hit it."""
     options = [added[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
-    return not any(options) and not re.search(r"[\s.,]", added["content"])
-
-
-def _stays_within_words(normalizer: dict) -> bool:
-    one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    return normalizer["type"] in ("NFC", "Lowercase") or normalizer == one_space
+    return not any(options) and not re.search(r"^[A-Za-z]|[\s.,]", added["content"])
