@@ -40,6 +40,7 @@ DEFAULT_THRESHOLD = -0.7
 
 _PRIOR_COUNT = 2.0
 _COST_OF_LOSING_A_GOOD_DOCUMENT = 4
+_NEARLY_BEST = 0.98
 _SCORE_STEPS = 1000
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _TOKEN_KINDS = bytes(
@@ -64,10 +65,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, hash_bits: int = 16) -
     """Count the n-grams of all documents and of all trusted ones, and place the threshold.
 
     ``labels`` has ``doc_id`` and ``quality``. A document is trusted if all its labels that are not
-    null are 1. The threshold lies in the middle of the widest range that misjudges the labelled
-    documents least, and never above 0. For that, each half of them is scored against the other
-    half's counts, since a document resembles any target that it is part of. Without trusted
-    documents every score is 0, and only the plain rules reject.
+    null are 1. The threshold is the middle of all that judge the labelled documents nearly best, so
+    one odd label cannot pull it close to the good ones, and it is never above 0. For that, each
+    half of them is scored against the other half's counts, since a document resembles any target
+    that it is part of. Without trusted documents every score is 0, and only the plain rules reject.
     """
     is_good = (F.min(F.col("quality").cast("int")) == 1).alias("is_good")
     known = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(is_good)
@@ -202,5 +203,6 @@ def _best_threshold(histogram: pa.Table) -> float:
     gains = np.cumsum(n_bad - _COST_OF_LOSING_A_GOOD_DOCUMENT * n_good)[:-1]
     if not n_good.any() or gains.max(initial=0) <= 0:
         return DEFAULT_THRESHOLD
-    best = np.lexsort([np.diff(steps), gains])[-1]
-    return min(float(steps[best] + 1 + steps[best + 1]) / 2 / _SCORE_STEPS, 0.0)
+    nearly_best = np.flatnonzero(gains >= _NEARLY_BEST * gains.max())
+    lowest, highest = steps[nearly_best[0]] + 1, steps[nearly_best[-1] + 1]
+    return min(float(lowest + highest) / 2 / _SCORE_STEPS, 0.0)
