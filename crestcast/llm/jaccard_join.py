@@ -6,8 +6,9 @@ directly. A larger one is split again, by pivots from its own members.
 
 A crowd, such as a huge group of near copies, is a region that pivots do not shrink. It is first
 dealt into random leaves, which connects most of it at linear cost. Then only those blocks of it
-are compared that are not yet connected and that the triangle inequality does not rule out. That
-last step grows with the unconnected members times the crowd, and is spread over bounded leaves.
+are compared that are not yet connected and that the distances to the pivots do not rule out.
+Members that stayed alone because of shingles of their own are ruled out so. For any others, that
+last step grows with their number times the crowd, and is spread over bounded leaves.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,9 @@ from crestcast.sources.folders import materialize
 # A region that keeps more than this share of the region that it came from is a crowd.
 _CROWD_SHARE = 0.75
 
+# Sizes within a stratum of a crowd differ by at most this factor.
+_SIZE_STEP = 1.05
+
 
 def group_near_copies(
     docs: DataFrame, likeness: Likeness = Likeness(), limits: TaskLimits = TaskLimits()
@@ -120,22 +124,36 @@ def _unconnected_blocks(
 ) -> DataFrame:
     """A leaf for every two blocks of a crowd between which a new link is still possible.
 
-    Members are sorted into strata by their ring around the pivot and by their component so far.
-    Components too small to fill a block share one stratum per ring, whose ``camp`` is null.
+    Members are sorted into strata by their ring around the pivot, their size and their component so
+    far. Components too small to fill a block share strata, whose ``camp`` is null. By the triangle
+    inequality, links end in the next ring. And a member that can have only ``max_common`` shingles
+    in common needs a partner of at most ``max_partner`` shingles.
     """
-    block_load, width = limits.leaf_documents / 2, likeness.radius + SLACK
-    members = crowds.select("region", "node", "weight", "similarity").join(roots, "node", "left")
+    block_load, percent = limits.leaf_documents / 2, likeness.min_percent
+    members = crowds.drop("text", "load").join(roots, "node", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "node")), "crowd-members")
     loads = members.groupBy("region", "root").agg(F.sum("weight").alias("load"))
     camps = loads.filter(F.col("load") >= block_load).selectExpr("region", "root", "root AS camp")
-    stratum = F.struct(F.floor(F.col("similarity") / width).alias("ring"), "camp").alias("stratum")
-    members = members.join(materialize(camps, "camps"), ["region", "root"], "left")
-    members = materialize(members.select("region", "node", "weight", stratum), "crowd-members")
-    n_blocks = F.least(F.ceil(F.sum("weight") / block_load), F.count("*")).alias("n_blocks")
-    strata = materialize(members.groupBy("region", "stratum").agg(n_blocks), "strata")
-    meetings = strata.join(strata.toDF("region", "other", "n_other_blocks"), "region").filter(
-        (F.abs(F.col("stratum.ring") - F.col("other.ring")) <= 1)
-        & F.coalesce(F.col("stratum.camp") != F.col("other.camp"), F.lit(True))
+    stratum = F.struct(
+        F.floor(F.col("similarity") / (likeness.radius + SLACK)).alias("ring"),
+        F.floor(F.log(_SIZE_STEP, "size")).alias("size_class"),
+        "camp",
+    )
+    max_partner = F.expr(f"max_common * (100 + {percent}) DIV {percent} - size AS max_partner")
+    members = members.join(materialize(camps, "camps"), ["region", "root"], "left").select(
+        "region", "node", "size", "weight", max_partner, stratum.alias("stratum")
+    )
+    members = materialize(members, "crowd-members")
+    strata = members.groupBy("region", "stratum").agg(
+        F.least(F.ceil(F.sum("weight") / block_load), F.count("*")).alias("n_blocks"),
+        F.min("size").alias("least_offered"),
+        F.max("max_partner").alias("most_wanted"),
+    )
+    strata = materialize(strata, "strata")
+    others = strata.toDF("region", "other", "n_other_blocks", "other_least", "other_wanted")
+    meetings = strata.join(others, "region").filter(
+        "abs(stratum.ring - other.ring) <= 1 AND (stratum.camp = other.camp) IS NOT TRUE "
+        "AND least_offered <= other_wanted AND other_least <= most_wanted"
     )
 
     def block(of_stratum: str, number: Column) -> Column:
@@ -146,7 +164,8 @@ def _unconnected_blocks(
     return (
         crowds.select("region", "node", "text")
         .join(members, ["region", "node"])
-        .join(broadcast_if_small(materialize(meetings, "meetings"), 128), ["region", "stratum"])
+        .join(broadcast_if_small(materialize(meetings, "meetings"), 192), ["region", "stratum"])
+        .filter("size <= other_wanted AND other_least <= max_partner")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_other_blocks") - 1)))
         .select(F.xxhash64(F.sort_array(F.array(own, other))).alias("leaf"), "node", "text")
     )

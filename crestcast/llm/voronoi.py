@@ -68,7 +68,7 @@ def pivot_overlaps(members: DataFrame, likeness: Likeness, limits: TaskLimits) -
     """Rows ``(member, region, size, pivot, n)``: ``n`` of the member's shingles lie in the pivot.
 
     ``members`` has a unique ``member``, its ``region`` and its ``text``. A pivot is named after the
-    member that yields it. Every member has the row of its own pivot, and of all that are near.
+    member that yields it. Every member has the row of its own pivot, and of all that it overlaps.
     """
     counts = group_fingerprints(
         members.select("member", "region", "text"),
@@ -99,35 +99,44 @@ def pivot_overlaps(members: DataFrame, likeness: Likeness, limits: TaskLimits) -
         .groupBy("member", "region", "size", "pivot")
         .agg(F.sum("n").alias("n"))
     )
-    is_near = F.col("n") >= (_least_similarity(likeness) - SLACK) * F.col("size")
-    return materialize(overlaps.filter(is_own | is_near), "pivot-overlaps")
+    return materialize(overlaps, "pivot-overlaps")
 
 
 def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits) -> DataFrame:
     """The new regions in which a link can lie, as one row for each of their members.
 
-    Columns: ``member``, ``weight``, ``similarity`` to the region's pivot (0 in an outer region),
-    ``region``, and that region's ``load``, the sum of its weights.
+    Columns: ``member``, its ``size``, ``weight`` and ``max_common``, its ``similarity`` to the
+    region's pivot (0 in an outer region), ``region``, and that region's ``load``, the sum of its
+    weights. No other member shares more than ``max_common`` shingles with it: those outside its own
+    pivot, and as many of that pivot's as any other member holds.
 
     A pivot that holds a widespread passage is near too many members to be of use. So members are
     first divided among the other pivots, and only those left over among the crowded ones.
     """
     is_own = F.col("member") == F.col("pivot")
+    is_near = is_own | (F.col("n") >= (_least_similarity(likeness) - SLACK) * F.col("size"))
     overlaps = overlaps.filter(F.col("size") > 0).withColumn("weight", limits.weight())
     pivots = overlaps.groupBy("pivot").agg(
         F.max(F.when(is_own, F.col("n"))).alias("pivot_size"),
-        (F.sum("weight") > limits.leaf_documents).alias("is_crowded"),
+        F.max(F.when(is_own, 0).otherwise(F.col("n"))).alias("most_held"),
+        (F.sum(F.when(is_near, F.col("weight"))) > limits.leaf_documents).alias("is_crowded"),
     )
     similarity, is_crowded = F.col("similarity"), F.col("is_crowded")
     reach = likeness.radius + _least_similarity(likeness)
 
-    def best(among: Column) -> Column:
-        return F.max(F.when(among, similarity).otherwise(0)).over(Window.partitionBy("member"))
+    def best(among: Column, value: Column = similarity) -> Column:
+        return F.max(F.when(among, value).otherwise(0)).over(Window.partitionBy("member"))
 
     near = (
-        overlaps.join(materialize(pivots, "pivots"), "pivot")
+        overlaps.filter(is_near)
+        .join(materialize(pivots, "pivots"), "pivot")
         .withColumn("similarity", F.expr("n / (size + pivot_size - n)"))
-        .withColumns({"best_free": best(~is_crowded), "best_crowded": best(is_crowded)})
+        .select(
+            "*",
+            best(~is_crowded).alias("best_free"),
+            best(is_crowded).alias("best_crowded"),
+            best(is_own, F.expr("size - pivot_size + most_held")).alias("max_common"),
+        )
     )
     is_left_over = F.col("best_free") < reach
     nearest = F.when(is_crowded, F.col("best_crowded")).otherwise(F.col("best_free"))
@@ -138,7 +147,7 @@ def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits)
         F.when(in_window, _place(F.xxhash64("region", "pivot"), similarity, similarity >= home)),
         F.when(is_outer, _place(F.xxhash64("region"), F.lit(0.0), F.lit(True))),
     )
-    placed = near.select("member", "weight", F.inline(F.array_compact(places)))
+    placed = near.select("member", "size", "weight", "max_common", F.inline(F.array_compact(places)))
     placed = materialize(placed, "cells")
     regions = placed.groupBy("region").agg(
         F.sum("weight").alias("load"),

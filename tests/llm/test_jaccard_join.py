@@ -5,7 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from crestcast.llm import tasks
+from crestcast.llm import jaccard_join, tasks
 from crestcast.llm.components import connected_components
 from crestcast.llm.jaccard_join import drop_near_copies, group_near_copies
 from crestcast.llm.shingles import Likeness
@@ -63,6 +63,19 @@ def test_regions_far_larger_than_a_task_lose_no_link(spark, monkeypatch):
     assert_same_rows(groups, literal_groups(rows, likeness))
 
 
+def test_a_crowd_is_joined_in_linear_work_although_half_of_it_stays_alone(spark, monkeypatch):
+    def counted(leaves, likeness):
+        n_rows.append(leaves.count())
+        return join_leaves(leaves, likeness)
+
+    join_leaves, n_rows, rng = jaccard_join._join_leaves, [], random.Random(0)
+    monkeypatch.setattr(jaccard_join, "_join_leaves", counted)
+    rows = [(key, edited(prose(0, 100), (0, 1, 4, 5)[key % 4], rng)) for key in range(600)]
+    groups = group_near_copies(documents(spark, rows), Likeness(3, 85), TaskLimits(16))
+    assert_same_rows(groups, literal_groups(rows, Likeness(3, 85)))
+    assert groups.select("component_id").distinct().count() > 250 and sum(n_rows) < 6 * len(rows)
+
+
 def test_every_linked_pair_shares_a_region_and_unrelated_texts_are_in_none(spark):
     unrelated = [(-n, prose(1000 + n, 80)) for n in range(1, 200)]
     rows, likeness, limits = hard_corpus() + unrelated, Likeness(3, 80), TaskLimits(30, 64, 20_000)
