@@ -83,13 +83,14 @@ class PieceCache:
         self._encode = encode
         self._capacity = capacity
         self._table = KeyTable(0)
-        self._known = Ragged(np.empty(0, np.int32), np.zeros(2, np.int64))
+        self._known = Ragged(np.empty(0, np.int32), np.zeros(capacity + 1, np.int64))
 
     def encode(self, pieces: Spans) -> Ragged:
         """One row of numbers per piece."""
+        if len(pieces) > self._capacity // 2:
+            return self.encode(pieces[: len(pieces) // 2]) + self.encode(pieces[len(pieces) // 2 :])
         if not self._table.has_room(len(pieces)):
-            self._table = KeyTable(max(self._capacity, len(pieces)))
-            self._known = Ragged(self._known.values, np.zeros(len(self._table.keys) + 1, np.int64))
+            self._table = KeyTable(self._capacity)
         is_long = pieces.lengths > MAX_KEY_BYTES
         short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
         n_known, rows = self._table.size, np.empty(len(pieces), np.int64)

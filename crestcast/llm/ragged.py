@@ -49,6 +49,10 @@ class Ragged:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
+    def __add__(self, more: Self) -> Self:
+        offsets = np.append(self.offsets, self.offsets[-1] + more.offsets[1:])
+        return Ragged(np.append(self.values, more.values), offsets)
+
     @property
     def lengths(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -7,9 +7,7 @@ from tokenizers import Tokenizer
 from crestcast.llm.byte_bpe import read_ranks
 from crestcast.llm.jobs import BYTE_RANKS, BYTE_TOKENIZER, WORD_TOKENIZER
 from crestcast.llm.tokenizing import tokenizer_file
-from tests.llm.corpus import documents, odd_rows
-
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from tests.llm.corpus import SPLIT_PATTERN, documents, odd_rows
 
 
 @pytest.fixture(scope="session")

@@ -16,10 +16,14 @@ from tests.llm.test_secret_scan import literal_spans
 from tests.support import assert_same_rows, tuples
 
 
+def texts_in(data_dir):
+    table = pq.read_table(table_path(data_dir, "documents"), columns=["doc_id", "text"])
+    return dict(sorted(tuples(table)))
+
+
 @pytest.fixture(scope="module")
 def texts(small_dir):
-    table = pq.read_table(table_path(small_dir, "documents"), columns=["doc_id", "text"])
-    return dict(sorted(tuples(table)))
+    return texts_in(small_dir)
 
 
 def sha256(text):
@@ -48,8 +52,8 @@ def test_deduplication_equals_its_sql(spark, medium_dir, job, sql):
     assert_same_rows(actual, expected)
 
 
-def test_secret_scan_digests_the_pattern_spans(spark, small_dir, texts):
-    rows = jobs.secret_scan(spark, small_dir).collect()
+def test_secret_scan_digests_the_pattern_spans(spark, medium_dir):
+    rows, texts = jobs.secret_scan(spark, medium_dir).collect(), texts_in(medium_dir)
     assert len(rows) == len(texts) and any(row.n_assign for row in rows)
     for row in rows:
         spans = literal_spans(texts[row.doc_id])

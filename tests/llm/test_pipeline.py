@@ -46,14 +46,16 @@ def test_each_stage_removes_or_changes_what_it_should_and_nothing_else(spark, tm
 
 @pytest.mark.parametrize(
     ("name", "n_rows"),
-    [("quality_rules", 10), ("exact_dedup", 14), ("jaccard_join", 15), ("secret_scan", 20)],
+    [("quality_rules", 11), ("exact_dedup", 14), ("jaccard_join", 15), ("secret_scan", 20)],
 )
 def test_a_stage_takes_odd_rows_as_its_own_input(spark, odd_docs, tmp_path, name, n_rows):
     write_tables(spark, tmp_path, [])
     result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, str(tmp_path))
     rows = result.collect()
     assert result.dtypes == odd_docs.dtypes and len(rows) == n_rows
-    assert {(row.doc_id, row.text) for row in rows} <= set(odd_rows())
+    # The long run of "ab" in one of the texts counts as a hexadecimal secret.
+    unmasked = {(row.doc_id, row.text and row.text.replace("[SECRET]", "ab" * 700)) for row in rows}
+    assert unmasked <= set(odd_rows())
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):

@@ -15,8 +15,7 @@ from crestcast.llm.pretokens import character_kinds, pretoken_marks
 from crestcast.llm.ragged import Ragged, Spans
 from crestcast.llm.token_counts import count_tokens, frequent_lengths
 from crestcast.llm.tokenizing import tokenize, tokenizer_file
-from tests.llm.conftest import SPLIT_PATTERN
-from tests.llm.corpus import AWKWARD_TEXTS, documents, odd_rows, prose
+from tests.llm.corpus import AWKWARD_TEXTS, SPLIT_PATTERN, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 CHARACTERS = "  ''\n\tsrevldmtAJS1.,!éßÿ÷\u0301\u030c\u00a0\u2003😀汉Σ"
