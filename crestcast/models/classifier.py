@@ -117,13 +117,10 @@ class HourClassifier:
 
     def staged_probabilities(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The probabilities after each tree."""
-        candidates = np.tile(self.hours, len(features))
-        inputs = candidate_inputs(features.repeat(len(self.hours), axis=0), candidates)
-        log_odds = np.zeros(len(inputs))
-        for tree in range(self.n_trees):
-            for rows, reached in self.forest.leaves(inputs, np.array([tree])):
-                log_odds[rows] += self.forest.values[reached[0]]
-            yield tree + 1, softmax(log_odds.reshape(-1, len(self.hours)))
+        log_odds = 0
+        for number, leaves in enumerate(self.leaves(features), start=1):
+            log_odds = log_odds + self.forest.values[leaves]
+            yield number, softmax(log_odds)
 
     def steps(self, features: np.ndarray) -> list[np.ndarray]:
         """The days in parts whose :meth:`leaves` take a few megabytes."""

@@ -12,6 +12,9 @@ from crestcast.functions.probabilities import MIN_PROBABILITY
 from crestcast.operators.features import FEATURES
 from crestcast.workers import PerWorker
 
+# A model may hold a value per day, hour and tree while it gives its staged probabilities.
+_STAGED_DAYS = 1000
+
 
 class HourModel(Protocol):
     """What scoring and forecasting need from a model. It is pickled and broadcast."""
@@ -70,7 +73,7 @@ def loss_curve(model: HourModel, features: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shipped.get()
-        for days in batches:
+        for days in _in_parts(batches):
             actual, rows = days["peak_hour"].to_numpy(), []
             for number, probabilities in model.staged_probabilities(feature_matrix(days)):
                 p_actual = (probabilities * (actual[:, None] == model.hours)).sum(axis=1)
@@ -92,3 +95,9 @@ def loss_curve(model: HourModel, features: DataFrame) -> DataFrame:
         )
         .withColumn("is_best", place == 1)
     )
+
+
+def _in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for days in batches:
+        for first in range(0, len(days), _STAGED_DAYS):
+            yield days[first : first + _STAGED_DAYS]
