@@ -6,19 +6,20 @@ and block however hot the fingerprint is. It then emits one row per hash bucket
 bucket's records packed together, and Spark groups the rows by bucket.
 """
 
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crestcast.llm.ragged import Ragged, offsets_of
 from crestcast.llm.tasks import Batches, map_slices
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -51,14 +52,16 @@ def group_fingerprints(
     n_buckets = max(n_bytes // block_bytes + 1, min(2 * n_partitions, n_bytes >> 16))
     packed_columns = ["settled", "fingerprints", *fields]
 
+    def rows_of(block: pa.Table) -> list[pa.RecordBatch]:
+        settled, records, routes = read_block(block)
+        rows = _serialized(settled)
+        bucket = zlib.crc32(block["text"][0].as_py() + rows) % n_buckets
+        cells = [[bucket], [rows], *[[b""]] * (len(packed_columns) - 1)]
+        carrier = pa.record_batch(cells, ["bucket", *packed_columns])
+        return [carrier, _pack(records, (routes >> 32) * n_buckets >> 32)]
+
     def scatter(batches: Batches) -> Batches:
-        for block in _blocks(batches, block_bytes):
-            settled, records, routes = read_block(block)
-            rows = _serialized(settled)
-            bucket = xxhash.xxh3_64_intdigest(block["text"][0].as_py() + rows) % n_buckets
-            cells = [[bucket], [rows], *[[b""]] * (len(packed_columns) - 1)]
-            yield pa.record_batch(cells, ["bucket", *packed_columns])
-            yield _pack(records, (routes >> 32) * n_buckets >> 32)
+        return chain.from_iterable(map(rows_of, _blocks(batches, block_bytes)))
 
     def gather(bucket: pa.Table) -> pa.Table:
         records = Records(

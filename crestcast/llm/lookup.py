@@ -52,6 +52,10 @@ class KeyTable:
     def has_room(self, n_keys: int) -> bool:
         return self.size + n_keys <= len(self.keys)
 
+    def clear(self) -> None:
+        self.size = 0
+        self._slots.fill(-1)
+
     def find(self, keys: np.ndarray, add: bool = False) -> np.ndarray:
         """The number of each key. An unknown key gets the next number with ``add``, else -1."""
         hashes = np.zeros(len(keys), np.uint64)
@@ -81,16 +85,15 @@ class PieceCache:
 
     def __init__(self, encode: Callable[[Spans], Ragged], capacity: int = CACHED_PIECES):
         self._encode = encode
-        self._capacity = capacity
-        self._table = KeyTable(0)
+        self._table = KeyTable(capacity)
         self._known = Ragged(np.empty(0, np.int32), np.zeros(capacity + 1, np.int64))
 
     def encode(self, pieces: Spans) -> Ragged:
         """One row of numbers per piece."""
-        if len(pieces) > self._capacity // 2:
+        if len(pieces) > len(self._table.keys) // 2:
             return self.encode(pieces[: len(pieces) // 2]) + self.encode(pieces[len(pieces) // 2 :])
         if not self._table.has_room(len(pieces)):
-            self._table = KeyTable(self._capacity)
+            self._table.clear()
         is_long = pieces.lengths > MAX_KEY_BYTES
         short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
         n_known, rows = self._table.size, np.empty(len(pieces), np.int64)

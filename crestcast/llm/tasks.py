@@ -29,7 +29,8 @@ def map_slices(
     _bound_batches(rows.sparkSession)
 
     def sliced(batches: Batches) -> Batches:
-        return step(batch[a:b] for batch in batches for a, b in _slices(batch[sized_by]))
+        yield from step(batch[a:b] for batch in batches for a, b in _slices(batch[sized_by]))
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(sliced, schema)
 
