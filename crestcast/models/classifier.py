@@ -31,8 +31,11 @@ _DAYS_PER_PARTITION = 1250
 # Enough for a split between any two weeks of the year, days of the month or hours.
 _MAX_BINS = 64
 
-# At the default learning rate, the lowest loss usually lies within this many trees.
-_USUAL_TREES = 50
+# These only guess how many trees to grow at once, and never change the model. The lowest loss
+# usually comes before trees x learning rate reaches the first. It is still far off while the last
+# trees lower the loss by more than the second.
+_USUAL_PATH = 5.5
+_STEEP_GAIN = 0.005
 
 _DAYS_PER_STEP = 512
 
@@ -54,8 +57,8 @@ class Settings:
     seed: int = 42
     max_rounds: int = 3000
     patience: int = 10
-    """Boosting goes on until at least this many trees in a row have not lowered the loss."""
-    max_days: int = 10_000
+    """Boosting goes on until this many trees in a row have not lowered the loss."""
+    max_days: int = 5000
     """The trees are fitted on at most this many training days, drawn evenly by a seeded hash."""
     imputed_weight: float = IMPUTED_WEIGHT
     recency_rate: float = RECENCY_RATE
@@ -161,9 +164,10 @@ def fit_classifier(
 ) -> HourClassifier:
     """Boost trees on the weighted training days, and save the model with its ``loss_curve``.
 
-    The model keeps as many trees as give the lowest multiclass log loss over all validation days,
-    unweighted. MLlib cannot continue a fit, so one that ends within ``patience`` trees of that
-    lowest loss is repeated with twice the trees, of which the first half come out the same.
+    Boosting stops once ``patience`` trees in a row have not lowered the multiclass log loss over
+    all validation days, unweighted, and the model keeps the trees up to the lowest loss. MLlib
+    cannot continue a fit, so one that ends too soon is repeated with more trees, of which the
+    earlier ones come out the same.
     ``causal`` records which form of the trend the features hold.
     """
     spark, hours = examples.training.sparkSession, np.array(examples.hours, np.int32)
@@ -172,16 +176,21 @@ def fit_classifier(
     balance = F.when(F.col("label") == 1, max(len(hours) - 1, 1)).otherwise(1)
     weight = balance * sample_weight(settings.imputed_weight, settings.recency_rate)
     rows = candidate_rows(examples.training, examples.hours).withColumn("weight", weight)
-    n_grown = min(_USUAL_TREES + settings.patience, settings.max_rounds)
+    n_wanted = ceil(_USUAL_PATH / settings.learning_rate) + settings.patience
     while True:
+        n_grown = min(n_wanted, settings.max_rounds)
         settings.estimator(n_grown).fit(rows).write().overwrite().save(f"{folder}/trees")
         model = HourClassifier(hours, causal, _read_forest(spark, folder), n_grown)
-        curve = loss_curve(model, examples.validation).toArrow()
-        (n_trees,) = curve.filter(pc.field("is_best"))["boost_round"].to_pylist() or [1]
+        curve = loss_curve(model, examples.validation).toArrow().sort_by("boost_round")
+        losses = curve["log_loss"].to_pylist()
+        n_trees = _best_with_patience(losses, settings.patience)
         if n_grown - n_trees >= settings.patience or n_grown == settings.max_rounds:
             break
-        n_grown = min(2 * n_grown, settings.max_rounds)
+        is_steep = losses[-1] < (1 - _STEEP_GAIN) * losses[-settings.patience]
+        n_wanted *= 4 if is_steep else 2
 
+    curve = curve[: n_trees + settings.patience].drop_columns("is_best")
+    curve = curve.append_column("is_best", pc.equal(curve["boost_round"], n_trees))
     logger.info("validation loss chose %d of %d trees for %s", n_trees, n_grown, folder)
     summary = pa.table({"hours": [hours], "causal": [causal], "n_trees": [n_trees]})
     _save_tables(*map(spark.createDataFrame, (curve, summary)), folder)
@@ -209,6 +218,15 @@ def load_classifier(spark: SparkSession, folder: str) -> HourClassifier:
     return HourClassifier(np.array(hours, np.int32), causal, _read_forest(spark, folder), n_trees)
 
 
+def _best_with_patience(losses: Sequence[float], patience: int) -> int:
+    """The number of trees with the lowest loss before the first ``patience`` without a lower."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if index - best <= patience and loss < losses[best]:
+            best = index
+    return best + 1
+
+
 def _save_tables(curve: DataFrame, summary: DataFrame, folder: str) -> None:
     """The summary is written last, and so marks the model as complete."""
     write_table(curve.coalesce(1), f"{folder}/loss_curve")
