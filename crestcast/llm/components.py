@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crestcast.operators.lookups import skew_safe_join
 from crestcast.sources.folders import materialize
 
 
@@ -17,17 +18,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(links):
         above = _lowest(links).withColumnRenamed("node", "root")
         root = F.coalesce("lowest", "root").alias("root")
-        lifted = links.join(above, "root", "left").select("node", root)
-        lifted = materialize(lifted, "links")
+        lifted = skew_safe_join(links, above, ["root"], "left").select("node", root)
         node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-        tied = lifted.join(_lowest(lifted), "node").select(node, "lowest").toDF("node", "root")
-        links = materialize(tied.distinct(), "links")
+        tied = skew_safe_join(lifted, _lowest(lifted), ["node"]).select(node, "lowest")
+        links = materialize(tied.toDF("node", "root").distinct(), "links")
     return links
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    """Stored, because adaptive execution does not split a hot key of a join with an aggregate."""
-    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")), "lowest-links")
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -26,6 +26,7 @@ from crestcast.llm.ragged import Ragged
 from crestcast.llm.shingles import Likeness
 from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices
 from crestcast.llm.voronoi import SLACK, TaskLimits, pivot_overlaps, voronoi_regions
+from crestcast.operators.lookups import skew_safe_join
 from crestcast.sources.folders import materialize
 
 # A region that keeps more than this share of the region that it came from is a crowd.
@@ -88,8 +89,8 @@ def _groups(rows: DataFrame, likeness: Likeness, limits: TaskLimits) -> DataFram
     labelled = rows.select(*KEY, "doc_id", node).join(sizes, "node").join(roots, "node", "left")
     labelled = materialize(labelled.withColumn("root", F.coalesce("root", "node")), "roots")
     groups = labelled.groupBy("root").agg(F.min(document).alias("first"), F.count("*").alias("n"))
-    firsts = materialize(groups.filter("n > 1").drop("n"), "first-documents")
-    return labelled.join(firsts, "root", "left").withColumn("first", F.coalesce("first", document))
+    grouped = skew_safe_join(labelled, groups.filter("n > 1").drop("n"), ["root"], "left")
+    return grouped.withColumn("first", F.coalesce("first", document))
 
 
 def _split(
@@ -140,7 +141,7 @@ def _unconnected_blocks(
         "camp",
     )
     max_partner = F.expr(f"max_common * (100 + {percent}) DIV {percent} - size AS max_partner")
-    members = members.join(materialize(camps, "camps"), ["region", "root"], "left").select(
+    members = skew_safe_join(members, camps, ["region", "root"], "left").select(
         "region", "node", "size", "weight", max_partner, stratum.alias("stratum")
     )
     members = materialize(members, "crowd-members")

@@ -33,6 +33,7 @@ from crestcast.llm.fingerprints import BLOCK_BYTES, Records, group_fingerprints
 from crestcast.llm.hashing import BASE, mix
 from crestcast.llm.ragged import Ragged
 from crestcast.llm.shingles import Likeness
+from crestcast.operators.lookups import skew_safe_join
 from crestcast.sources.folders import materialize
 
 # Widens every window, so that rounding can only add a copy and never lose one.
@@ -128,8 +129,7 @@ def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits)
         return F.max(F.when(among, value).otherwise(0)).over(Window.partitionBy("member"))
 
     near = (
-        overlaps.filter(is_near)
-        .join(materialize(pivots, "pivots"), "pivot")
+        skew_safe_join(overlaps.filter(is_near), pivots, ["pivot"])
         .withColumn("similarity", F.expr("n / (size + pivot_size - n)"))
         .select(
             "*",
@@ -153,8 +153,8 @@ def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits)
         F.sum("weight").alias("load"),
         (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"),
     )
-    regions = materialize(regions.filter("has_pairs").drop("has_pairs"), "regions")
-    return materialize(placed.drop("is_home").join(regions, "region"), "region-members")
+    members = skew_safe_join(placed, regions.filter("has_pairs"), ["region"])
+    return materialize(members.drop("is_home", "has_pairs"), "region-members")
 
 
 def _least_similarity(likeness: Likeness) -> float:
