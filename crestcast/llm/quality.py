@@ -26,7 +26,7 @@ from crestcast.llm.hashing import (
     words_of,
 )
 from crestcast.llm.ragged import Ragged
-from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices, text_function
+from crestcast.llm.tasks import Batches, fits_broadcast, map_slices, text_function
 from crestcast.sources.folders import materialize
 from crestcast.workers import PerWorker
 
@@ -72,9 +72,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, hash_bits: int = 16) -
     """
     is_good = (F.min(F.col("quality").cast("int")) == 1).alias("is_good")
     known = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(is_good)
-    known = broadcast_if_small(materialize(known, "quality-labels"))
+    known = materialize(known, "quality-labels")
     texts = docs.select(doc_id(), text_bytes(), F.pmod(F.xxhash64(doc_id()), 2).alias("half"))
-    labelled = texts.join(known, "doc_id")
+    if fits_broadcast(known):
+        labelled = texts.join(F.broadcast(known), "doc_id")
+    else:
+        # The labelled texts are read twice, and the corpus should be shuffled for them only once.
+        labelled = materialize(texts.join(known, "doc_id"), "labelled-texts")
 
     raw = _count_ngrams(texts, hash_bits).sum(axis=0)
     halves = _count_ngrams(labelled.filter("is_good"), hash_bits)

@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from crestcast.llm import tasks
 from crestcast.llm.quality import (
     QualityModel,
     fit_quality_model,
@@ -48,7 +49,9 @@ def test_plain_counts_equal_a_literal_version_and_a_tie_keeps(spark):
     assert [row[-2] for row in expected if row[0] in (30, 31)] == [True, False]
 
 
-def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tasks, "MAX_JOIN_SIDE_BYTES", broadcast_bytes)
     is_junk = {key: key % 7 == 0 for key in range(700)}
     rows = [(k, spoiled(prose(k, 80), k % 3) if is_junk[k] else prose(k, 80)) for k in is_junk]
     labels = [(key, int(not is_junk[key])) for key in range(280)]
