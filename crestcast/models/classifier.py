@@ -31,11 +31,9 @@ _DAYS_PER_PARTITION = 1250
 # Enough for a split between any two weeks of the year, days of the month or hours.
 _MAX_BINS = 64
 
-# These only guess how many trees to grow at once, and never change the model. The lowest loss
-# usually comes before trees x learning rate reaches the first. It is still far off while the last
-# trees lower the loss by more than the second.
+# The lowest loss usually comes before trees x learning rate reaches this. It only sizes the first
+# fit, and never changes the model.
 _USUAL_PATH = 5.5
-_STEEP_GAIN = 0.005
 
 _DAYS_PER_STEP = 512
 
@@ -182,12 +180,10 @@ def fit_classifier(
         settings.estimator(n_grown).fit(rows).write().overwrite().save(f"{folder}/trees")
         model = HourClassifier(hours, causal, _read_forest(spark, folder), n_grown)
         curve = loss_curve(model, examples.validation).toArrow().sort_by("boost_round")
-        losses = curve["log_loss"].to_pylist()
-        n_trees = _best_with_patience(losses, settings.patience)
+        n_trees = _best_with_patience(curve["log_loss"].to_pylist(), settings.patience)
         if n_grown - n_trees >= settings.patience or n_grown == settings.max_rounds:
             break
-        is_steep = losses[-1] < (1 - _STEEP_GAIN) * losses[-settings.patience]
-        n_wanted *= 4 if is_steep else 2
+        n_wanted *= 2
 
     curve = curve[: n_trees + settings.patience].drop_columns("is_best")
     curve = curve.append_column("is_best", pc.equal(curve["boost_round"], n_trees))
