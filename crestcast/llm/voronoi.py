@@ -147,8 +147,8 @@ def voronoi_regions(overlaps: DataFrame, likeness: Likeness, limits: TaskLimits)
         F.when(in_window, _place(F.xxhash64("region", "pivot"), similarity, similarity >= home)),
         F.when(is_outer, _place(F.xxhash64("region"), F.lit(0.0), F.lit(True))),
     )
-    placed = near.select("member", "size", "weight", "max_common", F.inline(F.array_compact(places)))
-    placed = materialize(placed, "cells")
+    cells = F.inline(F.array_compact(places))
+    placed = materialize(near.select("member", "size", "weight", "max_common", cells), "cells")
     regions = placed.groupBy("region").agg(
         F.sum("weight").alias("load"),
         (F.bool_or("is_home") & (F.count("*") > 1)).alias("has_pairs"),
