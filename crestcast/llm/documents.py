@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crestcast.llm.tasks import broadcast_if_small
+from crestcast.llm.joins import join_in_place
 from crestcast.sources.folders import materialize
 from crestcast.sources.tables import table_path
 
@@ -42,7 +42,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     if ambiguous.isEmpty():
         return rows.withColumn("variant", F.lit(0).cast("long"))
     variant = F.when(F.col("is_ambiguous"), F.xxhash64("doc_id", "text").bitwiseOR(1)).otherwise(0)
-    rows = rows.join(broadcast_if_small(ambiguous), "rank", "left")
+    rows = join_in_place(rows, ambiguous, ["rank"], "left")
     return rows.withColumn("variant", variant).drop("is_ambiguous")
 
 
@@ -55,5 +55,6 @@ def once_each(rows: DataFrame) -> DataFrame:
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The original columns of each document whose key is not in ``dropped``, once."""
-    keys = broadcast_if_small(materialize(dropped.select(*KEY).distinct(), "dropped-documents"))
-    return once_each(rows).join(keys, KEY, "left_anti").select("row.*")
+    keys = materialize(dropped.select(*KEY).distinct(), "dropped-documents")
+    documents = once_each(rows).select(*KEY, "row")
+    return join_in_place(documents, keys, KEY, "left_anti").select("row.*")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from crestcast.llm.components import connected_components
 from crestcast.llm.documents import KEY, keyed, once_each, without
+from crestcast.llm.joins import join_in_place
 from crestcast.llm.ragged import Ragged
 from crestcast.llm.shingles import Likeness
 from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices
@@ -97,10 +98,11 @@ def _split(
     members: DataFrame, overlaps: DataFrame, likeness: Likeness, limits: TaskLimits
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Split all regions of a level at once, and yield the leaves and crowds of it and below."""
-    places = broadcast_if_small(voronoi_regions(overlaps, likeness, limits))
+    places = voronoi_regions(overlaps, likeness, limits)
     texts = members.select("member", "node", "text", F.col("load").alias("parent_load"))
+    placed = join_in_place(texts, places, ["member"])
     # The new ids are stored before anything reads them, so a repeated task cannot change them.
-    placed = texts.join(places, "member").withColumn("member", F.monotonically_increasing_id())
+    placed = placed.withColumn("member", F.monotonically_increasing_id())
     placed = materialize(placed, "regions-with-texts")
     fits = F.col("load") <= limits.leaf_documents
     shrank = F.col("load") <= _CROWD_SHARE * F.col("parent_load")

@@ -25,8 +25,9 @@ from crestcast.llm.hashing import (
     window_starts,
     words_of,
 )
+from crestcast.llm.joins import join_in_place
 from crestcast.llm.ragged import Ragged
-from crestcast.llm.tasks import Batches, fits_broadcast, map_slices, text_function
+from crestcast.llm.tasks import Batches, map_slices, text_function
 from crestcast.sources.folders import materialize
 from crestcast.workers import PerWorker
 
@@ -74,11 +75,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, hash_bits: int = 16) -
     known = labels.select(doc_id(), "quality").dropna().groupBy("doc_id").agg(is_good)
     known = materialize(known, "quality-labels")
     texts = docs.select(doc_id(), text_bytes(), F.pmod(F.xxhash64(doc_id()), 2).alias("half"))
-    if fits_broadcast(known):
-        labelled = texts.join(F.broadcast(known), "doc_id")
-    else:
-        # The labelled texts are read twice, and the corpus should be shuffled for them only once.
-        labelled = materialize(texts.join(known, "doc_id"), "labelled-texts")
+    labelled = join_in_place(texts, known, ["doc_id"])
 
     raw = _count_ngrams(texts, hash_bits).sum(axis=0)
     halves = _count_ngrams(labelled.filter("is_good"), hash_bits)

@@ -28,8 +28,9 @@ from crestcast.llm.hashing import (
     rolling_hashes,
     window_starts,
 )
+from crestcast.llm.joins import join_in_place
 from crestcast.llm.ragged import Ragged
-from crestcast.llm.tasks import Batches, broadcast_if_small, map_slices
+from crestcast.llm.tasks import Batches, map_slices
 from crestcast.sources.folders import materialize
 
 _INTERVALS = "array<struct<start long, end long>>"
@@ -60,7 +61,7 @@ def remove_repeated_passages(
         block_bytes=block_bytes,
     )
     removals = materialize(_maximal_intervals(repeats), "removed-passages")
-    joined = rows.join(broadcast_if_small(removals, 64 + 32 * F.size("removed")), KEY, "left")
+    joined = join_in_place(rows.drop("row"), removals, KEY, "left", 64 + 32 * F.size("removed"))
     removed = F.coalesce("removed", F.array().cast(_INTERVALS)).alias("removed")
     schema = f"doc_id long, n_words long, n_removed long, removed {_INTERVALS}, kept_text string"
     return map_slices(joined.select("doc_id", "text", removed), _cut_out, schema)
