@@ -3,7 +3,7 @@
 Texts are compared after each run of ASCII white space has become one space. A chunk's identifier
 is its digest, and chunks that share a digest are compared byte by byte before it is trusted. Equal
 recipes therefore prove equal texts. No document is shuffled: groups are formed on the recipes,
-about 2% of the text, and the bytes of a chunk move at most once per task.
+about 2% of the text, and only a chunk that occurs twice moves, at most once per task.
 """
 
 import hashlib
@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from crestcast.errors import InputError
 from crestcast.llm.documents import KEY, keyed, without
 from crestcast.llm.hashing import BASE, OTHER_BASE, is_space
+from crestcast.llm.joins import join_in_place
 from crestcast.llm.ragged import Ragged, Spans
 from crestcast.llm.tasks import Batches, fits_broadcast, map_slices
+from crestcast.operators.lookups import skew_safe_join
 from crestcast.sources.folders import materialize
 from crestcast.workers import PerWorker
 
@@ -101,12 +103,7 @@ def _groups(rows: DataFrame, chunking: Chunking) -> DataFrame:
 def _verified_recipes(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Recipes in which two chunks have the same identifier only if they have the same bytes."""
     drafts = _recipes(texts, chunking, {})
-    uses = drafts.select(F.explode("recipe").alias("digest")).groupBy("digest").count()
-    shared = materialize(uses.filter(F.col("count") > 1).select("digest"), "shared-digests")
-    chunks = _chunks(texts, chunking)
-    if fits_broadcast(shared):
-        # A digest that occurs once cannot be mistaken, so its bytes need not move at all.
-        chunks = chunks.join(F.broadcast(shared), "digest", "left_semi")
+    chunks = _shared_chunks(texts, drafts, chunking)
     contents = chunks.groupBy("digest").agg(F.sort_array(F.collect_set("chunk")).alias("chunks"))
     numbered = contents.select("digest", F.posexplode("chunks").alias("number", "chunk"))
     clashes = materialize(numbered.filter(F.col("number") > 0), "clashing-chunks")
@@ -137,15 +134,25 @@ def _recipes(texts: DataFrame, chunking: Chunking, renamed: Mapping[bytes, bytes
     return materialize(map_slices(texts, write_recipes, schema), "recipes")
 
 
-def _chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
+def _shared_chunks(texts: DataFrame, drafts: DataFrame, chunking: Chunking) -> DataFrame:
+    """The bytes behind each digest that occurs twice. Any other digest cannot be mistaken."""
+    uses = drafts.select(*KEY, F.posexplode("recipe").alias("number", "digest"))
+    shared = uses.groupBy("digest").count().filter(F.col("count") > 1).select("digest")
+    wanted = skew_safe_join(uses, shared, ["digest"]).groupBy(*KEY)
+    wanted = materialize(wanted.agg(F.collect_set("number").alias("numbers")), "shared-chunks")
+    holders = join_in_place(texts, wanted, KEY, row_bytes=64 + 4 * F.size("numbers"))
+
     def list_chunks(batches: Batches) -> Batches:
         for batch in batches:
-            plain = _normalised(Ragged.from_binary(batch["text"]))
-            chunks = list(dict.fromkeys(chunking.cut(plain).to_bytes()))
+            plain, numbers = _normalised(Ragged.from_binary(batch["text"])), batch["numbers"]
+            spans = chunking.cut(plain)
+            firsts = np.searchsorted(spans.starts, plain.offsets[:-1])
+            chosen = np.repeat(firsts, numbers.value_lengths()) + numbers.flatten().to_numpy()
+            chunks = list(dict.fromkeys(spans[chosen].to_bytes()))
             columns = {"digest": list(map(chunking.digest, chunks)), "chunk": chunks}
             yield pa.record_batch(columns, pa.schema(dict.fromkeys(columns, pa.binary())))
 
-    return map_slices(texts.select("text"), list_chunks, "digest binary, chunk binary")
+    return map_slices(holders.select("text", "numbers"), list_chunks, "digest binary, chunk binary")
 
 
 def _normalised(texts: Ragged) -> Ragged:
