@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crestcast.defaults import SERIES_DAY
+from crestcast.errors import InputError
 from crestcast.operators.arrivals import hour_versions
 from crestcast.operators.filling import regularize_files
 from crestcast.operators.observations import (
@@ -108,6 +109,8 @@ def merge_peak_reports(
     A batch is reduced to its latest reports first, and both tables rewrite only the months that it
     touches. Merging is idempotent, so a job that stopped is simply run again.
     """
+    if n_batches < 1:
+        raise InputError(f"n_batches must be at least 1, not {n_batches}")
     folder = job_folder(spark, "merge_peak_reports", out_dir)
     reports = read_table(spark, data_dir, "peak_reports")
     schema = f"{SCHEMAS['peak_reports']}, reason string"
@@ -117,7 +120,7 @@ def merge_peak_reports(
     observations = ObservationTable(spark, folder)
 
     def merge_batches() -> None:
-        for batch in _arrival_batches(reports, n_batches):
+        for batch in _batches(reports, n_batches):
             observations.merge(batch)
 
     concurrently(spark, [merge_batches, partial(rejected.upsert, invalid)])
@@ -173,6 +176,22 @@ def daily_peaks_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(read_table(spark, data_dir, "events"), "user_id", "ts", "value")
 
 
+def _batches(reports: DataFrame, n_batches: int) -> list[DataFrame]:
+    """The feed cut into runs of whole files, so that all batches together read it once.
+
+    Files that follow each other by name mostly cover the same months, so a batch rewrites few.
+    A feed with fewer files than batches is cut by arrival time.
+    """
+    files = sorted(reports.inputFiles())
+    if len(files) < n_batches:
+        return _arrival_batches(reports, n_batches)
+    cuts = [files[len(files) * batch // n_batches] for batch in range(1, n_batches)]
+    # Spark writes the same address with one slash or three after the scheme.
+    path = F.regexp_replace(F.col("_metadata.file_path"), "^([^/]+):///", "$1:/")
+    is_before = [F.lit(False), *[path < cut.replace(":///", ":/", 1) for cut in cuts], F.lit(True)]
+    return [reports.where(~earlier & by_now) for earlier, by_now in pairwise(is_before)]
+
+
 def _arrival_batches(reports: DataFrame, n_batches: int) -> list[DataFrame]:
     """The feed cut into equal spans of arrival time."""
     first, last = reports.agg(F.min("received_at"), F.max("received_at")).first()

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from crestcast.errors import NoRowsError
+from crestcast.errors import InputError, NoRowsError
 from crestcast.plans import ingestion, onboarding, preparation
 from crestcast.sources.folders import Versions
 from crestcast.sources.keyed_table import KeyedTable
 from crestcast.sources.stores import ObservationTable
+from crestcast.sources.tables import read_table, table_path
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_statement, assert_same_rows, reports, stated, write_tables
 
@@ -88,6 +89,25 @@ def test_merging_ignores_the_cut_order_and_repetition_of_batches(spark, odd_dir,
     assert_same_rows(latest_version(spark, tmp_path / "out/rejected_reports"), invalid)
 
 
+def test_a_batch_of_a_feed_with_many_files_opens_only_its_own(spark, odd_dir, tmp_path):
+    data_dir = str(tmp_path / "many files")
+    feed = table_path(data_dir, "peak_reports")
+    read_table(spark, odd_dir, "peak_reports").repartition(4).write.parquet(feed)
+    merged = ingestion.merge_peak_reports(spark, data_dir)
+    assert_matches_statement(merged, odd_dir, "merge_peak_reports")
+
+    files = sorted(Path(feed).glob("*.parquet"))
+    first, _ = ingestion._batches(read_table(spark, data_dir, "peak_reports"), 2)
+    for path in files[2:]:
+        path.write_text("spoiled on purpose for the test")
+    assert_same_rows(first, spark.read.parquet(*map(str, files[:2])))
+
+
+def test_a_merge_needs_at_least_one_batch(spark, odd_dir):
+    with pytest.raises(InputError, match="n_batches"):
+        ingestion.merge_peak_reports(spark, odd_dir, n_batches=0)
+
+
 def test_backfilled_days_give_way_to_the_feed(spark, tmp_path):
     out_dir = f"{tmp_path}/out"
     files = [(1, 7, "a.csv", None, LATER, "06.01.2025 20\n07.01.2025 21")]
