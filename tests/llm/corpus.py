@@ -13,7 +13,7 @@ LAST = 1 << 63
 CLASHING = (
     "rank variant row kept keep_id group_size recipe node member region root size start end ids "
     "score verdict half is_good spans n_tokens n_words removed component_id sequence_id branch "
-    "host path rule label features suffix probability"
+    "host path rule label features suffix probability answer match matches part place numbers"
 ).split()
 
 AWKWARD_TEXTS = [

@@ -45,7 +45,9 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(after) - set(before)) <= 2
 
 
-def test_exactly_one_row_of_each_text_stays_with_its_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_exactly_one_row_of_each_text_stays_with_its_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tasks, "MAX_JOIN_SIDE_BYTES", broadcast_bytes)
     rows = [(1, "a b"), (1, "a b"), (1, "a  b"), (2, "a b"), (None, "c"), (None, "c"), (3, None)]
     docs = documents(spark, [*rows, (4, "")])
     kept = drop_equal_texts(docs)
