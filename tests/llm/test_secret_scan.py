@@ -22,7 +22,7 @@ HEX, CAPITALS = "0123456789abcdef", string.ascii_uppercase + string.digits
 
 def literal_spans(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in KINDS
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -64,6 +64,12 @@ def test_pattern_spans_equal_a_literal_version(spark):
     assert_same_rows(found, [(key, literal_spans(text)) for key, text in rows])
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark):
+    docs = documents(spark, [(1, f'é Token = "{HEX * 2}"')])
+    (row,) = find_secrets(docs, PATTERNS_ONLY).collect()
+    assert [tuple(span)[:4] for span in row.spans] == [("assign", 2, 43, 11), ("hex", 11, 43, 11)]
+
+
 def test_held_out_credentials_are_found_without_their_names_and_prose_is_left_alone(spark):
     rng = random.Random(2)
     named = [f"{prose(n, 150)} password={draw(rng, HEX, 20)} {n}" for n in range(200)]
