@@ -34,3 +34,9 @@ def test_masks_find_the_leaves_of_a_descent(monkeypatch):
     model, days, leaves = random_case(300)
     monkeypatch.delattr(Forest, "leaves")
     assert np.array_equal(model.leaves(days), leaves)
+
+
+def test_log_odds_of_a_large_batch_are_exact(monkeypatch):
+    model, days, leaves = random_case(6000)
+    monkeypatch.delattr(Forest, "leaves")
+    assert np.array_equal(model.log_odds(days), model.forest.values[leaves].sum(axis=0))
