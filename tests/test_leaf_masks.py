@@ -4,7 +4,7 @@ import numpy as np
 
 from crestcast.models.candidates import INPUT_SOURCES, candidate_inputs
 from crestcast.models.classifier import HourClassifier
-from crestcast.models.forest import Forest, ForestBuilder, Split
+from crestcast.models.forest import Forest, ForestBuilder, Split, softmax
 from crestcast.operators.features import FEATURES
 
 HOURS = np.array([0, 3, 4, 9, 10, 23], np.int32)
@@ -40,3 +40,12 @@ def test_log_odds_of_a_large_batch_are_exact(monkeypatch):
     model, days, leaves = random_case(6000)
     monkeypatch.delattr(Forest, "leaves")
     assert np.array_equal(model.log_odds(days), model.forest.values[leaves].sum(axis=0))
+
+
+def test_staged_probabilities_do_not_drift_over_many_trees(monkeypatch):
+    model, days, leaves = random_case(100, n_trees=300)
+    monkeypatch.delattr(Forest, "leaves")
+    expected = [softmax(sums) for sums in model.forest.values[leaves].cumsum(axis=0)]
+    staged = dict(model.staged_probabilities(days))
+    assert list(staged) == list(range(1, 301))
+    np.testing.assert_allclose(list(staged.values()), expected, rtol=1e-11)
