@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crestcast.defaults import HOURS_PER_DAY
+from crestcast.functions.lists import as_lists, each_list
 from crestcast.functions.statistics import share_within
 
 # Two weeks day by day, a month, 52 weeks and a year.
@@ -78,9 +79,12 @@ def markov_forecast(days: DataFrame, horizon: int = 31) -> DataFrame:
     Spark reduces a series to at most 24 x 24 counts; only their matrix powers are left to NumPy.
     """
 
-    @F.pandas_udf("array<double>")
-    def walk(cells: pd.Series, counts: pd.Series, last_hours: pd.Series) -> pd.Series:
-        return pd.Series([_walk(*series, horizon) for series in zip(cells, counts, last_hours)])
+    @F.arrow_udf("array<double>")
+    def walk(cells: pa.Array, counts: pa.Array, last_hours: pa.Array) -> pa.Array:
+        ahead = np.empty((len(cells), max(horizon, 1) * HOURS_PER_DAY))
+        for row, moves, last_hour in zip(ahead, each_list(cells, counts), last_hours.to_pylist()):
+            row[:] = _walk(*moves, last_hour, horizon)
+        return as_lists(ahead)
 
     next_hour = F.lead("peak_hour").over(Window.partitionBy("series_id").orderBy("obs_date"))
     transition = F.when(F.isnotnull("cell"), F.struct("cell", "n"))
