@@ -20,6 +20,7 @@ MOVES = ([9 * 24 + 10, 10 * 24 + 9], [3, 2], 9)
         ("transition_forecast", MOVES),
         ("cluster_peak_days", POINTS),
         ("accuracy_by_day_kind", POINTS),
+        ("zone_anomaly_days", POINTS),
     ],
 )
 def test_a_series_costs_a_worker_a_few_kilobytes(spark, small_dir, monkeypatch, name, series):
