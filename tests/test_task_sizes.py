@@ -49,6 +49,7 @@ def test_more_tasks_give_the_same_features(spark, small_dir, n_tasks):
     "name",
     [
         "build_feature_table",
+        "evaluate_saved_model",
     ],
 )
 def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, monkeypatch, name):
