@@ -52,6 +52,7 @@ def test_more_tasks_give_the_same_features(spark, small_dir, n_tasks):
         "evaluate_saved_model",
         "score_with_saved_model",
         "evaluate_trained_classifier",
+        "explain_forecasts",
     ],
 )
 def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, monkeypatch, name):
