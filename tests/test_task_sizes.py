@@ -53,6 +53,7 @@ def test_more_tasks_give_the_same_features(spark, small_dir, n_tasks):
         "score_with_saved_model",
         "evaluate_trained_classifier",
         "explain_forecasts",
+        "forecast_with_trained_model",
     ],
 )
 def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, monkeypatch, name):
