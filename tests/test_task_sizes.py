@@ -58,6 +58,7 @@ def test_more_tasks_give_the_same_features(spark, small_dir, n_tasks):
         "saved_model_feature_reliance",
         "stream_anomaly_alerts",
         "feature_profile",
+        "anomaly_parameter_sweep",
     ],
 )
 def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, monkeypatch, name):
