@@ -9,6 +9,7 @@ from crestcast.errors import InputError
 from crestcast.plans.inputs import read_holidays, read_saved_model
 from crestcast.plans.preparation import refresh_filled_series
 from crestcast.session import default_setting
+from crestcast.sources import keyed_table
 from crestcast.sources.keyed_table import by_series
 from crestcast.streaming import feeds, live_table, series
 from tests.support import frame, reports, write_tables
@@ -44,6 +45,23 @@ def test_a_refresh_touches_only_the_bucket_of_the_changed_series(spark, tmp_path
     assert new_buckets(tmp_path / "out", before) == {own}
 
 
+def test_a_refresh_never_shuffles_the_features_that_it_derives(spark, tmp_path, monkeypatch):
+    plans, marking_writer = [], keyed_table.marking_writer
+
+    def recording(rows):
+        if "hour_std_7d" in rows.columns:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return marking_writer(rows)
+
+    monkeypatch.setattr(keyed_table, "marking_writer", recording)
+    data_dir = write_tables(tmp_path / "in", peak_reports=[*FEED, LATE_REPORT])
+    refresh_filled_series(spark, data_dir, f"{tmp_path}/out", start=DAY)
+    first, second = plans
+    assert "Exchange" not in first.rpartition("Window [")[0] and "REBALANCE" not in second
+    buckets = list(tmp_path.glob("out/current_features/version-*1/bucket*"))
+    assert {len(list(bucket.glob("*.parquet"))) for bucket in buckets} == {1}
+
+
 @pytest.mark.parametrize("kind", ["silences", "forecasts"])
 def test_a_batch_touches_only_its_own_buckets(spark, odd_dir, tmp_path, monkeypatch, kind):
     for module in (live_table, series):
