@@ -60,6 +60,7 @@ def test_more_tasks_give_the_same_features(spark, small_dir, n_tasks):
         "feature_profile",
         "anomaly_parameter_sweep",
         "yearly_profile_grid",
+        "baseline_backtest",
     ],
 )
 def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, monkeypatch, name):
