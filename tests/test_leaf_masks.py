@@ -1,6 +1,7 @@
 """Many days are scored without a descent per day, hour and tree, and get the same values."""
 
 import numpy as np
+import pytest
 
 from crestcast.models.candidates import INPUT_SOURCES, candidate_inputs
 from crestcast.models.classifier import HourClassifier
@@ -49,3 +50,11 @@ def test_staged_probabilities_do_not_drift_over_many_trees(monkeypatch):
     staged = dict(model.staged_probabilities(days))
     assert list(staged) == list(range(1, 301))
     np.testing.assert_allclose(list(staged.values()), expected, rtol=1e-11)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 4, 6, 7])
+def test_trees_of_any_tuned_depth_are_scored(monkeypatch, depth):
+    model, days, leaves = random_case(200, depth)
+    if depth <= 6:
+        monkeypatch.delattr(Forest, "leaves")
+    assert np.array_equal(model.leaves(days), leaves)
