@@ -1,5 +1,8 @@
 """Many days are scored without a descent per day, hour and tree, and get the same values."""
 
+import tracemalloc
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -58,3 +61,26 @@ def test_trees_of_any_tuned_depth_are_scored(monkeypatch, depth):
     if depth <= 6:
         monkeypatch.delattr(Forest, "leaves")
     assert np.array_equal(model.leaves(days), leaves)
+
+
+def test_scoring_takes_less_than_a_word_per_day_and_tree():
+    model, days, _ = random_case(1000, n_trees=400)
+    few = replace(model, n_trees=200)
+
+    def peak_bytes(model):
+        model.log_odds(days)
+        tracemalloc.start()
+        try:
+            model.log_odds(days)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(model) - peak_bytes(few) < 4 * len(days) * (model.n_trees - few.n_trees)
+
+
+@pytest.mark.parametrize("n_days", [1, 23, 24, 63, 64, 65, 1281])
+def test_days_that_do_not_fill_a_word_are_scored(n_days):
+    model, days, leaves = random_case(n_days)
+    assert np.array_equal(model.leaves(days), leaves)
+    assert np.array_equal(model.log_odds(days), model.forest.values[leaves].sum(axis=0))
