@@ -62,6 +62,11 @@ class SavedModel:
             scores = scores + self.scores(features, np.flatnonzero(self.tree_rounds == number))
             yield number, softmax(scores / _SCORE_UNIT)
 
+    def staged_odds(self, features: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The staged probabilities as hours x days."""
+        for number, probabilities in self.staged_probabilities(features):
+            yield number, np.ascontiguousarray(probabilities.T)
+
 
 def load_saved_model(leaves: DataFrame) -> SavedModel:
     """Load a table of leaves, after checking that it is neither empty nor too large for a task.
