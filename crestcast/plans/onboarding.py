@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crestcast.plans.ingestion import files_to_reports
 from crestcast.sources.folders import glob, job_folder
 from crestcast.sources.holidays import fixed_holidays
-from crestcast.sources.snapshot import write_snapshot
+from crestcast.sources.snapshot import bucket_count, write_snapshot
 from crestcast.sources.tables import read_table, table_path
 from crestcast.sources.text_files import read_observation_folder
 
@@ -33,7 +33,6 @@ def snapshot_observations(
     """Reduce the feed once, so that later jobs work on each series without shuffling it.
 
     Writes to ``observation_snapshots`` inside ``data_dir``, where jobs find it for as long as the
-    feed stays the same. A bucket is one task's work; by default there is one per shuffle partition.
+    feed stays the same. A bucket is one task's work; by default their number follows the feed.
     """
-    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return write_snapshot(spark, data_dir, n_buckets)
+    return write_snapshot(spark, data_dir, n_buckets or bucket_count(spark, data_dir))

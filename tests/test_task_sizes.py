@@ -7,8 +7,11 @@ import pytest
 from crestcast import session
 from crestcast.cli import JOBS
 from crestcast.operators import filling
+from crestcast.plans.inputs import read_filled
+from crestcast.plans.onboarding import snapshot_observations
 from crestcast.sources.tables import read_table, table_path
-from tests.support import assert_matches_statement
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_statement, write_tables
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -71,3 +74,22 @@ def test_the_tasks_that_fill_series_follow_the_feed(spark, small_dir, n_tasks, m
     with pytest.raises(FillReachedError) as reached:
         JOBS[name](spark.newSession(), small_dir)
     assert reached.value.args[0] >= n_tasks
+
+
+def test_the_buckets_of_a_snapshot_follow_the_feed(spark, tmp_path, monkeypatch):
+    data_dir, n_tasks = write_tables(tmp_path, **odd_tables()), 20
+    n_bytes = os.path.getsize(table_path(data_dir, "peak_reports"))
+    monkeypatch.setattr(session, "TASK_BYTES", n_bytes // n_tasks)
+    snapshot_observations(own := spark.newSession(), data_dir)
+    assert read_filled(own, data_dir).rdd.getNumPartitions() >= n_tasks
+    scored = JOBS["score_with_saved_model"](own, data_dir)
+    assert_matches_statement(scored, data_dir, "score_with_saved_model")
+
+
+def test_a_snapshot_has_no_more_buckets_than_the_session_allows(spark, tmp_path, monkeypatch):
+    data_dir, own = write_tables(tmp_path, **odd_tables()), spark.newSession()
+    n_bytes = os.path.getsize(table_path(data_dir, "peak_reports"))
+    monkeypatch.setattr(session, "TASK_BYTES", n_bytes // 20)
+    own.conf.set("spark.sql.sources.bucketing.maxBuckets", 12)
+    snapshot_observations(own, data_dir)
+    assert read_filled(own, data_dir).rdd.getNumPartitions() == 12
